@@ -27,9 +27,11 @@ def reference_sql(name: str) -> str | None:
     if body is None or name == PRELUDE:
         return None
     prelude = _read(PRELUDE)
+    # Queries walking reply chains or graphs need recursive CTEs.
+    head = "WITH RECURSIVE" if "-- recursive" in body else "WITH"
     if body.lstrip().startswith(","):
-        return f"WITH {prelude}{body}"
-    return f"WITH {prelude}\n{body}"
+        return f"{head} {prelude}{body}"
+    return f"{head} {prelude}\n{body}"
 
 
 def available() -> list[str]:

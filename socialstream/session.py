@@ -8,7 +8,9 @@ point pins the session to UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -35,11 +37,30 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_root(spark: SparkSession) -> str:
-    """Like :func:`checkpoint_root` but fail clearly when nothing is configured."""
+    """The shared checkpoint folder; iterative and streaming jobs need one.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``).  Only a
+    local-mode session without one gets a fresh private folder, since there
+    the machine's disk is the whole cluster.
+    """
     root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: iterative and streaming jobs need a "
-            "shared folder to cut lineage and keep state"
-        )
-    return root
+    if root:
+        return root
+    master = spark.sparkContext.master
+    if master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="socialstream-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set: iterative and streaming jobs need a "
+        "shared folder to cut lineage and keep state"
+    )
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return a frame reading it.
+
+    A reliable checkpoint survives the loss of executors, unlike cached or
+    locally checkpointed blocks, and keeps the plans of iterative jobs small.
+    """
+    require_checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
