@@ -1,54 +1,98 @@
-"""Next-day comment forecasts per post from its recent daily history.
+"""Next-day comment forecasts per post from its comment history so far.
 
-For every post and every day ``T`` on which it drew direct comments, the
-forecast for day ``T+1`` is an exponentially weighted average of the post's
-counts on days ``T-6 .. T`` (days without comments count as zero):
+Comments on a post follow a common lifetime curve: most arrive within a day
+or two of the post.  The curve is learned once over all posts as ``F(h)``,
+the share of a post's direct comments that arrive within ``h`` hours of the
+post (an hourly table of at most ``max_hours + 1`` rows, whatever the data
+volume).  At the end of each day ``T`` on which a post drew comments, with
+``n`` comments so far and age ``h`` hours:
 
-    forecast = sum(count[t] * decay**(T - t)) / sum(decay**j for j in 0..6)
+    expected total      N = n / F(h)
+    forecast for T + 1  N * (F(h + 24) - F(h))
 
-The history of one row is a range frame of at most seven daily rows, so the
-window holds a bounded list whatever the post's popularity; the hot post
-still has only one row per day after the daily count.  The actual count of
-day ``T+1`` is attached (null past the last day seen) so the forecast can be
-scored on held-out days.
+The post's creation time is its earliest accepted line, or its first
+comment when the post itself was never seen.  The actual count of day
+``T+1`` is attached (null past the last day seen) so forecasts can be scored
+on held-out days; ``fit_until`` restricts the curve to comments before a
+cut-off for such scoring.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from socialstream.operators.windows import DAY, count_per_window
+from socialstream.operators.windows import DAY, HOUR, count_per_window
+
+MAX_HOURS = 60 * 24
 
-HISTORY_DAYS = 7
 
+def post_created(direct: DataFrame, posts: DataFrame) -> DataFrame:
+    """Creation time per commented post: ``post_id, created``."""
+    seen = posts.groupBy("post_id").agg(F.min("ts").alias("post_ts"))
+    first = direct.groupBy("post_id").agg(F.min("ts").alias("first_comment"))
+    return first.join(seen, "post_id", "left").select(
+        "post_id", F.coalesce("post_ts", "first_comment").alias("created")
+    )
+
+
+def lifetime_curve(direct: DataFrame, created: DataFrame, max_hours: int = MAX_HOURS) -> DataFrame:
+    """``hour, share``: share of comments arriving within ``hour`` hours of their post (0..max_hours)."""
+    delay = F.floor((F.unix_seconds("ts") - F.unix_seconds("created")) / HOUR)
+    clamped = F.least(F.greatest(delay, F.lit(0)), F.lit(max_hours)).cast("int")
+    hist = direct.join(created, "post_id").groupBy(clamped.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    spark = direct.sparkSession
+    dense = spark.range(max_hours + 1).select(F.col("id").cast("int").alias("hour"))
+    # A bounded table (one row per hour), so a single ordered window is fine.
+    running = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = Window.partitionBy(F.lit(1))
+    filled = dense.join(F.broadcast(hist), "hour", "left").select("hour", F.coalesce("n", F.lit(0)).alias("n"))
+    return filled.select(
+        "hour",
+        (F.sum("n").over(running) / F.greatest(F.sum("n").over(total), F.lit(1))).alias("share"),
+    )
+
+
+def next_day_forecast(
+    direct: DataFrame,
+    posts: DataFrame,
+    fit_until: dt.datetime | None = None,
+    max_hours: int = MAX_HOURS,
+) -> DataFrame:
+    """``post_id, window_start, comments, forecast_next_day, actual_next_day``."""
+    created = post_created(direct, posts)
+    training = direct if fit_until is None else direct.where(F.col("ts") < F.lit(fit_until))
+    curve = lifetime_curve(training, created, max_hours)
 
-def next_day_forecast(direct: DataFrame, decay: float = 0.6, history_days: int = HISTORY_DAYS) -> DataFrame:
-    """``post_id, window_start, comments, forecast_next_day, actual_next_day`` from direct comments."""
     daily = count_per_window(direct, ["post_id"], DAY, name="comments").withColumn(
         "day", (F.unix_seconds("window_start") / DAY).cast("long")
     )
-    recent = Window.partitionBy("post_id").orderBy("day").rangeBetween(-(history_days - 1), 0)
-    norm = sum(decay**j for j in range(history_days))
-    weighted = F.aggregate(
-        F.collect_list(F.struct("day", "comments")).over(recent),
-        F.lit(0.0),
-        lambda acc, e: acc + e["comments"] * F.pow(F.lit(decay), F.col("day") - e["day"]),
+    so_far = Window.partitionBy("post_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    age = (F.unix_seconds("window_start") + F.lit(DAY) - F.unix_seconds("created")) / HOUR
+    hour_now = F.least(F.greatest(F.floor(age), F.lit(0)), F.lit(max_hours)).cast("int")
+    hour_next = F.least(F.greatest(F.floor(age) + 24, F.lit(0)), F.lit(max_hours)).cast("int")
+    state = daily.join(created, "post_id").select(
+        "post_id", "window_start", "day", "comments",
+        F.sum("comments").over(so_far).alias("so_far"),
+        hour_now.alias("h_now"), hour_next.alias("h_next"),
+    )
+    now = F.broadcast(curve.select(F.col("hour").alias("h_now"), F.col("share").alias("f_now")))
+    nxt_curve = F.broadcast(curve.select(F.col("hour").alias("h_next"), F.col("share").alias("f_next")))
+    expected_total = F.when(F.col("f_now") > 0, F.col("so_far") / F.col("f_now")).otherwise(F.col("so_far"))
+    forecasts = state.join(now, "h_now").join(nxt_curve, "h_next").select(
+        "post_id", "window_start", "day", "comments",
+        (expected_total * (F.col("f_next") - F.col("f_now"))).alias("forecast_next_day"),
     )
-    forecasts = daily.select("post_id", "window_start", "day", "comments", (weighted / F.lit(norm)).alias("forecast_next_day"))
 
     # Last day with any direct comment, as a scalar subquery.
     last_day = daily.agg(F.max("day")).scalar()
     nxt = daily.select("post_id", (F.col("day") - 1).alias("day"), F.col("comments").alias("next_comments"))
-    return (
-        forecasts.join(nxt, ["post_id", "day"], "left")
-        .select(
-            "post_id",
-            "window_start",
-            "comments",
-            "forecast_next_day",
-            F.when(F.col("day") < last_day, F.coalesce("next_comments", F.lit(0)))
-            .cast("long")
-            .alias("actual_next_day"),
-        )
+    return forecasts.join(nxt, ["post_id", "day"], "left").select(
+        "post_id",
+        "window_start",
+        "comments",
+        "forecast_next_day",
+        F.when(F.col("day") < last_day, F.coalesce("next_comments", F.lit(0))).cast("long").alias("actual_next_day"),
     )

@@ -62,4 +62,4 @@ def approx_top_posts_daily(spark: SparkSession, folder: str, epsilon: float = 0.
 
 def comment_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per post and comment day: the forecast of next-day direct comments and the actual count."""
-    return next_day_forecast(direct_comments(inputs.comments(spark, folder)))
+    return next_day_forecast(direct_comments(inputs.comments(spark, folder)), inputs.posts(spark, folder))
