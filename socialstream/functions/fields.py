@@ -22,8 +22,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_carriage_return(line: Column | str) -> Column:
-    """Drop one trailing carriage return (``\\z`` so a final ``\\n`` is kept)."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    """Drop one trailing carriage return.
+
+    Byte-level ``endswith`` and ``substr`` instead of a regular expression:
+    no conversion of every line to a Java string and back.
+    """
+    c = _col(line)
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def split_fields(line: Column | str) -> Column:
@@ -31,10 +36,11 @@ def split_fields(line: Column | str) -> Column:
 
     One trailing carriage return is dropped, the text is split on ``|``
     keeping empty fields, and trailing empty fields are dropped (the way
-    ``String.split`` treats them).  A null line gives a null array.
+    ``String.split`` treats them): trimming trailing ``|`` before the split
+    does exactly that.  A null line gives a null array.
     """
-    body = strip_carriage_return(line)
-    return F.split(F.regexp_replace(body, r"\|+\z", ""), r"\|", -1)
+    body = F.rtrim(strip_carriage_return(line), F.lit("|"))
+    return F.split(body, r"\|", -1)
 
 
 def field(fields: Column | str, index: int) -> Column:
@@ -63,10 +69,7 @@ def event_time(text: Column | str) -> Column:
     result independent of the session time zone.
     """
     head = F.substring(_col(text), 1, 19)
-    return F.when(
-        head.rlike(DATETIME_PATTERN),
-        F.try_to_timestamp(F.concat(head, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX")),
-    )
+    return F.when(head.rlike(DATETIME_PATTERN), F.concat(head, F.lit("Z")).try_cast("timestamp"))
 
 
 def hour_slot(ts: Column | str) -> Column:

@@ -24,9 +24,9 @@ from socialstream.functions.fields import (
     MARKER_ID,
     event_time,
     field,
-    is_valid_id,
     parse_id,
     split_fields,
+    strip_carriage_return,
 )
 
 # Typed columns of the accepted rows of each queue, in output order.
@@ -53,30 +53,47 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
+def _split(raw: DataFrame, line_col: str, ids: dict[str, int]) -> DataFrame:
+    """Split each line once and type its time and id fields once.
+
+    Parsing happens in stacked projections that each refer to the columns of
+    the one below, so the split and every field conversion run once per row;
+    a single expression tree would repeat them at every use.
+    """
+    fields = raw.select("*", split_fields(line_col).alias("_fields"))
+    return fields.select(
+        "*",
+        F.size("_fields").alias("_n"),
+        event_time(field("_fields", 0)).alias("ts"),
+        *[parse_id(field("_fields", i)).alias(name) for name, i in ids.items()],
+    )
+
+
 def parse_friendships(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Friendship deliveries with typed fields and a rejection ``reason``.
 
     Accepted: exactly 3 fields, a valid time, then two valid ids or the
     ``-1|-1`` control marker.  Ids are kept in written order.
     """
-    f = split_fields(line_col)
-    a, b = field(f, 1), field(f, 2)
-    marker = (a == F.lit(MARKER_ID)) & (b == F.lit(MARKER_ID))
-    ts = event_time(field(f, 0))
+    split = _split(raw, line_col, {"_a": 1, "_b": 2}).withColumn(
+        "_marker", (field("_fields", 1) == F.lit(MARKER_ID)) & (field("_fields", 2) == F.lit(MARKER_ID))
+    )
+    marker = F.coalesce(F.col("_marker"), F.lit(False))
     reason = _first_failure(
         [
             (F.col(line_col).isNull(), "null line"),
-            (F.size(f) != 3, "field count"),
-            (ts.isNull(), "bad time"),
-            (~marker & ~(is_valid_id(a) & is_valid_id(b)), "bad id"),
+            (F.col("_n") != 3, "field count"),
+            (F.col("ts").isNull(), "bad time"),
+            (~marker & (F.col("_a").isNull() | F.col("_b").isNull()), "bad id"),
         ]
     )
-    return raw.select(
-        "*",
-        ts.alias("ts"),
-        F.when(marker, F.lit(-1).cast("long")).otherwise(parse_id(a)).alias("user_id_1"),
-        F.when(marker, F.lit(-1).cast("long")).otherwise(parse_id(b)).alias("user_id_2"),
-        F.coalesce(marker, F.lit(False)).alias("is_marker"),
+    minus_one = F.lit(-1).cast("long")
+    return split.select(
+        *raw.columns,
+        "ts",
+        F.when(marker, minus_one).otherwise(F.col("_a")).alias("user_id_1"),
+        F.when(marker, minus_one).otherwise(F.col("_b")).alias("user_id_2"),
+        marker.alias("is_marker"),
         reason.alias("reason"),
     )
 
@@ -87,23 +104,22 @@ def parse_posts(raw: DataFrame, line_col: str = "line") -> DataFrame:
     Accepted: exactly 5 fields, a valid time, valid post and user ids; post
     text and user name are kept exactly as written.
     """
-    f = split_fields(line_col)
-    ts = event_time(field(f, 0))
+    split = _split(raw, line_col, {"post_id": 1, "user_id": 2})
     reason = _first_failure(
         [
             (F.col(line_col).isNull(), "null line"),
-            (F.size(f) != 5, "field count"),
-            (ts.isNull(), "bad time"),
-            (~(is_valid_id(field(f, 1)) & is_valid_id(field(f, 2))), "bad id"),
+            (F.col("_n") != 5, "field count"),
+            (F.col("ts").isNull(), "bad time"),
+            (F.col("post_id").isNull() | F.col("user_id").isNull(), "bad id"),
         ]
     )
-    return raw.select(
-        "*",
-        ts.alias("ts"),
-        parse_id(field(f, 1)).alias("post_id"),
-        parse_id(field(f, 2)).alias("user_id"),
-        field(f, 3).alias("post"),
-        field(f, 4).alias("user_name"),
+    return split.select(
+        *raw.columns,
+        "ts",
+        "post_id",
+        "user_id",
+        field("_fields", 3).alias("post"),
+        field("_fields", 4).alias("user_name"),
         reason.alias("reason"),
     )
 
@@ -117,29 +133,29 @@ def parse_comments(raw: DataFrame, line_col: str = "line") -> DataFrame:
     field 6).  Both or no parent, or a ``|`` in the text that shifts the
     fields, is rejected.
     """
-    f = split_fields(line_col)
-    n = F.size(f)
-    ts = event_time(field(f, 0))
-    direct = (n == 7) & (field(f, 5) == F.lit("")) & is_valid_id(field(f, 6))
-    reply = (n == 6) & is_valid_id(field(f, 5))
+    split = _split(raw, line_col, {"comment_id": 1, "user_id": 2, "_parent": 5, "_post": 6})
+    n = F.col("_n")
+    direct = (n == 7) & (field("_fields", 5) == F.lit("")) & F.col("_post").isNotNull()
+    reply = (n == 6) & F.col("_parent").isNotNull()
+    split = split.select("*", F.coalesce(direct, F.lit(False)).alias("_direct"), F.coalesce(reply, F.lit(False)).alias("_reply"))
     reason = _first_failure(
         [
             (F.col(line_col).isNull(), "null line"),
             (~n.isin(6, 7), "field count"),
-            (ts.isNull(), "bad time"),
-            (~(is_valid_id(field(f, 1)) & is_valid_id(field(f, 2))), "bad id"),
-            (~F.coalesce(direct | reply, F.lit(False)), "parent"),
+            (F.col("ts").isNull(), "bad time"),
+            (F.col("comment_id").isNull() | F.col("user_id").isNull(), "bad id"),
+            (~(F.col("_direct") | F.col("_reply")), "parent"),
         ]
     )
-    return raw.select(
-        "*",
-        ts.alias("ts"),
-        parse_id(field(f, 1)).alias("comment_id"),
-        parse_id(field(f, 2)).alias("user_id"),
-        field(f, 3).alias("comment"),
-        field(f, 4).alias("user_name"),
-        F.when(reply, parse_id(field(f, 5))).alias("comment_replied"),
-        F.when(direct, parse_id(field(f, 6))).alias("post_commented"),
+    return split.select(
+        *raw.columns,
+        "ts",
+        "comment_id",
+        "user_id",
+        field("_fields", 3).alias("comment"),
+        field("_fields", 4).alias("user_name"),
+        F.when(F.col("_reply"), F.col("_parent")).alias("comment_replied"),
+        F.when(F.col("_direct"), F.col("_post")).alias("post_commented"),
         reason.alias("reason"),
     )
 
@@ -156,16 +172,29 @@ COLUMNS = {
 }
 
 
+def _keep(parsed: DataFrame, columns: list[str], accepted_rows: bool) -> DataFrame:
+    """Rows whose ``reason`` is null (or not), selected inside a generator.
+
+    A plain filter on ``reason`` would be pushed below the parsing
+    projections with every column reference replaced by its full
+    expression, so each row would be split again many times; a generator
+    keeps the selection above them.
+    """
+    keep = (lambda r: r["reason"].isNull()) if accepted_rows else (lambda r: r["reason"].isNotNull())
+    carried = columns if "reason" in columns else [*columns, "reason"]
+    rows = F.filter(F.array(F.struct(*carried)), keep)
+    return parsed.select(F.inline(rows)).select(*columns)
+
+
 def accepted(parsed: DataFrame, columns: list[str], extra: list[str] | tuple = ()) -> DataFrame:
     """Accepted rows of a parsed frame, with the typed ``columns`` (plus ``extra``)."""
-    return parsed.where(F.col("reason").isNull()).select(*columns, *extra)
+    return _keep(parsed, [*columns, *extra], True)
 
 
 def rejected(parsed: DataFrame, line_col: str = "line") -> DataFrame:
     """Rejected deliveries: ``delivery_id, line, reason`` with the line unchanged."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "delivery_id", F.col(line_col).alias("line"), "reason"
-    )
+    out = _keep(parsed, ["delivery_id", line_col, "reason"], False)
+    return out.select("delivery_id", F.col(line_col).alias("line"), "reason")
 
 
 def ingest(raw: DataFrame, feed: str, extra: list[str] | tuple = ()) -> DataFrame:
@@ -179,4 +208,4 @@ def event_times(raw: DataFrame, line_col: str = "line") -> DataFrame:
     The time field is the text before the first ``|`` after one trailing
     carriage return is dropped (the whole line when there is none).
     """
-    return raw.select("delivery_id", event_time(field(split_fields(line_col), 0)).alias("ts"))
+    return raw.select("delivery_id", event_time(F.substring_index(strip_carriage_return(line_col), "|", 1)).alias("ts"))

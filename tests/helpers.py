@@ -56,3 +56,21 @@ def duck_rows(con, sql, columns):
     frame = con.execute(sql).fetchdf()
     assert list(frame.columns) == list(columns), (list(frame.columns), list(columns))
     return sorted((tuple(norm(v) for v in r) for r in frame[list(columns)].itertuples(index=False)), key=repr)
+
+
+def land(spark, df, landing, index):
+    """Drop one slice of deliveries into a landing folder as one Parquet file.
+
+    Modification times follow ``index`` so a file stream reads slices in order.
+    """
+    import glob
+    import tempfile
+
+    staged = tempfile.mkdtemp(prefix="slice-", dir=os.path.dirname(landing))
+    df.coalesce(1).sortWithinPartitions("received_at", "delivery_id").write.mode("overwrite").parquet(staged + "/s")
+    os.makedirs(landing, exist_ok=True)
+    (part,) = glob.glob(os.path.join(staged, "s", "part-*.parquet"))
+    target = os.path.join(landing, f"slice-{index:05d}.parquet")
+    os.link(part, target)
+    os.utime(target, (1_000_000 + index, 1_000_000 + index))
+    return target
