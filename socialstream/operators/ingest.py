@@ -173,12 +173,15 @@ COLUMNS = {
 
 
 def _keep(parsed: DataFrame, columns: list[str], accepted_rows: bool) -> DataFrame:
-    """Rows whose ``reason`` is null (or not), selected inside a generator.
+    """Rows whose ``reason`` is null (or not), produced by a generator.
 
     A plain filter on ``reason`` would be pushed below the parsing
     projections with every column reference replaced by its full
-    expression, so each row would be split again many times; a generator
-    keeps the selection above them.
+    expression, so each row would be split again many times.  Emitting the
+    kept rows from ``inline`` makes every typed column a generator output,
+    so neither this selection nor later filters on typed columns can be
+    pushed under the parse.  The price is that ``delivery_id`` is read even
+    when unused.
     """
     keep = (lambda r: r["reason"].isNull()) if accepted_rows else (lambda r: r["reason"].isNotNull())
     carried = columns if "reason" in columns else [*columns, "reason"]
