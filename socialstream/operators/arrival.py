@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from socialstream.session import cut_lineage
+
 
 def max_before(
     df: DataFrame,
@@ -29,7 +31,10 @@ def max_before(
     """
     keys = list(keys)
     width = F.lit(bucket_seconds * 1_000_000).cast("long")
-    tagged = df.withColumn("_bucket", F.floor(F.unix_micros(arrival) / width))
+    # Partitioned by (keys, bucket) and checkpointed once, so both branches
+    # below read the same rows without scanning the input again, and the
+    # in-bucket window needs no further shuffle.
+    tagged = cut_lineage(df.withColumn("_bucket", F.floor(F.unix_micros(arrival) / width)).repartition(*keys, "_bucket"))
 
     per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
     previous = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,19 +2,24 @@
 
 Comments on a post follow a common lifetime curve: most arrive within a day
 or two of the post.  The curve is learned once over all posts as ``F(h)``,
-the share of a post's direct comments that arrive within ``h`` hours of the
-post (an hourly table of at most ``max_hours + 1`` rows, whatever the data
-volume).  At the end of each day ``T`` on which a post drew comments, with
-``n`` comments so far and age ``h`` hours:
+the share of direct comments whose hour comes at most ``h`` hours after the
+hour of their post (an hourly table of at most ``max_hours + 1`` rows,
+whatever the data volume).  At the end of each day ``T`` on which a post
+drew comments, with ``n`` comments so far and ``a`` whole hours between the
+post's hour and the last hour of day ``T``:
 
-    expected total      N = n / F(h)
-    forecast for T + 1  N * (F(h + 24) - F(h))
+    expected total      N = n / F(a)
+    forecast for T + 1  N * (F(a + 24) - F(a))
 
 The post's creation time is its earliest accepted line, or its first
 comment when the post itself was never seen.  The actual count of day
 ``T+1`` is attached (null past the last day seen) so forecasts can be scored
 on held-out days; ``fit_until`` restricts the curve to comments before a
 cut-off for such scoring.
+
+Comments are read once, into counts per post and hour, which are
+checkpointed; the curve, the daily counts and the creation times all derive
+from that much smaller table.
 """
 
 from __future__ import annotations
@@ -24,33 +29,41 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from socialstream.operators.windows import DAY, HOUR, count_per_window
+from socialstream.session import cut_lineage
 
 MAX_HOURS = 60 * 24
 
 
-def post_created(direct: DataFrame, posts: DataFrame) -> DataFrame:
-    """Creation time per commented post: ``post_id, created``."""
-    seen = posts.groupBy("post_id").agg(F.min("ts").alias("post_ts"))
-    first = direct.groupBy("post_id").agg(F.min("ts").alias("first_comment"))
-    return first.join(seen, "post_id", "left").select(
-        "post_id", F.coalesce("post_ts", "first_comment").alias("created")
+def _hour_number(ts: str) -> F.Column:
+    return F.floor(F.unix_seconds(ts) / 3600)
+
+
+def hourly_counts(direct: DataFrame) -> DataFrame:
+    """Direct comments per post and epoch hour: ``post_id, hour, n, first_ts``."""
+    return direct.groupBy("post_id", _hour_number("ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts")
     )
 
 
-def lifetime_curve(direct: DataFrame, created: DataFrame, max_hours: int = MAX_HOURS) -> DataFrame:
-    """``hour, share``: share of comments arriving within ``hour`` hours of their post (0..max_hours)."""
-    delay = F.floor((F.unix_seconds("ts") - F.unix_seconds("created")) / HOUR)
-    clamped = F.least(F.greatest(delay, F.lit(0)), F.lit(max_hours)).cast("int")
-    hist = direct.join(created, "post_id").groupBy(clamped.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-    spark = direct.sparkSession
-    dense = spark.range(max_hours + 1).select(F.col("id").cast("int").alias("hour"))
-    # A bounded table (one row per hour), so a single ordered window is fine.
-    running = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def post_created(hourly: DataFrame, posts: DataFrame) -> DataFrame:
+    """Creation hour per commented post: ``post_id, created_hour``."""
+    seen = posts.groupBy("post_id").agg(F.min("ts").alias("post_ts"))
+    first = hourly.groupBy("post_id").agg(F.min("first_ts").alias("first_comment"))
+    created = F.coalesce("post_ts", "first_comment")
+    return first.join(seen, "post_id", "left").select("post_id", F.floor(F.unix_seconds(created) / 3600).alias("created_hour"))
+
+
+def lifetime_curve(hourly: DataFrame, created: DataFrame, max_hours: int = MAX_HOURS) -> DataFrame:
+    """``hour, share``: share of comments at most ``hour`` hours after their post's hour (0..max_hours)."""
+    delay = F.least(F.greatest(F.col("hour") - F.col("created_hour"), F.lit(0)), F.lit(max_hours)).cast("int")
+    hist = hourly.join(created, "post_id").groupBy(delay.alias("age")).agg(F.sum("n").alias("n"))
+    dense = hourly.sparkSession.range(max_hours + 1).select(F.col("id").cast("int").alias("age"))
+    # A bounded table (one row per hour of age), so single ordered windows are fine.
+    running = Window.orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = Window.partitionBy(F.lit(1))
-    filled = dense.join(F.broadcast(hist), "hour", "left").select("hour", F.coalesce("n", F.lit(0)).alias("n"))
+    filled = dense.join(F.broadcast(hist), "age", "left").select("age", F.coalesce("n", F.lit(0)).alias("n"))
     return filled.select(
-        "hour",
+        F.col("age").alias("hour"),
         (F.sum("n").over(running) / F.greatest(F.sum("n").over(total), F.lit(1))).alias("share"),
     )
 
@@ -62,28 +75,30 @@ def next_day_forecast(
     max_hours: int = MAX_HOURS,
 ) -> DataFrame:
     """``post_id, window_start, comments, forecast_next_day, actual_next_day``."""
-    created = post_created(direct, posts)
-    training = direct if fit_until is None else direct.where(F.col("ts") < F.lit(fit_until))
+    hourly = cut_lineage(hourly_counts(direct))
+    created = post_created(hourly, posts)
+    training = hourly
+    if fit_until is not None:
+        training = hourly.where(F.col("hour") < F.floor(F.unix_seconds(F.lit(fit_until).cast("timestamp")) / 3600))
     curve = lifetime_curve(training, created, max_hours)
 
-    daily = count_per_window(direct, ["post_id"], DAY, name="comments").withColumn(
-        "day", (F.unix_seconds("window_start") / DAY).cast("long")
-    )
+    daily = hourly.groupBy("post_id", F.floor(F.col("hour") / 24).alias("day")).agg(F.sum("n").alias("comments"))
     so_far = Window.partitionBy("post_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    age = (F.unix_seconds("window_start") + F.lit(DAY) - F.unix_seconds("created")) / HOUR
-    hour_now = F.least(F.greatest(F.floor(age), F.lit(0)), F.lit(max_hours)).cast("int")
-    hour_next = F.least(F.greatest(F.floor(age) + 24, F.lit(0)), F.lit(max_hours)).cast("int")
+    age = (F.col("day") + 1) * 24 - 1 - F.col("created_hour")
     state = daily.join(created, "post_id").select(
-        "post_id", "window_start", "day", "comments",
+        "post_id",
+        "day",
+        "comments",
         F.sum("comments").over(so_far).alias("so_far"),
-        hour_now.alias("h_now"), hour_next.alias("h_next"),
+        F.least(F.greatest(age, F.lit(0)), F.lit(max_hours)).cast("int").alias("h_now"),
+        F.least(F.greatest(age + 24, F.lit(0)), F.lit(max_hours)).cast("int").alias("h_next"),
     )
+    # The curve has at most max_hours + 1 rows, so broadcasting it is bounded.
     now = F.broadcast(curve.select(F.col("hour").alias("h_now"), F.col("share").alias("f_now")))
-    nxt_curve = F.broadcast(curve.select(F.col("hour").alias("h_next"), F.col("share").alias("f_next")))
+    later = F.broadcast(curve.select(F.col("hour").alias("h_next"), F.col("share").alias("f_next")))
     expected_total = F.when(F.col("f_now") > 0, F.col("so_far") / F.col("f_now")).otherwise(F.col("so_far"))
-    forecasts = state.join(now, "h_now").join(nxt_curve, "h_next").select(
-        "post_id", "window_start", "day", "comments",
-        (expected_total * (F.col("f_next") - F.col("f_now"))).alias("forecast_next_day"),
+    forecasts = state.join(now, "h_now").join(later, "h_next").select(
+        "post_id", "day", "comments", (expected_total * (F.col("f_next") - F.col("f_now"))).alias("forecast_next_day")
     )
 
     # Last day with any direct comment, as a scalar subquery.
@@ -91,8 +106,8 @@ def next_day_forecast(
     nxt = daily.select("post_id", (F.col("day") - 1).alias("day"), F.col("comments").alias("next_comments"))
     return forecasts.join(nxt, ["post_id", "day"], "left").select(
         "post_id",
-        "window_start",
-        "comments",
+        F.timestamp_seconds(F.col("day") * 86400).alias("window_start"),
+        F.col("comments").cast("long").alias("comments"),
         "forecast_next_day",
         F.when(F.col("day") < last_day, F.coalesce("next_comments", F.lit(0))).cast("long").alias("actual_next_day"),
     )

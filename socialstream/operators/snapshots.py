@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialstream.functions.fields import hour_slot
+from socialstream.session import cut_lineage
 
 
 def marker_snapshots(friendships: DataFrame, bucket_seconds: int = 60) -> DataFrame:
@@ -31,7 +32,11 @@ def marker_snapshots(friendships: DataFrame, bucket_seconds: int = 60) -> DataFr
     markers flagged by ``is_marker``.
     """
     width = F.lit(bucket_seconds * 1_000_000).cast("long")
-    tagged = friendships.select(
+    # The narrow rows are partitioned by (slot, bucket) and checkpointed once:
+    # every branch below reads them instead of scanning and parsing the queue
+    # again, and the bucket counts, the semi join and the in-bucket window
+    # keep that partitioning, so no further shuffle of lines is needed.
+    narrow = friendships.select(
         "delivery_id",
         "ts",
         "received_at",
@@ -39,6 +44,7 @@ def marker_snapshots(friendships: DataFrame, bucket_seconds: int = 60) -> DataFr
         hour_slot("ts").alias("hour_slot"),
         F.floor(F.unix_micros("received_at") / width).alias("bucket"),
     )
+    tagged = cut_lineage(narrow.repartition("hour_slot", "bucket"))
     lines = tagged.where(~F.col("is_marker")).select("hour_slot", "bucket", "received_at")
     markers = tagged.where(F.col("is_marker")).select(
         F.col("delivery_id").alias("marker_delivery_id"),

@@ -197,7 +197,8 @@ def late_rows_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = []
     for feed in FEEDS:
-        parsed = _parsed(spark, folder, feed).where(F.col("reason").isNull())
+        extra = ["is_marker"] if feed == "friendship" else []
+        parsed = ing.accepted(_parsed(spark, folder, feed), ["delivery_id", "received_at", "ts", *extra])
         if feed == "friendship":
             parsed = parsed.where(~F.col("is_marker"))
         rows.append(parsed.select(F.lit(feed).alias("feed"), "delivery_id", "received_at", "ts"))

@@ -1,5 +1,6 @@
 """Next-day forecasts against a brute-force computation, and held-out accuracy."""
 
+import calendar
 import datetime as dt
 import math
 import os
@@ -14,22 +15,26 @@ D0 = dt.datetime(2026, 1, 5)
 
 
 def brute_force(comments, posts, max_hours=60 * 24):
-    """comments: (ts, post_id); posts: {post_id: ts}."""
+    """comments: (ts, post_id); posts: {post_id: ts}; times are naive UTC."""
+
+    def hour(t):
+        return calendar.timegm(t.timetuple()) // 3600
+
     created = {}
     for ts, p in comments:
         created[p] = min(created.get(p, ts), ts)
     created.update({p: t for p, t in posts.items() if p in created})
+    created_hour = {p: hour(t) for p, t in created.items()}
     hist = [0] * (max_hours + 1)
     for ts, p in comments:
-        h = math.floor((ts - created[p]).total_seconds() / 3600)
-        hist[min(max(h, 0), max_hours)] += 1
+        hist[min(max(hour(ts) - created_hour[p], 0), max_hours)] += 1
     share, run = [], 0
     for n in hist:
         run += n
         share.append(run / max(len(comments), 1))
     days = {}
     for ts, p in comments:
-        day = dt.datetime(ts.year, ts.month, ts.day)
+        day = hour(ts) // 24
         days.setdefault(p, {}).setdefault(day, 0)
         days[p][day] += 1
     last = max(d for per in days.values() for d in per)
@@ -37,18 +42,18 @@ def brute_force(comments, posts, max_hours=60 * 24):
     for p, per in days.items():
         for day, n in per.items():
             so_far = sum(c for d, c in per.items() if d <= day)
-            age = (day + dt.timedelta(days=1) - created[p]).total_seconds() / 3600
-            h0 = min(max(math.floor(age), 0), max_hours)
-            h1 = min(max(math.floor(age) + 24, 0), max_hours)
+            age = (day + 1) * 24 - 1 - created_hour[p]
+            h0 = min(max(age, 0), max_hours)
+            h1 = min(max(age + 24, 0), max_hours)
             total = so_far / share[h0] if share[h0] > 0 else so_far
-            actual = per.get(day + dt.timedelta(days=1), 0) if day < last else None
-            out[(p, day)] = (n, total * (share[h1] - share[h0]), actual)
+            actual = per.get(day + 1, 0) if day < last else None
+            out[(p, dt.datetime(1970, 1, 1) + dt.timedelta(days=day))] = (n, total * (share[h1] - share[h0]), actual)
     return out
 
 
 def test_against_brute_force(spark):
     comments = [(D0 + dt.timedelta(hours=h), p) for p, hs in {
-        10: [1, 2, 5, 20, 30, 31, 50, 80], 11: [23, 25], 12: [100, 101, 130, 170]}.items() for h in hs]
+        10: [1, 2, 5, 20, 30, 31, 50, 80], 11: [23, 25], 12: [100, 101, 130, 170, 3000]}.items() for h in hs]
     posts = {10: D0, 11: D0 + dt.timedelta(hours=22), 99: D0}  # post 12 never seen
     cdf = spark.createDataFrame(
         [(i, ts, i, 1, p) for i, (ts, p) in enumerate(comments)],
