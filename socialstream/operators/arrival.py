@@ -1,15 +1,23 @@
-"""Arrival-order operators: running maxima over ``(received_at, delivery_id)``.
+"""Running values in arrival order, as a distributed prefix scan.
 
-A running value in arrival order over a whole queue would put the queue in
-one task.  Arrival time is cut into buckets instead: a per-bucket maximum
-(a table bounded by the arrival span, not the data volume) gives each bucket
-the maximum of all earlier buckets, and only the rows of one bucket are
-sorted together to add the earlier rows of their own bucket.
+A running value over a whole queue in arrival order would put the queue in
+one task.  Instead the rows are range-partitioned on the full order key
+(which ends in the unique delivery number, so partitions stay balanced even
+when a third of the rows share one arrival time) and checkpointed, which
+fixes each row's partition index.  Then:
+
+1. a per-partition total (a table of at most ``partitions`` rows per key)
+   gives, by a running value over partitions, the contribution of all
+   earlier partitions;
+2. a window within each partition adds the earlier rows of the same
+   partition.
+
+Both steps see bounded groups whatever the skew of the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,35 +25,40 @@ from pyspark.sql import functions as F
 from socialstream.session import cut_lineage
 
 
+def range_parts(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``df`` range-partitioned by ``order`` with its partition index as ``_part``, checkpointed.
+
+    Returns the frame and the number of partitions asked for.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    return cut_lineage(ranged), n
+
+
 def max_before(
     df: DataFrame,
     value: str,
     name: str,
-    keys: Iterable[str] = (),
+    keys: Sequence[str] = (),
     arrival: str = "received_at",
     tiebreak: str = "delivery_id",
-    bucket_seconds: int = 60,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = max of ``value`` over the rows of the same ``keys`` that
     arrived strictly earlier (order ``arrival, tiebreak``); null for the first.
     """
     keys = list(keys)
-    width = F.lit(bucket_seconds * 1_000_000).cast("long")
-    # Partitioned by (keys, bucket) and checkpointed once, so both branches
-    # below read the same rows without scanning the input again, and the
-    # in-bucket window needs no further shuffle.
-    tagged = cut_lineage(df.withColumn("_bucket", F.floor(F.unix_micros(arrival) / width)).repartition(*keys, "_bucket"))
-
-    per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
-    previous = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_buckets = per_bucket.select(*keys, "_bucket", F.max("_bucket_max").over(previous).alias("_earlier"))
-
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(arrival, tiebreak).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    ranged, _ = range_parts(df, [*keys, arrival, tiebreak], partitions)
+
+    per_part = ranged.groupBy(*keys, "_part").agg(F.max(value).alias("_part_max"))
+    previous = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_parts = per_part.select(*keys, "_part", F.max("_part_max").over(previous).alias("_earlier"))
+
+    in_part = Window.partitionBy(*keys, "_part").orderBy(arrival, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        tagged.withColumn("_local", F.max(value).over(in_bucket))
-        .join(earlier_buckets, [*keys, "_bucket"], "left")
+        ranged.withColumn("_local", F.max(value).over(in_part))
+        .join(earlier_parts, [*keys, "_part"], "left")
         .withColumn(name, F.greatest("_earlier", "_local"))
-        .drop("_bucket", "_earlier", "_local")
+        .drop("_part", "_earlier", "_local")
     )

@@ -4,16 +4,16 @@ Each control marker reports how many friendship lines of its hour slot have
 arrived so far (``received_at`` not after the marker's).  Counts never reset
 and include repeats.
 
-Sorting all lines of a slot by arrival would leave at most 24 tasks doing all
-the work.  Instead arrival time is cut into buckets of ``bucket_seconds``:
-
-1. lines are counted per (slot, bucket) -- a table bounded by 24 x the
-   arrival span / bucket length, not by the data volume;
-2. a running sum over those bucket counts, with each marker placed before
-   its own bucket, gives every marker the lines of all earlier buckets;
-3. only lines that share a bucket with a marker (a semi join) are sorted
-   with the markers, per (slot, bucket), to add the lines of the marker's
-   own bucket that arrived no later than it (ties count).
+Sorting all lines of a slot by arrival would leave at most 24 tasks doing
+all the work.  This is a distributed prefix scan instead (see
+:mod:`socialstream.operators.arrival`): lines and markers are
+range-partitioned on ``(received_at, kind, delivery_id)`` with lines before
+markers on equal arrival times, and checkpointed.  Per partition and slot
+the line counts form a table of at most ``partitions x 24`` rows; a running
+sum over it gives each marker the lines of earlier partitions, and a window
+within its own partition adds the lines there that came no later than it.
+Every group is bounded by the size of one range partition, even when a
+third of the rows arrive at the same instant.
 """
 
 from __future__ import annotations
@@ -22,84 +22,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialstream.functions.fields import hour_slot
-from socialstream.session import cut_lineage
+from socialstream.operators.arrival import range_parts
+
+SLOTS = 24
 
 
-def marker_snapshots(friendships: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def marker_snapshots(friendships: DataFrame, partitions: int | None = None) -> DataFrame:
     """Snapshots ``marker_delivery_id, marker_ts, hour_slot, friendships``.
 
     ``friendships`` are accepted friendship rows with ``received_at``,
     markers flagged by ``is_marker``.
     """
-    width = F.lit(bucket_seconds * 1_000_000).cast("long")
-    # The narrow rows are partitioned by (slot, bucket) and checkpointed once:
-    # every branch below reads them instead of scanning and parsing the queue
-    # again, and the bucket counts, the semi join and the in-bucket window
-    # keep that partitioning, so no further shuffle of lines is needed.
     narrow = friendships.select(
         "delivery_id",
         "ts",
         "received_at",
-        "is_marker",
         hour_slot("ts").alias("hour_slot"),
-        F.floor(F.unix_micros("received_at") / width).alias("bucket"),
-    )
-    tagged = cut_lineage(narrow.repartition("hour_slot", "bucket"))
-    lines = tagged.where(~F.col("is_marker")).select("hour_slot", "bucket", "received_at")
-    markers = tagged.where(F.col("is_marker")).select(
-        F.col("delivery_id").alias("marker_delivery_id"),
-        F.col("ts").alias("marker_ts"),
-        "hour_slot",
-        "bucket",
-        "received_at",
+        F.col("is_marker").cast("int").alias("kind"),
     )
+    ranged, n_parts = range_parts(narrow, ["received_at", "kind", "delivery_id"], partitions)
 
-    # 1 + 2: lines of earlier buckets.  Markers sort before the bucket count
-    # of their own bucket (kind 0 < 1), so the running sum stops short of it.
-    per_bucket = lines.groupBy("hour_slot", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    prefix_rows = per_bucket.select(
-        "hour_slot", "bucket", F.lit(1).alias("kind"), "n", F.lit(None).cast("long").alias("marker_delivery_id")
-    ).unionByName(
-        markers.select("hour_slot", "bucket", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("n"), "marker_delivery_id")
+    # Lines of each (partition, slot) on a dense grid, so every cell has a
+    # row; the grid has partitions x 24 rows and is built by a generator.
+    counts = ranged.where(F.col("kind") == 0).groupBy("_part", "hour_slot").agg(F.count(F.lit(1)).alias("n"))
+    grid = ranged.sparkSession.range(n_parts).select(
+        F.col("id").cast("int").alias("_part"), F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("hour_slot")
     )
-    running = Window.partitionBy("hour_slot").orderBy("bucket", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    earlier = (
-        prefix_rows.withColumn("earlier", F.sum("n").over(running))
-        .where(F.col("kind") == 0)
-        .select("marker_delivery_id", "earlier")
+    earlier_parts = Window.partitionBy("hour_slot").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = grid.join(counts, ["_part", "hour_slot"], "left").select(
+        "_part", "hour_slot", F.coalesce(F.sum("n").over(earlier_parts), F.lit(0)).alias("earlier")
     )
 
-    # 3: lines of the marker's own bucket that arrived no later than it.
-    marker_cells = markers.select("hour_slot", "bucket").distinct()
-    same_bucket = lines.join(marker_cells, ["hour_slot", "bucket"], "left_semi")
-    local_rows = same_bucket.select(
-        "hour_slot", "bucket", "received_at", F.lit(0).alias("kind"), F.lit(1).cast("long").alias("n"),
-        F.lit(None).cast("long").alias("marker_delivery_id"),
-    ).unionByName(
-        markers.select(
-            "hour_slot", "bucket", "received_at", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("n"),
-            "marker_delivery_id",
-        )
-    )
-    arrival = Window.partitionBy("hour_slot", "bucket").orderBy("received_at", "kind").rowsBetween(
+    # Lines of the marker's own partition and slot that arrived no later than it.
+    in_part = Window.partitionBy("_part", "hour_slot").orderBy("received_at", "kind", "delivery_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = (
-        local_rows.withColumn("local", F.sum("n").over(arrival))
-        .where(F.col("kind") == 1)
-        .select("marker_delivery_id", "local")
-    )
-
-    return (
-        markers.select("marker_delivery_id", "marker_ts", "hour_slot")
-        .join(earlier, "marker_delivery_id", "left")
-        .join(local, "marker_delivery_id", "left")
-        .select(
-            "marker_delivery_id",
-            "marker_ts",
-            "hour_slot",
-            (F.coalesce("earlier", F.lit(0)) + F.coalesce("local", F.lit(0))).cast("long").alias("friendships"),
-        )
+    markers = ranged.withColumn("local", F.sum(1 - F.col("kind")).over(in_part)).where(F.col("kind") == 1)
+    # The prefix table has at most partitions x 24 rows, so its broadcast is bounded.
+    return markers.join(F.broadcast(earlier), ["_part", "hour_slot"], "left").select(
+        F.col("delivery_id").alias("marker_delivery_id"),
+        F.col("ts").alias("marker_ts"),
+        "hour_slot",
+        (F.col("earlier") + F.col("local")).cast("long").alias("friendships"),
     )

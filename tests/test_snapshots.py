@@ -43,20 +43,27 @@ def test_equal_arrival_time_counts(spark):
     assert got == {2: 2}
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 7, 60, 100000])
-def test_random_against_brute_force(spark, bucket_seconds):
-    rng = random.Random(bucket_seconds)
+@pytest.mark.parametrize("partitions", [1, 3, 8, 50])
+def test_random_against_brute_force(spark, partitions):
+    rng = random.Random(partitions)
     rows = [(i, rng.randint(0, 400), rng.randint(0, 3), rng.random() < 0.15) for i in range(1, 400)]
-    got = {r.marker_delivery_id: r.friendships for r in marker_snapshots(friendships(spark, rows), bucket_seconds).collect()}
+    got = {r.marker_delivery_id: r.friendships for r in marker_snapshots(friendships(spark, rows), partitions).collect()}
     assert got == brute(rows)
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 13, 100000])
-def test_max_before_against_brute_force(spark, bucket_seconds):
+def test_a_third_of_rows_at_one_instant(spark):
+    rng = random.Random(11)
+    rows = [(i, 100 if i % 3 == 0 else rng.randint(0, 400), rng.randint(0, 2), rng.random() < 0.1) for i in range(1, 600)]
+    got = {r.marker_delivery_id: r.friendships for r in marker_snapshots(friendships(spark, rows), 8).collect()}
+    assert got == brute(rows)
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 40])
+def test_max_before_against_brute_force(spark, partitions):
     rng = random.Random(7)
-    rows = [(i, "ab"[rng.randint(0, 1)], T0 + dt.timedelta(seconds=rng.randint(0, 300)), rng.randint(0, 1000)) for i in range(300)]
+    rows = [(i, "ab"[rng.randint(0, 1)], T0 + dt.timedelta(seconds=rng.randint(0, 300) if i % 3 else 5), rng.randint(0, 1000)) for i in range(300)]
     df = spark.createDataFrame(rows, "delivery_id bigint, feed string, received_at timestamp, v bigint")
-    got = {r.delivery_id: r.m for r in max_before(df, "v", "m", keys=["feed"], bucket_seconds=bucket_seconds).collect()}
+    got = {r.delivery_id: r.m for r in max_before(df, "v", "m", keys=["feed"], partitions=partitions).collect()}
     for d, feed, at, _ in rows:
         earlier = [v for d2, f2, at2, v in rows if f2 == feed and (at2, d2) < (at, d)]
         assert got[d] == (max(earlier) if earlier else None)
