@@ -33,7 +33,7 @@ from socialstream.operators.ranking import top_k_per_window
 from socialstream.operators.render import histogram_lines, ranking_lines, snapshot_message, snapshot_text
 from socialstream.operators.snapshots import marker_snapshots
 from socialstream.operators.windows import DAY, HOUR, WEEK, count_per_windows
-from socialstream.session import use_utc
+from socialstream.session import cut_lineage, use_utc
 from socialstream.sinks.files import (
     output_path,
     publish_results,
@@ -122,14 +122,24 @@ def top_users_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_channels_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Text lines of all nine output channels: ``channel, line``."""
+    """Text lines of all nine output channels: ``channel, line``.
+
+    The friendship and comment queues feed several jobs, so their accepted
+    rows are parsed once and checkpointed (narrow typed columns only) rather
+    than scanned and parsed once per job.
+    """
+    friendships = cut_lineage(_accepted(spark, folder, "friendship", ("received_at",)))
+    comments = cut_lineage(
+        _accepted(spark, folder, "comment").select(
+            "delivery_id", "ts", "comment_id", "user_id", "comment_replied", "post_commented"
+        )
+    )
+    posts = _accepted(spark, folder, "post").select("delivery_id", "ts", "user_id")
     return union_activity(
-        histogram_channel_lines(friendship_histogram_job(spark, folder)),
-        all_time_histogram_job(spark, folder).select(
-            F.lit(ALL_TIME_CHANNEL).alias("channel"), snapshot_message().alias("line")
-        ),
-        ranking_channel_lines(top_posts_job(spark, folder), "post_id", "comments"),
-        ranking_channel_lines(top_users_job(spark, folder), "user_id", "score"),
+        histogram_channel_lines(histograms_by_channel(friendships)),
+        marker_snapshots(friendships).select(F.lit(ALL_TIME_CHANNEL).alias("channel"), snapshot_message().alias("line")),
+        ranking_channel_lines(post_rankings_by_channel(comments), "post_id", "comments"),
+        ranking_channel_lines(user_rankings_by_channel(friendships, posts, comments), "user_id", "score"),
     )
 
 
