@@ -84,6 +84,7 @@ BATCH_QUERIES: dict[str, Query] = {
     "all_channels_report": jobs.all_channels_report,
     "result_store_job": jobs.result_store_job,
     "channel_message_summary": jobs.channel_message_summary,
+    "channel_reconciliation": jobs.channel_reconciliation,
     # Data quality and entities.
     "orphan_comments": quality_queries.orphan_comments,
     "dangling_replies": quality_queries.dangling_replies,

@@ -2,7 +2,7 @@
 
 A friendship line names two users; the histograms count distinct pairs per
 hour of the day.  ``canonical`` pairs are direction-free (least, greatest);
-``legacy`` pairs reproduce the original job's ordering, which keeps
+``legacy`` pairs reproduce the ordering behind earlier published histograms, which keeps
 ``(a, b)`` when ``a < b`` and otherwise ``(a, 0)``, so mirrored lines stay
 apart and ``(5,1)``, ``(5,2)`` merge.
 """

@@ -30,7 +30,7 @@ def canonical_friendship_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_friendship_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each friendship's hour slot and the pair as the original job orders it."""
+    """Each friendship's hour slot and its legacy pair, for comparison with earlier published histograms."""
     return friendship_pairs(inputs.friendships(spark, folder), PAIRS_LEGACY)
 
 
@@ -55,12 +55,12 @@ def friendship_hours_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def friendship_hours_daily_legacy(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily histogram with the original job's pair ordering."""
+    """The daily histogram with legacy pair ordering, for comparison with earlier published results."""
     return hours_per_window(inputs.friendships(spark, folder), DAY, PAIRS_LEGACY)
 
 
 def friendship_hours_weekly_legacy(spark: SparkSession, folder: str) -> DataFrame:
-    """The weekly histogram with the original job's pair ordering."""
+    """The weekly histogram with legacy pair ordering, for comparison with earlier published results."""
     return hours_per_window(inputs.friendships(spark, folder), WEEK, PAIRS_LEGACY)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from socialstream.operators import ingest as ing
 from socialstream.operators.activity import direct_comments, union_activity, user_actions
-from socialstream.operators.documents import channel_summary, malformed_messages, to_documents
+from socialstream.operators.documents import channel_summary, is_subscribed, malformed_messages, to_documents
 from socialstream.operators.friendships import (
     PAIRS_CANONICAL,
     count_by_slot,
@@ -143,6 +143,56 @@ def all_channels_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _label(line: str) -> F.Column:
+    """The window label of a channel line: its text before the first comma, without trailing blanks."""
+    return F.rtrim(F.substring_index(F.col(line), ",", 1))
+
+
+def _normalized(text: str) -> F.Column:
+    """A message body without trailing spaces, carriage returns or line feeds."""
+    return F.regexp_replace(F.col(text), r"[ \r\n]+\z", "")
+
+
+def channel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Check each windowed channel's published messages against the lines the jobs compute.
+
+    One row per channel and window label found on either side:
+    ``channel, window_label, messages`` (published deliveries with that
+    label), ``status``: ``match`` when a published body equals the computed
+    line (trailing blanks and line ends ignored), ``differs`` when messages
+    exist but none equals it, ``not_published`` when the window was computed
+    but never published, ``not_computed`` when a message names a window the
+    jobs do not produce.  Only the eight subscribed channels are compared.
+    """
+    computed = all_channels_report(spark, folder).where(F.col("channel") != ALL_TIME_CHANNEL).select(
+        "channel", _label("line").alias("window_label"), F.col("line").alias("computed")
+    )
+    published = (
+        read_results(spark, folder)
+        .where(is_subscribed("channel") & F.col("body").isNotNull())
+        .select("channel", _label("body").alias("window_label"), _normalized("body").alias("body"))
+    )
+    joined = published.join(computed, ["channel", "window_label"], "full")
+    return (
+        joined.groupBy("channel", "window_label")
+        .agg(
+            F.count("body").alias("messages"),
+            F.count_if(F.col("body") == F.col("computed")).alias("equal"),
+            F.count("computed").alias("computed_rows"),
+        )
+        .select(
+            "channel",
+            "window_label",
+            "messages",
+            F.when(F.col("computed_rows") == 0, F.lit("not_computed"))
+            .when(F.col("messages") == 0, F.lit("not_published"))
+            .when(F.col("equal") > 0, F.lit("match"))
+            .otherwise(F.lit("differs"))
+            .alias("status"),
+        )
+    )
+
+
 def result_store_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents ``delivery_id, channel, Start, Values`` from the subscribed result channels."""
     use_utc(spark)
