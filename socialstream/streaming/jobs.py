@@ -36,8 +36,7 @@ from socialstream.operators.friendships import PAIRS_CANONICAL, count_by_slot, f
 from socialstream.operators.ranking import top_k_per_window
 from socialstream.operators.render import histogram_lines, ranking_lines, snapshot_message
 from socialstream.plans.jobs import ALL_TIME_CHANNEL, HISTOGRAM_CHANNELS, POST_CHANNELS, USER_CHANNELS
-from socialstream.session import cut_lineage
-from socialstream.streaming.io import path_exists, start, write_batch
+from socialstream.streaming.io import start, upsert, write_batch
 
 DEFAULT_DELAY = "48 hours"
 
@@ -320,25 +319,72 @@ def daily_counts_incremental(
     totals = direct.groupBy(F.window("ts", "1 day").alias("w"), "post_id").agg(F.count(F.lit(1)).alias("comments"))
     spark = comment_lines.sparkSession
 
-    def upsert(updated: DataFrame, batch_id: int) -> None:
+    def write(updated: DataFrame, batch_id: int) -> None:
         rows = updated.select(
             F.col("w.start").alias("window_start"), "post_id", "comments", F.date_format("w.start", "yyyy-MM-dd").alias("day")
         )
-        rows = cut_lineage(rows)
-        if rows.isEmpty():
-            return
-        if path_exists(spark, table):
-            stored = spark.read.parquet(table).withColumn("day", F.col("day").cast("string"))
-            touched = rows.select("day").distinct()
-            kept = stored.join(touched, "day", "left_semi").join(rows.select("window_start", "post_id"), ["window_start", "post_id"], "left_anti")
-            merged = cut_lineage(kept.select(*rows.columns).unionByName(rows))
-        else:
-            merged = rows
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
+        upsert(rows, table, ["window_start", "post_id"], "day")
 
-    return [start(totals, checkpoint, "daily_counts", output_mode="update", trigger=trigger, foreach_batch=upsert)]
+    return [start(totals, checkpoint, "daily_counts", output_mode="update", trigger=trigger, foreach_batch=write)]
 
 
 def read_daily_counts(spark, table: str) -> DataFrame:
     """The stored table of :func:`daily_counts_incremental`: ``window_start, post_id, comments``."""
     return spark.read.parquet(table).select("window_start", "post_id", "comments")
+
+
+# Hash buckets of a key table: upserts rewrite only the buckets a batch touches.
+KEY_BUCKETS = 64
+
+
+def _latest_upsert(rows: DataFrame, key: str, values: list[str], count_name: str, table: str,
+                   checkpoint: str, name: str, trigger: dict | None) -> list[StreamingQuery]:
+    latest = rows.groupBy(key).agg(
+        F.max(F.struct("ts", "received_at", "delivery_id", *values)).alias("_latest"),
+        F.count(F.lit(1)).alias(count_name),
+    )
+
+    def write(updated: DataFrame, batch_id: int) -> None:
+        out = updated.select(
+            key,
+            *[F.col(f"_latest.{c}").alias(c) for c in ("ts", "received_at", "delivery_id", *values)],
+            count_name,
+            F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int").alias("bucket"),
+        )
+        upsert(out, table, [key], "bucket")
+
+    return [start(latest, checkpoint, name, output_mode="update", trigger=trigger, foreach_batch=write)]
+
+
+def current_posts_stream(post_lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep a stored table with the current version of every post, keyed by post id.
+
+    The state store keeps, per post, the latest accepted line by (ts,
+    received_at, delivery_id) and the number of versions; each batch upserts
+    the posts it changed.  Latest-wins and counting do not depend on how the
+    lines were split into batches.
+    """
+    posts = _accepted(post_lines, "post", ("received_at",))
+    return _latest_upsert(posts, "post_id", ["user_id", "post", "user_name"], "versions", table, checkpoint,
+                          "current_posts", trigger)
+
+
+def read_current_posts(spark, table: str) -> DataFrame:
+    """``post_id, ts, user_id, post, user_name, versions`` from :func:`current_posts_stream`'s table."""
+    return spark.read.parquet(table).select("post_id", "ts", "user_id", "post", "user_name", "versions")
+
+
+def user_directory_stream(post_lines: DataFrame, comment_lines: DataFrame, table: str, checkpoint: str,
+                          trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep a stored table of every author's latest display name, keyed by user id."""
+    cols = ["user_id", "user_name", "ts", "received_at", "delivery_id"]
+    authored = union_activity(
+        _accepted(post_lines, "post", ("received_at",)).select(*cols),
+        _accepted(comment_lines, "comment", ("received_at",)).select(*cols),
+    )
+    return _latest_upsert(authored, "user_id", ["user_name"], "lines", table, checkpoint, "user_directory", trigger)
+
+
+def read_user_directory(spark, table: str) -> DataFrame:
+    """``user_id, user_name, name_ts, lines`` from :func:`user_directory_stream`'s table."""
+    return spark.read.parquet(table).select("user_id", "user_name", F.col("ts").alias("name_ts"), "lines")

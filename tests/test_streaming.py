@@ -8,11 +8,13 @@ up only the files that landed since.
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from socialstream.operators import ingest as ing
 from socialstream.plans import jobs as batch_jobs
 from socialstream.streaming import jobs
 from socialstream.streaming.io import FEED_SCHEMA, RESULT_SCHEMA, await_all, read_stream
-from tests.golden_data import COMMENTS, FRIENDSHIPS
+from tests.golden_data import COMMENTS, FRIENDSHIPS, POSTS
 from tests.helpers import T0, deliveries, land, rows_of
 
 CLOSE_COMMENT = "2100-01-01T00:00:00.000+0000|9|9|end of stream|end||9"
@@ -131,3 +133,39 @@ def test_feed_lines_stream(spark, scratch):
     got = spark.read.parquet(os.path.join(out, "lines")).collect()
     assert len(got) == len(FRIENDSHIPS) + len(COMMENTS) + 1
     assert sum(r.value is None for r in got) == 1
+
+
+def test_current_posts_and_directory_upserts(spark, scratch):
+    from socialstream.operators.profiles import latest_versions
+
+    # Post 100 is sent again with edited text, once with an older event time.
+    posts = POSTS + [
+        "2010-02-04T11:00:00.000+0000|100|1|hello again|Ada L",
+        "2010-02-04T09:00:00.000+0000|100|1|older edit|ada",
+    ]
+    raw_posts = deliveries(spark, posts * 2, 2000)  # every line delivered twice
+    raw_comments = deliveries(spark, COMMENTS, 3000)
+    landing_p, landing_c = os.path.join(scratch, "posts"), os.path.join(scratch, "comments")
+    post_parts, comment_parts = slices(raw_posts, 4), slices(raw_comments, 2)
+    tables = os.path.join(scratch, "current"), os.path.join(scratch, "directory")
+    for i in range(4):
+        land(spark, spark.createDataFrame(post_parts[i], raw_posts.schema), landing_p, i)
+        if i < 2:
+            land(spark, spark.createDataFrame(comment_parts[i], raw_comments.schema), landing_c, i)
+        if i % 2 == 1:  # stop and restart between slices
+            await_all(jobs.current_posts_stream(read_stream(spark, landing_p), tables[0], os.path.join(scratch, "ck1")))
+            await_all(jobs.user_directory_stream(read_stream(spark, landing_p), read_stream(spark, landing_c), tables[1],
+                                                 os.path.join(scratch, "ck2")))
+    accepted_posts = ing.ingest(raw_posts, "post", ("received_at",))
+    want = latest_versions(accepted_posts, "post_id", ["user_id", "post", "user_name"]).select(
+        "post_id", "ts", "user_id", "post", "user_name", "versions")
+    assert rows_of(jobs.read_current_posts(spark, tables[0])) == rows_of(want)
+    got = {r.post_id: (r.post, r.versions) for r in jobs.read_current_posts(spark, tables[0]).collect()}
+    assert got[100] == ("hello again", 6)
+    cols = ["user_id", "user_name", "ts", "received_at", "delivery_id"]
+    authored = accepted_posts.select(*cols).unionByName(ing.ingest(raw_comments, "comment", ("received_at",)).select(*cols))
+    want_dir = latest_versions(authored, "user_id", ["user_name"], count_name="lines").select(
+        "user_id", "user_name", F.col("ts").alias("name_ts"), "lines")
+    assert rows_of(jobs.read_user_directory(spark, tables[1])) == rows_of(want_dir)
+    directory = {r.user_id: (r.user_name, r.lines) for r in jobs.read_user_directory(spark, tables[1]).collect()}
+    assert directory[1] == ("Ada L", 8)
