@@ -98,6 +98,8 @@ BATCH_QUERIES: dict[str, Query] = {
     "top_posts_daily_threaded": graph_queries.top_posts_daily_threaded,
     "post_engagement_summary": graph_queries.post_engagement_summary,
     "friendship_components": graph_queries.friendship_components,
+    "thread_depth_profile": graph_queries.thread_depth_profile,
+    "reply_latency_quantiles": graph_queries.reply_latency_quantiles,
     # Sketches and forecasts.
     "arrival_delay_quantiles": sketch_queries.arrival_delay_quantiles,
     "approx_distinct_commenters_daily": sketch_queries.approx_distinct_commenters_daily,
