@@ -71,9 +71,23 @@ def activity_profile(friendships: DataFrame, posts: DataFrame, comments: DataFra
 
     f = friendships.where(~F.col("is_marker"))
     direct = F.col("comment_replied").isNull()
+    # Both users of a friendship line come from one scan: the line is
+    # exploded into a "started" row and a "received" row.
+    roles = F.explode(
+        F.array(
+            F.struct(F.col("user_id_1").alias("user_id"), F.lit(1).alias("started"), F.lit(0).alias("received")),
+            F.struct(F.col("user_id_2").alias("user_id"), F.lit(0).alias("started"), F.lit(1).alias("received")),
+        )
+    )
+    friend_rows = f.select("ts", roles.alias("r")).select(
+        F.col("r.user_id").alias("user_id"),
+        "ts",
+        F.col("r.started").cast("long").alias("started"),
+        F.col("r.received").cast("long").alias("received"),
+        *[F.lit(0).cast("long").alias(n) for n in ("posts", "direct", "replies")],
+    )
     rows = union_activity(
-        part(f, "user_id_1", started=F.lit(1)),
-        part(f, "user_id_2", received=F.lit(1)),
+        friend_rows,
         part(posts, "user_id", posts=F.lit(1)),
         part(comments, "user_id", direct=direct.cast("long"), replies=(~direct).cast("long")),
     )
