@@ -41,13 +41,60 @@ from socialstream.streaming.io import start, upsert, write_batch
 DEFAULT_DELAY = "48 hours"
 
 
-def _quarantine(lines: DataFrame, feed: str, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _is_raw(frame: DataFrame) -> bool:
+    """Raw deliveries carry the message ``line``; typed rows from :func:`ingest_stream` do not."""
+    return "line" in frame.columns
+
+
+def _quarantine(lines: DataFrame, feed: str, out: str, checkpoint: str, trigger: dict | None) -> list[StreamingQuery]:
+    """A query writing rejected lines, for raw input only (typed input was quarantined upstream)."""
+    if not _is_raw(lines):
+        return []
     rejects = ing.rejected(ing.PARSERS[feed](lines)).withColumn("feed", F.lit(feed))
-    return start(rejects, checkpoint, f"rejects_{feed}", trigger=trigger, path=os.path.join(out, "rejects", feed))
+    return [start(rejects, checkpoint, f"rejects_{feed}", trigger=trigger, path=os.path.join(out, "rejects", feed))]
 
 
 def _accepted(lines: DataFrame, feed: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return ing.ingest(lines, feed, extra)
+    """Accepted typed rows of raw deliveries, or typed rows passed through."""
+    if _is_raw(lines):
+        return ing.ingest(lines, feed, extra)
+    return lines.select(*ing.COLUMNS[feed], *extra)
+
+
+def ingest_stream(lines: DataFrame, feed: str, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Parse one queue's deliveries once into ``out/<feed>/outcome=accepted|rejected``.
+
+    Accepted rows keep their typed columns and ``received_at``; rejected rows
+    keep ``delivery_id``, the raw ``line`` and a ``reason``.  A single file
+    sink writes both, exactly once across restarts, so every landing file is
+    read once; later jobs consume :func:`read_ingested` as a stream.
+    """
+    parsed = ing.PARSERS[feed](lines)
+    ok = F.col("reason").isNull()
+    rows = parsed.select(
+        *ing.COLUMNS[feed],
+        "received_at",
+        F.when(~ok, F.col("line")).alias("line"),
+        "reason",
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+    return start(rows, checkpoint, f"ingest_{feed}", trigger=trigger, path=os.path.join(out, feed), partition_by=["outcome"])
+
+
+def read_ingested(spark, out: str, feed: str, files_per_trigger: int = 1) -> DataFrame:
+    """Stream of typed accepted rows written by :func:`ingest_stream` (``received_at`` included)."""
+    types = {
+        "delivery_id": "bigint", "ts": "timestamp", "user_id_1": "bigint", "user_id_2": "bigint",
+        "is_marker": "boolean", "post_id": "bigint", "user_id": "bigint", "post": "string", "user_name": "string",
+        "comment_id": "bigint", "comment": "string", "comment_replied": "bigint", "post_commented": "bigint",
+    }
+    cols = [*ing.COLUMNS[feed], "received_at"]
+    schema = ", ".join(f"`{c}` {types.get(c, 'timestamp')}" for c in cols)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(os.path.join(out, feed, "outcome=accepted"))
+    )
 
 
 def windowed_counts(
@@ -90,7 +137,7 @@ def top_posts_stream(
     direct = direct_comments(_accepted(comment_lines, "comment")).select("ts", "post_id").withWatermark("ts", delay)
     counts = windowed_counts(direct, ["post_id"], POST_CHANNELS, "comments")
     return [
-        _quarantine(comment_lines, "comment", out, checkpoint, trigger),
+        *_quarantine(comment_lines, "comment", out, checkpoint, trigger),
         start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "post_id", "comments", k)),
     ]
 
@@ -115,9 +162,9 @@ def top_users_stream(
     )
     counts = windowed_counts(actions, ["user_id"], USER_CHANNELS, "score")
     return [
-        _quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
-        _quarantine(post_lines, "post", out, checkpoint, trigger),
-        _quarantine(comment_lines, "comment", out, checkpoint, trigger),
+        *_quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
+        *_quarantine(post_lines, "post", out, checkpoint, trigger),
+        *_quarantine(comment_lines, "comment", out, checkpoint, trigger),
         start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "user_id", "score", k)),
     ]
 
@@ -147,7 +194,7 @@ def friendship_histogram_stream(
             hist.unpersist()
 
     return [
-        _quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
+        *_quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
         start(distinct, checkpoint, "histograms", trigger=trigger, foreach_batch=write),
     ]
 
@@ -172,7 +219,7 @@ def all_time_counts_stream(
         write_batch(increments, os.path.join(out, "increments"), batch_id)
 
     return [
-        _quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
+        *_quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
         start(fresh, checkpoint, "counts", trigger=trigger, foreach_batch=write),
     ]
 
@@ -269,7 +316,7 @@ def all_time_histogram_stream(
             batch.unpersist()
 
     return [
-        _quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
+        *_quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
         start(snaps, checkpoint, "snapshots", trigger=trigger, foreach_batch=write),
     ]
 

@@ -66,6 +66,7 @@ def land(spark, df, landing, index):
     import glob
     import tempfile
 
+    os.makedirs(os.path.dirname(landing), exist_ok=True)
     staged = tempfile.mkdtemp(prefix="slice-", dir=os.path.dirname(landing))
     df.coalesce(1).sortWithinPartitions("received_at", "delivery_id").write.mode("overwrite").parquet(staged + "/s")
     os.makedirs(landing, exist_ok=True)

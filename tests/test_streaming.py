@@ -169,3 +169,30 @@ def test_current_posts_and_directory_upserts(spark, scratch):
     assert rows_of(jobs.read_user_directory(spark, tables[1])) == rows_of(want_dir)
     directory = {r.user_id: (r.user_name, r.lines) for r in jobs.read_user_directory(spark, tables[1]).collect()}
     assert directory[1] == ("Ada L", 8)
+
+
+def test_ingest_stream_feeds_typed_jobs(spark, scratch):
+    raw_c = deliveries(spark, COMMENTS + ["junk line", CLOSE_COMMENT], 3000)
+    marker = "2010-02-04T10:00:00.000+0000|-1|-1"
+    raw_f = deliveries(spark, FRIENDSHIPS + [marker, "ts|user_id_1|user_id_2", CLOSE_FRIENDSHIP], 1000)
+    silver, ck = os.path.join(scratch, "silver"), os.path.join(scratch, "ck")
+    for feed, raw in [("comment", raw_c), ("friendship", raw_f)]:
+        landing = os.path.join(scratch, "landing", feed)
+        for i, part in enumerate(slices(raw, 3)):
+            land(spark, spark.createDataFrame(part, raw.schema), landing, i)
+        jobs.ingest_stream(read_stream(spark, landing), feed, silver, ck).awaitTermination()
+    rejected = spark.read.parquet(os.path.join(silver, "comment")).where("outcome = 'rejected'").collect()
+    assert [r.line for r in rejected] == ["junk line"]
+
+    out = os.path.join(scratch, "out")
+    queries = jobs.top_posts_stream(jobs.read_ingested(spark, silver, "comment"), out, os.path.join(scratch, "ck2"))
+    assert len(queries) == 1  # typed input: no second read for quarantine
+    await_all(queries)
+    got = spark.read.parquet(os.path.join(out, "rankings")).select("channel", "window_start", "rank", "post_id", "comments")
+    want = batch_jobs.post_rankings_by_channel(ing.ingest(raw_c, "comment")).where("year(window_start) < 2090")
+    assert rows_of(got) == rows_of(want)
+
+    out2 = os.path.join(scratch, "out2")
+    await_all(jobs.all_time_histogram_stream(jobs.read_ingested(spark, silver, "friendship"), out2, os.path.join(scratch, "ck3")))
+    snaps = {r.marker_delivery_id: r.friendships for r in spark.read.parquet(os.path.join(out2, "snapshots")).collect()}
+    assert snaps == {1000 + len(FRIENDSHIPS): 4}  # four earlier lines in the 10h slot
