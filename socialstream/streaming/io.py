@@ -31,6 +31,11 @@ def read_stream(spark: SparkSession, path: str, schema: str = FEED_SCHEMA, files
     )
 
 
+def read_text_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """Stream plain text files landing in ``path`` as lines (``value``), no header handling."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

@@ -81,3 +81,11 @@ def test_conservation_laws(spark, base_folder):
     for r in rejects:
         assert totals[r.feed].rejected == r["count"]
     assert all(t.accepted + t.rejected == t.deliveries for t in totals.values())
+
+
+def test_per_kind_counts_add_up_to_scores(spark, base_folder):
+    from socialstream.operators.windows import sum_counts
+
+    per_kind = BATCH_QUERIES["user_kind_counts_hourly"](spark, base_folder)
+    merged = sum_counts(per_kind, ["window_start", "user_id"], "lines", "score")
+    assert rows_of(merged) == rows_of(BATCH_QUERIES["user_scores_hourly"](spark, base_folder))

@@ -196,3 +196,18 @@ def test_ingest_stream_feeds_typed_jobs(spark, scratch):
     await_all(jobs.all_time_histogram_stream(jobs.read_ingested(spark, silver, "friendship"), out2, os.path.join(scratch, "ck3")))
     snaps = {r.marker_delivery_id: r.friendships for r in spark.read.parquet(os.path.join(out2, "snapshots")).collect()}
     assert snaps == {1000 + len(FRIENDSHIPS): 4}  # four earlier lines in the 10h slot
+
+
+def test_text_stream_lines(spark, scratch):
+    from socialstream.streaming.io import read_text_stream
+
+    landing = os.path.join(scratch, "text")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("2010-02-04T10:00:00.000+0000|1|2\n2010-02-04T10:00:00.000+0000|-1|-1\n")
+    out = os.path.join(scratch, "out")
+    q = read_text_stream(spark, landing).writeStream.format("parquet").option(
+        "checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start(out)
+    q.awaitTermination()
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == [
+        "2010-02-04T10:00:00.000+0000|-1|-1", "2010-02-04T10:00:00.000+0000|1|2"]
