@@ -38,3 +38,10 @@ def test_command_line_lists_queries(capsys):
     assert main(["--list"]) == 0
     names = capsys.readouterr().out.split()
     assert "top_posts_daily" in names and "friendship_hours_weekly" in names
+
+
+def test_command_line_runs_a_job(spark, scratch, data_root):
+    out = os.path.join(scratch, "job")
+    assert main(["--job", "top_posts", "--data", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
+    channels = {r.channel for r in spark.read.text(os.path.join(out, "text")).collect()}
+    assert channels == {"query2_1h", "query2_1d", "query2_1w"}
