@@ -106,4 +106,5 @@ BATCH_QUERIES: dict[str, Query] = {
     "approx_active_users_hourly": sketch_queries.approx_active_users_hourly,
     "approx_top_posts_daily": sketch_queries.approx_top_posts_daily,
     "comment_volume_forecast": sketch_queries.comment_volume_forecast,
+    "post_lifetime_curve": sketch_queries.post_lifetime_curve,
 }

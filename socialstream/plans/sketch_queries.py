@@ -3,15 +3,16 @@ heavy hitters and next-day comment forecasts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from socialstream.operators.activity import direct_comments, union_activity, user_actions
-from socialstream.operators.forecast import next_day_forecast
+from socialstream.operators.forecast import hourly_counts, lifetime_curve, next_day_forecast, post_created
 from socialstream.operators.friendships import friendships_only
 from socialstream.operators.sketches import approx_distinct, approx_quantiles, approx_top_k
 from socialstream.operators.windows import DAY, HOUR, with_window
 from socialstream.plans import inputs
+from socialstream.session import cut_lineage
 
 QUANTILES = [0.5, 0.9, 0.99]
 
@@ -63,3 +64,20 @@ def approx_top_posts_daily(spark: SparkSession, folder: str, epsilon: float = 0.
 def comment_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per post and comment day: the forecast of next-day direct comments and the actual count."""
     return next_day_forecast(direct_comments(inputs.comments(spark, folder)), inputs.posts(spark, folder))
+
+
+def post_lifetime_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast posts collect their direct comments: ``hour, comments, share``.
+
+    ``comments`` are the direct comment lines whose hour comes exactly
+    ``hour`` hours after the hour their post was created (its earliest
+    accepted line, else its first comment; earlier comments count at 0, the
+    tail at the last hour); ``share`` is the cumulative share of all of them
+    up to that hour.  The same curve drives ``comment_volume_forecast``.
+    """
+    # Parsed once and checkpointed: the counts feed the curve, the creation times and the total.
+    hourly = cut_lineage(hourly_counts(direct_comments(inputs.comments(spark, folder))))
+    curve = lifetime_curve(hourly, post_created(hourly, inputs.posts(spark, folder)))
+    previous = F.lag("share", 1, 0.0).over(Window.orderBy("hour"))
+    total = hourly.agg(F.sum("n")).scalar()
+    return curve.select("hour", F.round((F.col("share") - previous) * total).cast("long").alias("comments"), "share")

@@ -80,3 +80,29 @@ def test_beats_zero_forecast_on_held_out_days(spark, data_root):
     err = sum(abs(r.forecast_next_day - r.actual_next_day) for r in rows)
     zero = sum(abs(r.actual_next_day) for r in rows)
     assert rows and err < 0.9 * zero
+
+
+def test_lifetime_curve_against_brute_force(spark, data_root):
+    from socialstream.plans import sketch_queries
+
+    folder = os.path.join(data_root, "sf0.01")
+    direct = [(r.ts, r.post_id) for r in direct_comments(inputs.comments(spark, folder)).collect()]
+    posts = {}
+    for r in inputs.posts(spark, folder).collect():
+        posts[r.post_id] = min(posts.get(r.post_id, r.ts), r.ts)
+
+    def hour(t):
+        return calendar.timegm(t.timetuple()) // 3600
+
+    created = {}
+    for ts, p in direct:
+        created[p] = min(created.get(p, ts), ts)
+    created.update({p: t for p, t in posts.items() if p in created})
+    counts = [0] * (60 * 24 + 1)
+    for ts, p in direct:
+        counts[min(max(hour(ts) - hour(created[p]), 0), 60 * 24)] += 1
+    got = {r.hour: (r.comments, r.share) for r in sketch_queries.post_lifetime_curve(spark, folder).collect()}
+    run = 0
+    for h, n in enumerate(counts):
+        run += n
+        assert got[h][0] == n and abs(got[h][1] - run / len(direct)) < 1e-9
