@@ -22,6 +22,7 @@ JOBS = {
     "top_posts": jobs.run_top_posts_job,
     "top_users": jobs.run_top_users_job,
     "result_store": jobs.run_result_store_job,
+    "all_channels": jobs.run_all_channels_report,
 }
 
 

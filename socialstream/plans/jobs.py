@@ -309,6 +309,11 @@ def run_top_users_job(spark: SparkSession, folder: str, out: str, overwrite: boo
             frame.unpersist()
 
 
+def run_all_channels_report(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> None:
+    """Write all nine channels' lines: one text folder and one published output per channel."""
+    _write_channels(all_channels_report(spark, folder), out, overwrite)
+
+
 def run_result_store_job(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> None:
     """Store documents per subscribed channel and quarantine malformed messages."""
     use_utc(spark)

@@ -66,3 +66,11 @@ def test_ingest_and_result_store_runners(spark, folder, scratch):
     docs = spark.read.json(os.path.join(store, "documents")).collect()
     assert [(r.channel, r.Start, r.Values) for r in docs] == [("query2_1d", "2010-02-04T00:00:00 ", "101 , 3")]
     assert [r.delivery_id for r in spark.read.parquet(os.path.join(store, "malformed")).collect()] == [2]
+
+
+def test_all_channels_runner(spark, folder, scratch):
+    out = os.path.join(scratch, "all")
+    jobs.run_all_channels_report(spark, folder, out)
+    text = spark.read.text(os.path.join(out, "text")).select("channel", F.col("value").alias("line"))
+    assert rows_of(text) == rows_of(jobs.all_channels_report(spark, folder))
+    assert {r.channel for r in spark.read.json(os.path.join(out, "channels")).collect()} >= {"query1_4ever", "query2_1h"}
