@@ -6,9 +6,9 @@ one task.  Instead the rows are range-partitioned on the full order key
 when a third of the rows share one arrival time) and checkpointed, which
 fixes each row's partition index.  Then:
 
-1. a per-partition total (a table of at most ``partitions`` rows per key)
-   gives, by a running value over partitions, the contribution of all
-   earlier partitions;
+1. a per-partition total (one row per partition and key: a table
+   thousands of times smaller than the input) gives, by a running value
+   over partitions, the contribution of all earlier partitions;
 2. a window within each partition adds the earlier rows of the same
    partition.
 
@@ -28,10 +28,13 @@ from socialstream.session import cut_lineage
 def range_parts(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> tuple[DataFrame, int]:
     """``df`` range-partitioned by ``order`` with its partition index as ``_part``, checkpointed.
 
-    Returns the frame and the number of partitions asked for.
+    Without an explicit count there are at least as many range partitions as
+    the input has splits (and at least ``spark.sql.shuffle.partitions``), so
+    a range partition is never larger than an input split of the wider raw
+    rows, however large the input grows.  Returns the frame and the count.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     return cut_lineage(ranged), n
 

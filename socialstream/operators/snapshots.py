@@ -9,7 +9,7 @@ all the work.  This is a distributed prefix scan instead (see
 :mod:`socialstream.operators.arrival`): lines and markers are
 range-partitioned on ``(received_at, kind, delivery_id)`` with lines before
 markers on equal arrival times, and checkpointed.  Per partition and slot
-the line counts form a table of at most ``partitions x 24`` rows; a running
+the line counts form a table of ``partitions x 24`` rows; a running
 sum over it gives each marker the lines of earlier partitions, and a window
 within its own partition adds the lines there that came no later than it.
 Every group is bounded by the size of one range partition, even when a
@@ -58,8 +58,9 @@ def marker_snapshots(friendships: DataFrame, partitions: int | None = None) -> D
         Window.unboundedPreceding, Window.currentRow
     )
     markers = ranged.withColumn("local", F.sum(1 - F.col("kind")).over(in_part)).where(F.col("kind") == 1)
-    # The prefix table has at most partitions x 24 rows, so its broadcast is bounded.
-    return markers.join(F.broadcast(earlier), ["_part", "hour_slot"], "left").select(
+    # The prefix table has partitions x 24 rows; Spark broadcasts it when its
+    # measured size allows and shuffles it otherwise.
+    return markers.join(earlier, ["_part", "hour_slot"], "left").select(
         F.col("delivery_id").alias("marker_delivery_id"),
         F.col("ts").alias("marker_ts"),
         "hour_slot",
