@@ -28,7 +28,7 @@ def test_merge_latest_any_batch_split(spark):
 
 
 def test_read_lines_keeps_lines(spark, scratch):
-    path = os.path.join(scratch, "lines.txt")
+    path = os.path.join(scratch, "lines.txt")  # made-up lines
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("a|b|c\nperché|漢字\n\nlast")
     assert [r.value for r in read_lines(spark, path).collect()] == ["a|b|c", "perché|漢字", "", "last"]

@@ -14,6 +14,7 @@ from tests.helpers import T0, deliveries, rows_of, write_tables
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("sinks"))
+    # Result messages made up for the test, one malformed and one on an unknown channel.
     results = spark.createDataFrame(
         [(1, T0, "query2_1d", "2010-02-04T00:00:00 , 101 , 3"), (2, T0, "query2_1d", "broken"),
          (3, T0, "query9_1h", "a , b")],

@@ -85,6 +85,7 @@ def test_marker_snapshots_across_batches(spark, scratch):
 
 
 def test_result_store_stream_exactly_once(spark, scratch):
+    # Result messages made up for the test, some malformed on purpose.
     rows = [
         (1, T0, "query2_1h", "2026-01-08T10:00:00 , 42 , 7"),
         (2, T0, "query4_1h", "x , y"),
