@@ -238,13 +238,18 @@ SNAPSHOT_STATE = "lines bigint, pending string"
 
 
 def all_time_histogram_stream(
-    friendship_lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+    friendship_lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, splits: int = 16
 ) -> list[StreamingQuery]:
     """Running friendship counts per hour slot, snapshotted on each control marker.
 
-    Counters live in the state store (one per slot); the watermark on
-    arrival time has zero delay, since the queue is consumed in arrival
-    order and no row is ever dropped as late.
+    Counters live in the state store.  Each slot is split into ``splits``
+    sub-groups by a hash of the delivery number, so a hot slot's lines are
+    counted by ``splits`` tasks; every marker is copied to all sub-groups of
+    its slot, each reports the lines it has seen, and the batch writer adds
+    the parts up.  All parts of a marker are released in the same batch:
+    a part waits until the arrival-time watermark passes the marker, and the
+    watermark is shared.  The watermark has zero delay, since the queue is
+    consumed in arrival order and no row is ever dropped as late.
     """
     def step(key, frames: Iterator[pd.DataFrame], state):
         # Per hour slot: count lines in arrival order and snapshot on markers.
@@ -279,7 +284,9 @@ def all_time_histogram_stream(
         pending = [m for m in pending if m["r"] >= watermark_us]
         state.update((lines, json.dumps(pending)))
         if pending:
-            state.setTimeoutTimestamp(min(m["r"] for m in pending) // 1000 + 1)
+            # Fires once the watermark (ms) passes the earliest pending marker,
+            # the same moment the test above would release it.
+            state.setTimeoutTimestamp(min(m["r"] for m in pending) // 1000)
         if done:
             yield pd.DataFrame(
                 {
@@ -297,17 +304,26 @@ def all_time_histogram_stream(
         F.unix_micros("ts").alias("ts_us"),
         "delivery_id",
         "is_marker",
+        F.explode(
+            F.when(F.col("is_marker"), F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(
+                F.array(F.pmod(F.xxhash64("delivery_id"), F.lit(splits)).cast("int"))
+            )
+        ).alias("_split"),
     )
-    snaps = (
+    parts = (
         rows.withWatermark("received_at", "0 seconds")
-        .groupBy("hour_slot")
+        .groupBy("hour_slot", "_split")
         .applyInPandasWithState(
             step, SNAPSHOT_SCHEMA, SNAPSHOT_STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    def write(released: DataFrame, batch_id: int) -> None:
+        batch = (
+            released.groupBy("marker_delivery_id", "marker_ts", "hour_slot")
+            .agg(F.sum("friendships").cast("long").alias("friendships"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         try:
             write_batch(batch, os.path.join(out, "snapshots"), batch_id)
             published = batch.select(F.lit(ALL_TIME_CHANNEL).alias("channel"), snapshot_message().alias("value"))
@@ -317,7 +333,7 @@ def all_time_histogram_stream(
 
     return [
         *_quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
-        start(snaps, checkpoint, "snapshots", trigger=trigger, foreach_batch=write),
+        start(parts, checkpoint, "snapshots", trigger=trigger, foreach_batch=write),
     ]
 
 
