@@ -26,14 +26,17 @@ def post_comment_counts(spark: SparkSession, folder: str, seconds: int) -> DataF
 
 
 def post_comment_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct comments per post in every hour."""
     return post_comment_counts(spark, folder, HOUR)
 
 
 def post_comment_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct comments per post in every day."""
     return post_comment_counts(spark, folder, DAY)
 
 
 def post_comment_counts_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct comments per post in every week (weeks start Thursday)."""
     return post_comment_counts(spark, folder, WEEK)
 
 
@@ -43,14 +46,17 @@ def top_posts(spark: SparkSession, folder: str, seconds: int, ties: str = TIES_K
 
 
 def top_posts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 posts with the most direct comments in each hour (``query2_1h``)."""
     return top_posts(spark, folder, HOUR)
 
 
 def top_posts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 posts with the most direct comments in each day (``query2_1d``)."""
     return top_posts(spark, folder, DAY)
 
 
 def top_posts_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 posts with the most direct comments in each week (``query2_1w``)."""
     return top_posts(spark, folder, WEEK)
 
 
