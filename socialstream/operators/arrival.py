@@ -28,13 +28,13 @@ from socialstream.session import cut_lineage
 def range_parts(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> tuple[DataFrame, int]:
     """``df`` range-partitioned by ``order`` with its partition index as ``_part``, checkpointed.
 
-    Without an explicit count there are at least as many range partitions as
-    the input has splits (and at least ``spark.sql.shuffle.partitions``), so
-    a range partition is never larger than an input split of the wider raw
-    rows, however large the input grows.  Returns the frame and the count.
+    Without an explicit count there are as many range partitions as the
+    input has splits, and at least one per core of the cluster, so a range
+    partition is never larger than an input split of the wider raw rows,
+    however large the input grows.  Returns the frame and the count.
     """
     spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    n = partitions or max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     return cut_lineage(ranged), n
 
