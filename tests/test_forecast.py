@@ -2,7 +2,6 @@
 
 import calendar
 import datetime as dt
-import math
 import os
 
 from pyspark.sql import functions as F

@@ -6,7 +6,6 @@ lines 6 and 7 collide under the legacy pair ordering; line 8 is the same
 pair in another hour, line 9 the same pair and hour on another day.
 """
 
-import os
 
 import pytest
 

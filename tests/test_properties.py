@@ -1,6 +1,5 @@
 """Properties that must hold for any input: symmetry, order independence, conservation."""
 
-import os
 import random
 
 import pytest
