@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from socialstream.operators.activity import direct_comments, replies, union_activity
 from socialstream.operators.profiles import activity_profile, latest_versions, name_variants
 from socialstream.plans import inputs
+from socialstream.session import cut_lineage
 
 
 def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +29,14 @@ def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dangling_replies(spark: SparkSession, folder: str) -> DataFrame:
-    """Replies whose parent comment no accepted comment line carries."""
-    comments = inputs.comments(spark, folder)
+    """Replies whose parent comment no accepted comment line carries.
+
+    The comment queue feeds both sides of the anti join, so its narrow
+    accepted rows are parsed once and checkpointed.
+    """
+    comments = cut_lineage(
+        inputs.comments(spark, folder).select("delivery_id", "comment_id", "comment_replied", "post_commented")
+    )
     known = comments.select(F.col("comment_id").alias("comment_replied")).distinct()
     return replies(comments).join(known, "comment_replied", "left_anti").select(
         "delivery_id", "comment_id", "comment_replied"
