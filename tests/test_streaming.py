@@ -212,3 +212,22 @@ def test_text_stream_lines(spark, scratch):
     q.awaitTermination()
     assert sorted(r.value for r in spark.read.parquet(out).collect()) == [
         "2010-02-04T10:00:00.000+0000|-1|-1", "2010-02-04T10:00:00.000+0000|1|2"]
+
+
+def test_rows_more_than_48_hours_late_are_dropped(spark, scratch):
+    lines = [
+        "2010-02-04T10:00:00.000+0000|1|1|c|U||1",
+        "2010-02-09T10:00:00.000+0000|2|1|c|U||2",  # moves the watermark to 02-07 10:00
+        "2010-02-09T10:10:00.000+0000|4|1|c|U||2",  # one more batch: late rows are filtered
+        # with the watermark of two batches back, eviction with that of the last one
+        "2010-02-04T10:30:00.000+0000|3|1|c|U||1",  # five days late: dropped
+        CLOSE_COMMENT,
+    ]
+    raw = deliveries(spark, lines, 3000)
+    landing = os.path.join(scratch, "landing")
+    for i, row in enumerate(sorted(raw.collect(), key=lambda r: r.delivery_id)):
+        land(spark, spark.createDataFrame([row], raw.schema), landing, i)
+    out = os.path.join(scratch, "out")
+    await_all(jobs.top_posts_stream(read_stream(spark, landing), out, os.path.join(scratch, "ck")))
+    hourly = spark.read.parquet(os.path.join(out, "rankings")).where("channel = 'query2_1h' AND year(window_start) < 2090")
+    assert sorted((r.window_start.day, r.post_id, r.comments) for r in hourly.collect()) == [(4, 1, 1), (9, 2, 2)]
