@@ -109,6 +109,5 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFra
     """
     plan = mixing_plan(docs, id_col=id_col, **options).groupBy(id_col).agg(F.max("copies").cast("int").alias("_copies"))
     plan = cut_lineage(plan.where("_copies > 0"))
-    copied = docs.join(plan.withColumnRenamed(id_col, "_id"), F.col(id_col) == F.col("_id"))
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    return copied.select(*names, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    return rows.join(plan, F.col("id") == F.col(id_col)).select(F.explode(F.array_repeat("row", F.col("_copies"))).alias("row")).select("row.*")
