@@ -128,12 +128,13 @@ def learn_languages(labelled: DataFrame, per_language: int = 1000, families: Map
     the sample is bounded and does not depend on the order of the rows.
     """
     family_of = {name: family for family, names in families.items() for name in names}
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = (
-        labelled.where("lang is not null and text is not null").select("id", "lang", "text")
-        .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_language)
-    )
-    names = [r.lang for r in labelled.where("lang is not null and text is not null").select("lang").distinct().sort("lang").collect()]
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", "id", F.xxhash64("id").alias("place"))
+    by_hash = Window.partitionBy("lang").orderBy("place")
+    last = labelled.select("lang", "place").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
+    last = {r["lang"]: r["last"] for r in last.groupBy("lang").agg(F.max("place").alias("last")).sort("lang").collect()}
+    names = list(last)
+    limit = F.element_at(F.create_map(*(F.lit(x) for pair in last.items() for x in pair)), F.col("lang")) if last else F.lit(None)
+    sample = labelled.where(F.col("place") <= limit)
     machines = {}
     if len(names) > 1:
         rows = sample.select("lang", "text", F.lit(0).alias("task")).groupBy("task").applyInArrow(_train_task(family_of), "name string, weights binary").collect()
