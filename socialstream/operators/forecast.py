@@ -3,8 +3,8 @@
 Comments on a post follow a common lifetime curve: most arrive within a day
 or two of the post.  The curve is learned once over all posts as ``F(h)``,
 the share of direct comments whose hour comes at most ``h`` hours after the
-hour of their post (an hourly table of at most ``max_hours + 1`` rows,
-whatever the data volume).  At the end of each day ``T`` on which a post
+hour of their post (one row per hour up to the greatest age that occurs; beyond
+it the share is 1).  At the end of each day ``T`` on which a post
 drew comments, with ``n`` comments so far and ``a`` whole hours between the
 post's hour and the last hour of day ``T``:
 
@@ -31,9 +31,6 @@ from pyspark.sql import functions as F
 
 from socialstream.session import cut_lineage
 
-MAX_HOURS = 60 * 24
-
-
 def _hour_number(ts: str) -> F.Column:
     return F.floor(F.unix_seconds(ts) / 3600)
 
@@ -53,15 +50,16 @@ def post_created(hourly: DataFrame, posts: DataFrame) -> DataFrame:
     return first.join(seen, "post_id", "left").select("post_id", F.floor(F.unix_seconds(created) / 3600).alias("created_hour"))
 
 
-def lifetime_curve(hourly: DataFrame, created: DataFrame, max_hours: int = MAX_HOURS) -> DataFrame:
-    """``hour, share``: share of comments at most ``hour`` hours after their post's hour (0..max_hours)."""
-    delay = F.least(F.greatest(F.col("hour") - F.col("created_hour"), F.lit(0)), F.lit(max_hours)).cast("int")
+def lifetime_curve(hourly: DataFrame, created: DataFrame) -> DataFrame:
+    """``hour, share``: share of comments at most ``hour`` hours after their post's hour."""
+    delay = F.greatest(F.col("hour") - F.col("created_hour"), F.lit(0)).cast("int")
     hist = hourly.join(created, "post_id").groupBy(delay.alias("age")).agg(F.sum("n").alias("n"))
-    dense = hourly.sparkSession.range(max_hours + 1).select(F.col("id").cast("int").alias("age"))
-    # A bounded table (one row per hour of age), so single ordered windows are fine.
+    hist = cut_lineage(hist)
+    dense = hist.agg(F.max("age").alias("oldest")).select(F.explode(F.sequence(F.lit(0), F.col("oldest"))).alias("age"))
+    # One row per hour of age, however many comments there are, so single ordered windows are fine.
     running = Window.orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = Window.partitionBy(F.lit(1))
-    filled = dense.join(F.broadcast(hist), "age", "left").select("age", F.coalesce("n", F.lit(0)).alias("n"))
+    filled = dense.join(hist, "age", "left").select("age", F.coalesce("n", F.lit(0)).alias("n"))
     return filled.select(
         F.col("age").alias("hour"),
         (F.sum("n").over(running) / F.greatest(F.sum("n").over(total), F.lit(1))).alias("share"),
@@ -72,7 +70,6 @@ def next_day_forecast(
     direct: DataFrame,
     posts: DataFrame,
     fit_until: dt.datetime | None = None,
-    max_hours: int = MAX_HOURS,
 ) -> DataFrame:
     """``post_id, window_start, comments, forecast_next_day, actual_next_day``."""
     hourly = cut_lineage(hourly_counts(direct))
@@ -80,7 +77,7 @@ def next_day_forecast(
     training = hourly
     if fit_until is not None:
         training = hourly.where(F.col("hour") < F.floor(F.unix_seconds(F.lit(fit_until).cast("timestamp")) / 3600))
-    curve = lifetime_curve(training, created, max_hours)
+    curve = cut_lineage(lifetime_curve(training, created))
 
     daily = hourly.groupBy("post_id", F.floor(F.col("hour") / 24).alias("day")).agg(F.sum("n").alias("comments"))
     so_far = Window.partitionBy("post_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -90,14 +87,14 @@ def next_day_forecast(
         "day",
         "comments",
         F.sum("comments").over(so_far).alias("so_far"),
-        F.least(F.greatest(age, F.lit(0)), F.lit(max_hours)).cast("int").alias("h_now"),
-        F.least(F.greatest(age + 24, F.lit(0)), F.lit(max_hours)).cast("int").alias("h_next"),
+        F.greatest(age, F.lit(0)).cast("int").alias("h_now"),
+        F.greatest(age + 24, F.lit(0)).cast("int").alias("h_next"),
     )
-    # The curve has at most max_hours + 1 rows, so broadcasting it is bounded.
-    now = F.broadcast(curve.select(F.col("hour").alias("h_now"), F.col("share").alias("f_now")))
-    later = F.broadcast(curve.select(F.col("hour").alias("h_next"), F.col("share").alias("f_next")))
+    now = curve.select(F.col("hour").alias("h_now"), F.col("share").alias("f_now"))
+    later = curve.select(F.col("hour").alias("h_next"), F.col("share").alias("f_next"))
     expected_total = F.when(F.col("f_now") > 0, F.col("so_far") / F.col("f_now")).otherwise(F.col("so_far"))
-    forecasts = state.join(now, "h_now").join(later, "h_next").select(
+    known = state.join(now, "h_now", "left").join(later, "h_next", "left").fillna(1.0, ["f_now", "f_next"])
+    forecasts = known.select(
         "post_id", "day", "comments", (expected_total * (F.col("f_next") - F.col("f_now"))).alias("forecast_next_day")
     )
 

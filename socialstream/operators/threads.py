@@ -29,20 +29,16 @@ from socialstream.session import cut_lineage
 
 def thread_parents(comments: DataFrame) -> DataFrame:
     """One row per comment id: ``comment_id, parent_comment, post_id`` from its first delivery."""
-    first = F.min(F.struct("delivery_id", "comment_replied", "post_commented"))
-    return comments.groupBy("comment_id").agg(first.alias("first")).select(
-        "comment_id",
-        F.col("first.comment_replied").alias("parent_comment"),
-        F.col("first.post_commented").alias("post_id"),
+    return comments.groupBy("comment_id").agg(
+        F.min_by("comment_replied", "delivery_id").alias("parent_comment"), F.min_by("post_commented", "delivery_id").alias("post_id")
     )
 
 
-def resolve_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(parents: DataFrame) -> DataFrame:
     """Root post and depth of every comment: ``comment_id, root_post_id, depth``.
 
     Both are null for a comment whose chain reaches an unknown comment or a
-    loop.  ``max_rounds`` only guards against runaway jobs: ``2**64`` far
-    exceeds any chain.
+    loop.
     """
     state = cut_lineage(
         parents.select(
@@ -53,9 +49,7 @@ def resolve_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
     )
     pending = state.where(F.col("ptr").isNotNull()).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         target = state.select(
             F.col("id").alias("t_id"), F.col("ptr").alias("t_ptr"), F.col("root").alias("t_root"),
             F.col("dist").alias("t_dist"),

@@ -14,7 +14,7 @@ from socialstream.operators import ingest as ing
 from socialstream.operators.activity import union_activity
 from socialstream.operators.arrival import max_before
 from socialstream.operators.windows import HOUR
-from socialstream.session import use_utc
+from socialstream.session import cut_lineage, use_utc
 from socialstream.sources.feeds import FEED_TABLES, feed_lines as read_feed_lines, read_feed, read_results
 
 FEEDS = list(FEED_TABLES)
@@ -138,8 +138,8 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries repeating an earlier delivery's exact message, with the delay since the first.
 
     The first deliveries of repeated texts (one row per text) are joined
-    back to the deliveries on the text; a text sent very often is a skewed
-    key on the large side, which adaptive execution splits.
+    back to the deliveries on the text.  They are checkpointed first, so that
+    adaptive execution can split a text that was sent very often.
     """
     messages = _messages(spark, folder)
     key = ["feed", "channel_key", "message"]
@@ -151,7 +151,7 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
         .select(*key, F.col("first.delivery_id").alias("first_delivery_id"), F.col("first.received_at").alias("first_at"))
     )
     return (
-        keyed.join(firsts, key, "inner")
+        keyed.join(cut_lineage(firsts), key, "inner")
         .where(F.col("delivery_id") != F.col("first_delivery_id"))
         .select(
             "feed",

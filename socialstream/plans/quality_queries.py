@@ -2,8 +2,8 @@
 
 Joins here are equi-joins between a large side (comment lines) and a side
 with one row per key (post or comment ids).  A hot post is a skewed key on
-the large side only; adaptive execution splits such partitions, and the
-one-row-per-key side is broadcast when its measured size allows.
+the large side only.  The other side is checkpointed: adaptive execution splits a
+skewed key only where neither side of the join is itself grouped by it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from socialstream.session import cut_lineage
 
 def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Direct comments naming a post that no accepted post line carries."""
-    known = inputs.posts(spark, folder).select(F.col("post_id").alias("post_commented")).distinct()
+    known = cut_lineage(inputs.posts(spark, folder).select(F.col("post_id").alias("post_commented")).distinct())
     return (
         inputs.comments(spark, folder)
         .where(F.col("comment_replied").isNull())
@@ -37,7 +37,7 @@ def dangling_replies(spark: SparkSession, folder: str) -> DataFrame:
     comments = cut_lineage(
         inputs.comments(spark, folder).select("delivery_id", "comment_id", "comment_replied", "post_commented")
     )
-    known = comments.select(F.col("comment_id").alias("comment_replied")).distinct()
+    known = cut_lineage(comments.select(F.col("comment_id").alias("comment_replied")).distinct())
     return replies(comments).join(known, "comment_replied", "left_anti").select(
         "delivery_id", "comment_id", "comment_replied"
     )
@@ -45,7 +45,7 @@ def dangling_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 def comments_before_post(spark: SparkSession, folder: str) -> DataFrame:
     """Direct comments whose event time precedes the first line of their post."""
-    first_seen = inputs.posts(spark, folder).groupBy("post_id").agg(F.min("ts").alias("post_ts"))
+    first_seen = cut_lineage(inputs.posts(spark, folder).groupBy("post_id").agg(F.min("ts").alias("post_ts")))
     return (
         direct_comments(inputs.comments(spark, folder))
         .join(first_seen, "post_id", "inner")

@@ -71,8 +71,8 @@ def post_lifetime_curve(spark: SparkSession, folder: str) -> DataFrame:
 
     ``comments`` are the direct comment lines whose hour comes exactly
     ``hour`` hours after the hour their post was created (its earliest
-    accepted line, else its first comment; earlier comments count at 0, the
-    tail at the last hour); ``share`` is the cumulative share of all of them
+    accepted line, else its first comment; earlier comments count at 0);
+    ``share`` is the cumulative share of all of them
     up to that hour.  The same curve drives ``comment_volume_forecast``.
     """
     # Parsed once and checkpointed: the counts feed the curve, the creation times and the total.

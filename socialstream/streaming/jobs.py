@@ -311,7 +311,7 @@ def all_time_histogram_stream(
         ).alias("_split"),
     )
     parts = (
-        rows.withWatermark("received_at", "0 seconds")
+        rows.withWatermark("received_at", "1 second")
         .groupBy("hour_slot", "_split")
         .applyInPandasWithState(
             step, SNAPSHOT_SCHEMA, SNAPSHOT_STATE, "append", GroupStateTimeout.EventTimeTimeout

@@ -13,7 +13,7 @@ from socialstream.plans import inputs
 D0 = dt.datetime(2026, 1, 5)
 
 
-def brute_force(comments, posts, max_hours=60 * 24):
+def brute_force(comments, posts):
     """comments: (ts, post_id); posts: {post_id: ts}; times are naive UTC."""
 
     def hour(t):
@@ -24,13 +24,11 @@ def brute_force(comments, posts, max_hours=60 * 24):
         created[p] = min(created.get(p, ts), ts)
     created.update({p: t for p, t in posts.items() if p in created})
     created_hour = {p: hour(t) for p, t in created.items()}
-    hist = [0] * (max_hours + 1)
-    for ts, p in comments:
-        hist[min(max(hour(ts) - created_hour[p], 0), max_hours)] += 1
-    share, run = [], 0
-    for n in hist:
-        run += n
-        share.append(run / max(len(comments), 1))
+    ages = [max(hour(ts) - created_hour[p], 0) for ts, p in comments]
+
+    def share(age):
+        return sum(a <= age for a in ages) / len(ages)
+
     days = {}
     for ts, p in comments:
         day = hour(ts) // 24
@@ -42,11 +40,10 @@ def brute_force(comments, posts, max_hours=60 * 24):
         for day, n in per.items():
             so_far = sum(c for d, c in per.items() if d <= day)
             age = (day + 1) * 24 - 1 - created_hour[p]
-            h0 = min(max(age, 0), max_hours)
-            h1 = min(max(age + 24, 0), max_hours)
-            total = so_far / share[h0] if share[h0] > 0 else so_far
+            now, later = share(max(age, 0)), share(max(age + 24, 0))
+            total = so_far / now if now > 0 else so_far
             actual = per.get(day + 1, 0) if day < last else None
-            out[(p, dt.datetime(1970, 1, 1) + dt.timedelta(days=day))] = (n, total * (share[h1] - share[h0]), actual)
+            out[(p, dt.datetime(1970, 1, 1) + dt.timedelta(days=day))] = (n, total * (later - now), actual)
     return out
 
 
@@ -67,6 +64,15 @@ def test_against_brute_force(spark):
         assert got[key][0] == n and abs(got[key][1] - f) < 1e-9 and got[key][2] == a
 
 
+def test_steady_post_keeps_its_forecast_for_months(spark):
+    """One comment a day for 120 days: the next day is always forecast near one."""
+    rows = [(i, D0 + dt.timedelta(days=i, hours=1), i, 1, 5) for i in range(120)]
+    comments = spark.createDataFrame(rows, "delivery_id bigint, ts timestamp, comment_id bigint, user_id bigint, post_id bigint")
+    posts = spark.createDataFrame([(5, D0)], "post_id bigint, ts timestamp")
+    got = next_day_forecast(comments, posts).sort("window_start").collect()
+    assert all(abs(r.forecast_next_day - 1) < 1e-6 for r in got[:-1])
+
+
 def test_beats_zero_forecast_on_held_out_days(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     cutoff = dt.datetime(2026, 1, 26)
@@ -97,9 +103,8 @@ def test_lifetime_curve_against_brute_force(spark, data_root):
     for ts, p in direct:
         created[p] = min(created.get(p, ts), ts)
     created.update({p: t for p, t in posts.items() if p in created})
-    counts = [0] * (60 * 24 + 1)
-    for ts, p in direct:
-        counts[min(max(hour(ts) - hour(created[p]), 0), 60 * 24)] += 1
+    ages = [max(hour(ts) - hour(created[p]), 0) for ts, p in direct]
+    counts = [ages.count(h) for h in range(max(ages) + 1)]
     got = {r.hour: (r.comments, r.share) for r in sketch_queries.post_lifetime_curve(spark, folder).collect()}
     run = 0
     for h, n in enumerate(counts):

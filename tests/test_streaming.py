@@ -84,6 +84,17 @@ def test_marker_snapshots_across_batches(spark, scratch):
     assert sorted(r.value for r in channel) == ["3 , 3", "3 , 4", "5 , 0"]
 
 
+def test_marker_counts_ties_that_arrive_file_by_file(spark, scratch):
+    lines = [f"2026-01-05T03:{i:02d}:00.000+0000|1|{i + 2}" for i in range(6)] + ["2026-01-05T03:00:00.000+0000|-1|-1"]
+    at = [T0] * 6 + [T0 + dt.timedelta(seconds=5)]
+    raw = deliveries(spark, [*lines, "2100-01-01T00:00:00.000+0000|9|8"], 1, received=[*at, T0 + dt.timedelta(days=1)])
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i, row in enumerate(sorted(raw.collect(), key=lambda r: r.delivery_id)):
+        land(spark, spark.createDataFrame([row], raw.schema), landing, i)
+        await_all(jobs.all_time_histogram_stream(read_stream(spark, landing), out, os.path.join(scratch, "ck")))
+    assert [r.friendships for r in spark.read.parquet(os.path.join(out, "snapshots")).collect()] == [6]
+
+
 def test_result_store_stream_exactly_once(spark, scratch):
     # Result messages made up for the test, some malformed on purpose.
     rows = [
