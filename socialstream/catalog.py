@@ -31,7 +31,7 @@ BATCH_QUERIES: dict[str, Query] = {
     "ingest_comments": feed_queries.ingest_comments,
     "ingest_rejects": feed_queries.ingest_rejects,
     "event_times": feed_queries.event_times,
-    "feed_ingest_job": feed_queries.feed_ingest_totals,
+    "feed_ingest_job": jobs.feed_ingest_job,
     "distinct_deliveries": feed_queries.distinct_deliveries,
     "redelivered_messages": feed_queries.redelivered_messages,
     "feed_hourly_volume": feed_queries.feed_hourly_volume,

@@ -200,6 +200,22 @@ def rejected(parsed: DataFrame, line_col: str = "line") -> DataFrame:
     return out.select("delivery_id", F.col(line_col).alias("line"), "reason")
 
 
+def outcomes(raw: DataFrame, feed: str) -> DataFrame:
+    """Every delivery of a queue once, tagged with its ``outcome``: ``accepted`` or ``rejected``.
+
+    Accepted rows carry the queue's typed columns, rejected rows the raw
+    ``line`` and a ``reason``; both keep ``delivery_id`` and ``received_at``.
+    """
+    ok = F.col("reason").isNull()
+    return PARSERS[feed](raw).select(
+        *COLUMNS[feed],
+        "received_at",
+        F.when(~ok, F.col("line")).alias("line"),
+        "reason",
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+
+
 def ingest(raw: DataFrame, feed: str, extra: list[str] | tuple = ()) -> DataFrame:
     """Accepted typed rows of one queue's deliveries (``extra`` raw columns kept)."""
     return accepted(PARSERS[feed](raw), COLUMNS[feed], extra)

@@ -14,7 +14,8 @@ from socialstream.operators import ingest as ing
 from socialstream.operators.activity import union_activity
 from socialstream.operators.arrival import max_before
 from socialstream.operators.windows import HOUR
-from socialstream.session import cut_lineage, use_utc
+from socialstream.plans.inputs import land_feed
+from socialstream.session import cut_lineage, new_run_folder, use_utc
 from socialstream.sources.feeds import FEED_TABLES, feed_lines as read_feed_lines, read_feed, read_results
 
 FEEDS = list(FEED_TABLES)
@@ -31,19 +32,24 @@ def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed_lines(spark, folder)
 
 
+def _landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Land a queue as a typed table with quarantine in a fresh folder; return the typed rows."""
+    return land_feed(spark, folder, feed, new_run_folder(spark, f"ingest_{feed}")).select(*ing.COLUMNS[feed])
+
+
 def ingest_friendships(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed friendship rows, markers flagged; bad lines are left to ``ingest_rejects``."""
-    return ing.accepted(_parsed(spark, folder, "friendship"), ing.FRIENDSHIP_COLUMNS)
+    """Typed friendship rows, markers flagged; bad lines go to the quarantine."""
+    return _landed(spark, folder, "friendship")
 
 
 def ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Typed post rows; one row per accepted delivery."""
-    return ing.accepted(_parsed(spark, folder, "post"), ing.POST_COLUMNS)
+    return _landed(spark, folder, "post")
 
 
 def ingest_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Typed comment rows with exactly one parent (a post or a comment)."""
-    return ing.accepted(_parsed(spark, folder, "comment"), ing.COMMENT_COLUMNS)
+    return _landed(spark, folder, "comment")
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,19 +124,15 @@ def distinct_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     aggregation keeps a hot message (a header resent many times) from
     landing in one task.
     """
-    first = F.min(F.struct("delivery_id", "received_at"))
     return (
         _messages(spark, folder)
         .groupBy("feed", "channel", "message")
-        .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
-        .select(
-            "feed",
-            F.col("first.delivery_id").alias("delivery_id"),
-            F.col("first.received_at").alias("received_at"),
-            "message",
-            "channel",
-            "copies",
+        .agg(
+            F.min("delivery_id").alias("delivery_id"),
+            F.min_by("received_at", "delivery_id").alias("received_at"),
+            F.count(F.lit(1)).alias("copies"),
         )
+        .select("feed", "delivery_id", "received_at", "message", "channel", "copies")
     )
 
 
@@ -146,9 +148,13 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     keyed = messages.withColumn("channel_key", F.coalesce("channel", F.lit("")))
     firsts = (
         keyed.groupBy(*key)
-        .agg(F.min(F.struct("delivery_id", "received_at")).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .agg(
+            F.min("delivery_id").alias("first_delivery_id"),
+            F.min_by("received_at", "delivery_id").alias("first_at"),
+            F.count(F.lit(1)).alias("copies"),
+        )
         .where(F.col("copies") > 1)
-        .select(*key, F.col("first.delivery_id").alias("first_delivery_id"), F.col("first.received_at").alias("first_at"))
+        .drop("copies")
     )
     return (
         keyed.join(cut_lineage(firsts), key, "inner")

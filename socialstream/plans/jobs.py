@@ -9,14 +9,15 @@ Jobs and channels:
 - top users: ``query3_1h``, ``query3_1d``, ``query3_1w``
 - result store: documents from the eight windowed channels
 
-The functions of ``(spark, folder)`` return the typed result; the
-``run_*`` functions also write quarantine, text and channel outputs below
-an output folder, replacing earlier output only when ``overwrite`` is set.
+A ``run_*`` function writes everything below an output folder: the queues
+parsed into accepted and quarantined rows, the typed result, one text folder
+and one published output per channel.  It returns the typed result as stored,
+and replaces earlier output only when ``overwrite`` is set.  The functions of
+``(spark, folder)`` run the same job into a fresh folder on shared storage.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,20 +30,24 @@ from socialstream.operators.friendships import (
     distinct_pairs_per_windows,
     friendship_pairs,
 )
-from socialstream.operators.ranking import top_k_per_window
+from socialstream.operators.ranking import TIES_KEEP, top_k_per_window
 from socialstream.operators.render import histogram_lines, ranking_lines, snapshot_message, snapshot_text
 from socialstream.operators.snapshots import marker_snapshots
 from socialstream.operators.windows import DAY, HOUR, WEEK, count_per_windows
-from socialstream.session import cut_lineage, use_utc
+from socialstream.plans.feed_queries import feed_ingest_totals
+from socialstream.plans.inputs import accepted_feed, land_feed
+from socialstream.session import cut_lineage, new_run_folder, use_utc
 from socialstream.sinks.files import (
+    as_messages,
     output_path,
     publish_results,
+    read_documents,
+    store_table,
     write_documents,
-    write_table,
     write_text,
     write_text_per_channel,
 )
-from socialstream.sources.feeds import read_feed, read_results
+from socialstream.sources.feeds import read_results
 
 # Output channels of each windowed job and their window lengths.
 HISTOGRAM_CHANNELS = {"query1_24h": DAY, "query1_7d": WEEK}
@@ -52,20 +57,24 @@ ALL_TIME_CHANNEL = "query1_4ever"
 
 
 # ---------------------------------------------------------------------------
-# Typed results from accepted rows (shared by batch and streaming jobs).
+# Typed results from accepted rows.
 
 
-def histograms_by_channel(friendships: DataFrame, channels: dict[str, int] = HISTOGRAM_CHANNELS) -> DataFrame:
+def histograms_by_channel(
+    friendships: DataFrame, channels: dict[str, int] = HISTOGRAM_CHANNELS, pairs: str = PAIRS_CANONICAL
+) -> DataFrame:
     """Distinct-pair histograms of every channel: ``channel, window_start, hour_slot, friendships``."""
-    pairs = friendship_pairs(friendships, PAIRS_CANONICAL)
-    hist = count_by_slot(distinct_pairs_per_windows(pairs, channels), keys=("grain", "window_start"))
+    distinct = distinct_pairs_per_windows(friendship_pairs(friendships, pairs), channels)
+    hist = count_by_slot(distinct, keys=("grain", "window_start"))
     return hist.select(F.col("grain").alias("channel"), "window_start", "hour_slot", "friendships")
 
 
-def post_rankings_by_channel(comments: DataFrame, channels: dict[str, int] = POST_CHANNELS, k: int = 10) -> DataFrame:
+def post_rankings_by_channel(
+    comments: DataFrame, channels: dict[str, int] = POST_CHANNELS, k: int = 10, ties: str = TIES_KEEP
+) -> DataFrame:
     """Top-k posts of every channel: ``channel, window_start, rank, post_id, comments``."""
     counts = count_per_windows(direct_comments(comments), ["post_id"], channels, name="comments")
-    ranked = top_k_per_window(counts, "post_id", "comments", k=k, partition=("grain", "window_start"))
+    ranked = top_k_per_window(counts, "post_id", "comments", k=k, ties=ties, partition=("grain", "window_start"))
     return ranked.select(F.col("grain").alias("channel"), "window_start", "rank", "post_id", "comments")
 
 
@@ -75,10 +84,11 @@ def user_rankings_by_channel(
     comments: DataFrame,
     channels: dict[str, int] = USER_CHANNELS,
     k: int = 10,
+    ties: str = TIES_KEEP,
 ) -> DataFrame:
     """Top-k users of every channel: ``channel, window_start, rank, user_id, score``."""
     counts = count_per_windows(user_actions(friendships, posts, comments), ["user_id"], channels, name="score")
-    ranked = top_k_per_window(counts, "user_id", "score", k=k, partition=("grain", "window_start"))
+    ranked = top_k_per_window(counts, "user_id", "score", k=k, ties=ties, partition=("grain", "window_start"))
     return ranked.select(F.col("grain").alias("channel"), "window_start", "rank", "user_id", "score")
 
 
@@ -90,57 +100,136 @@ def ranking_channel_lines(ranked: DataFrame, id_col: str, score_col: str) -> Dat
     return ranking_lines(ranked, id_col, score_col, keys=("channel",)).select("channel", "line")
 
 
+def windowed_channel_lines(friendships: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Text lines of the eight windowed channels from accepted rows: ``channel, line``."""
+    return union_activity(
+        histogram_channel_lines(histograms_by_channel(friendships)),
+        ranking_channel_lines(post_rankings_by_channel(comments), "post_id", "comments"),
+        ranking_channel_lines(user_rankings_by_channel(friendships, posts, comments), "user_id", "score"),
+    )
+
+
 # ---------------------------------------------------------------------------
-# Entry points of (spark, folder).
+# Jobs that write their outputs.
+
+
+def _write_channels(lines: DataFrame, out: str, overwrite: bool) -> None:
+    write_text_per_channel(lines, output_path(out, "text"), overwrite=overwrite)
+    publish_results(as_messages(lines), output_path(out, "channels"), overwrite=overwrite)
+
+
+def run_feed_ingest_job(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> DataFrame:
+    """Land the three queues as typed tables with quarantine; returns totals per queue."""
+    for feed in ing.PARSERS:
+        land_feed(spark, folder, feed, out, overwrite)
+    return feed_ingest_totals(spark, folder)
+
+
+def run_friendship_histogram_job(
+    spark: SparkSession, folder: str, out: str, overwrite: bool = False, pairs: str = PAIRS_CANONICAL
+) -> DataFrame:
+    """Write and publish the histograms ``query1_24h`` and ``query1_7d``."""
+    friendships = land_feed(spark, folder, "friendship", out, overwrite)
+    hist = store_table(histograms_by_channel(friendships, pairs=pairs), output_path(out, "histograms"), overwrite)
+    _write_channels(histogram_channel_lines(hist), out, overwrite)
+    return hist
+
+
+def run_all_time_histogram_job(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> DataFrame:
+    """Write ``(hour,count)`` snapshot lines and publish ``hour , count`` on ``query1_4ever``."""
+    friendships = land_feed(spark, folder, "friendship", out, overwrite)
+    snaps = store_table(marker_snapshots(friendships), output_path(out, "snapshots"), overwrite)
+    write_text(snaps.select(snapshot_text().alias("line")), output_path(out, "text"), overwrite=overwrite)
+    lines = snaps.select(F.lit(ALL_TIME_CHANNEL).alias("channel"), snapshot_message().alias("line"), "marker_delivery_id")
+    messages = as_messages(lines, keys=("channel", "marker_delivery_id"))
+    publish_results(messages, output_path(out, "channels"), overwrite=overwrite)
+    return snaps
 
 
-def _accepted(spark: SparkSession, folder: str, feed: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def run_top_posts_job(
+    spark: SparkSession, folder: str, out: str, overwrite: bool = False, ties: str = TIES_KEEP
+) -> DataFrame:
+    """Write and publish the three post-ranking channels."""
+    comments = land_feed(spark, folder, "comment", out, overwrite)
+    ranked = store_table(post_rankings_by_channel(comments, ties=ties), output_path(out, "rankings"), overwrite)
+    _write_channels(ranking_channel_lines(ranked, "post_id", "comments"), out, overwrite)
+    return ranked
+
+
+def run_top_users_job(
+    spark: SparkSession, folder: str, out: str, overwrite: bool = False, ties: str = TIES_KEEP
+) -> DataFrame:
+    """Write and publish the three user-ranking channels."""
+    feeds = [land_feed(spark, folder, feed, out, overwrite) for feed in ("friendship", "post", "comment")]
+    ranked = store_table(user_rankings_by_channel(*feeds, ties=ties), output_path(out, "rankings"), overwrite)
+    _write_channels(ranking_channel_lines(ranked, "user_id", "score"), out, overwrite)
+    return ranked
+
+
+def run_all_channels_report(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> DataFrame:
+    """Write and publish the lines of all nine channels: ``channel, line``."""
+    friendships, posts, comments = (
+        land_feed(spark, folder, feed, out, overwrite) for feed in ("friendship", "post", "comment")
+    )
+    snapshots = marker_snapshots(friendships).select(
+        F.lit(ALL_TIME_CHANNEL).alias("channel"), snapshot_message().alias("line"), "marker_delivery_id"
+    )
+    windowed = windowed_channel_lines(friendships, posts, comments)
+    lines = store_table(
+        snapshots.unionByName(windowed, allowMissingColumns=True), output_path(out, "lines"), overwrite
+    )
+    write_text_per_channel(lines, output_path(out, "text"), overwrite=overwrite)
+    messages = as_messages(lines, keys=("channel", "line", "marker_delivery_id"))
+    publish_results(messages, output_path(out, "channels"), overwrite=overwrite)
+    return lines.select("channel", "line")
+
+
+def run_result_store_job(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> DataFrame:
+    """Store documents per subscribed channel and quarantine malformed messages; returns the documents."""
     use_utc(spark)
-    return ing.ingest(read_feed(spark, folder, feed), feed, extra)
+    messages = read_results(spark, folder)
+    write_documents(to_documents(messages), output_path(out, "documents"), overwrite)
+    store_table(malformed_messages(messages), output_path(out, "malformed"), overwrite)
+    return read_documents(spark, output_path(out, "documents"))
+
+
+# ---------------------------------------------------------------------------
+# Entry points of (spark, folder).
+
+
+def feed_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per queue of a run that lands all three queues."""
+    return run_feed_ingest_job(spark, folder, new_run_folder(spark, "feed_ingest"))
 
 
 def friendship_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and weekly hour-of-day histograms, tagged with their channel."""
-    return histograms_by_channel(_accepted(spark, folder, "friendship"))
+    return run_friendship_histogram_job(spark, folder, new_run_folder(spark, "friendship_histogram"))
 
 
 def all_time_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     """A cumulative per-slot friendship count on every control marker."""
-    return marker_snapshots(_accepted(spark, folder, "friendship", ("received_at",)))
+    return run_all_time_histogram_job(spark, folder, new_run_folder(spark, "all_time_histogram"))
 
 
 def top_posts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly, daily and weekly top-10 posts, tagged with their channel."""
-    return post_rankings_by_channel(_accepted(spark, folder, "comment"))
+    return run_top_posts_job(spark, folder, new_run_folder(spark, "top_posts"))
 
 
 def top_users_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly, daily and weekly top-10 users, tagged with their channel."""
-    return user_rankings_by_channel(
-        _accepted(spark, folder, "friendship"), _accepted(spark, folder, "post"), _accepted(spark, folder, "comment")
-    )
+    return run_top_users_job(spark, folder, new_run_folder(spark, "top_users"))
 
 
 def all_channels_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Text lines of all nine output channels: ``channel, line``.
+    """Text lines of all nine output channels: ``channel, line``."""
+    return run_all_channels_report(spark, folder, new_run_folder(spark, "all_channels"))
 
-    The friendship and comment queues feed several jobs, so their accepted
-    rows are parsed once and checkpointed (narrow typed columns only) rather
-    than scanned and parsed once per job.
-    """
-    friendships = cut_lineage(_accepted(spark, folder, "friendship", ("received_at",)))
-    comments = cut_lineage(
-        _accepted(spark, folder, "comment").select(
-            "delivery_id", "ts", "comment_id", "user_id", "comment_replied", "post_commented"
-        )
-    )
-    posts = _accepted(spark, folder, "post").select("delivery_id", "ts", "user_id")
-    return union_activity(
-        histogram_channel_lines(histograms_by_channel(friendships)),
-        marker_snapshots(friendships).select(F.lit(ALL_TIME_CHANNEL).alias("channel"), snapshot_message().alias("line")),
-        ranking_channel_lines(post_rankings_by_channel(comments), "post_id", "comments"),
-        ranking_channel_lines(user_rankings_by_channel(friendships, posts, comments), "user_id", "score"),
-    )
+
+def result_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents ``delivery_id, channel, Start, Values`` from the subscribed result channels."""
+    return run_result_store_job(spark, folder, new_run_folder(spark, "result_store"))
 
 
 def _label(line: str) -> F.Column:
@@ -163,28 +252,34 @@ def channel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     exist but none equals it, ``not_published`` when the window was computed
     but never published, ``not_computed`` when a message names a window the
     jobs do not produce.  Only the eight subscribed channels are compared.
+    Both sides are counted per exact text before they meet, so a message
+    published very often is one row.
     """
-    computed = all_channels_report(spark, folder).where(F.col("channel") != ALL_TIME_CHANNEL).select(
-        "channel", _label("line").alias("window_label"), F.col("line").alias("computed")
+    use_utc(spark)
+    friendships, comments = (cut_lineage(accepted_feed(spark, folder, feed).drop("comment", "user_name")) for feed in ("friendship", "comment"))
+    computed = windowed_channel_lines(friendships, accepted_feed(spark, folder, "post"), comments).select(
+        "channel", _label("line").alias("window_label"), F.col("line").alias("body"), F.lit(0).alias("messages"), F.lit(1).alias("computed")
     )
     published = (
         read_results(spark, folder)
         .where(is_subscribed("channel") & F.col("body").isNotNull())
-        .select("channel", _label("body").alias("window_label"), _normalized("body").alias("body"))
+        .select("channel", _label("body").alias("window_label"), _normalized("body").alias("body"), F.lit(1).alias("messages"), F.lit(0).alias("computed"))
+    )
+    bodies = published.unionByName(computed).groupBy("channel", "window_label", "body").agg(
+        F.sum("messages").alias("messages"), F.sum("computed").alias("computed")
     )
-    joined = published.join(computed, ["channel", "window_label"], "full")
     return (
-        joined.groupBy("channel", "window_label")
+        bodies.groupBy("channel", "window_label")
         .agg(
-            F.count("body").alias("messages"),
-            F.count_if(F.col("body") == F.col("computed")).alias("equal"),
-            F.count("computed").alias("computed_rows"),
+            F.sum("messages").alias("messages"),
+            F.count_if((F.col("messages") > 0) & (F.col("computed") > 0)).alias("equal"),
+            F.sum("computed").alias("computed"),
         )
         .select(
             "channel",
             "window_label",
             "messages",
-            F.when(F.col("computed_rows") == 0, F.lit("not_computed"))
+            F.when(F.col("computed") == 0, F.lit("not_computed"))
             .when(F.col("messages") == 0, F.lit("not_published"))
             .when(F.col("equal") > 0, F.lit("match"))
             .otherwise(F.lit("differs"))
@@ -193,130 +288,7 @@ def channel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def result_store_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents ``delivery_id, channel, Start, Values`` from the subscribed result channels."""
-    use_utc(spark)
-    return to_documents(read_results(spark, folder))
-
-
 def channel_message_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per result channel: deliveries, documents, malformed messages and repeats."""
     use_utc(spark)
     return channel_summary(read_results(spark, folder))
-
-
-# ---------------------------------------------------------------------------
-# Runners that write the outputs.
-
-
-def _parsed_once(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Parse a queue once for both the quarantine and the results.
-
-    Only the typed columns are kept, plus the raw line of rejected
-    deliveries; the frame is persisted (memory and disk) for the two writes.
-    """
-    use_utc(spark)
-    parsed = ing.PARSERS[feed](read_feed(spark, folder, feed))
-    narrow = parsed.select(
-        *ing.COLUMNS[feed],
-        "received_at",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-        "reason",
-    )
-    return narrow.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _quarantine(parsed: DataFrame, feed: str, out: str, overwrite: bool) -> None:
-    write_table(ing.rejected(parsed), output_path(out, f"rejects/{feed}"), overwrite)
-
-
-def _accepted_of(parsed: DataFrame, feed: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return ing.accepted(parsed, ing.COLUMNS[feed], extra)
-
-
-def run_feed_ingest_job(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> None:
-    """Write typed ``friendship``, ``post`` and ``comment`` tables and their rejects."""
-    for feed in ing.PARSERS:
-        parsed = _parsed_once(spark, folder, feed)
-        try:
-            _quarantine(parsed, feed, out, overwrite)
-            write_table(_accepted_of(parsed, feed, ("received_at",)), output_path(out, feed), overwrite)
-        finally:
-            parsed.unpersist()
-
-
-def _write_channels(lines: DataFrame, out: str, overwrite: bool) -> None:
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_text_per_channel(lines, output_path(out, "text"), overwrite=overwrite)
-        publish_results(lines, output_path(out, "channels"), overwrite=overwrite)
-    finally:
-        lines.unpersist()
-
-
-def run_friendship_histogram_job(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> None:
-    """Quarantine bad friendship lines, then write and publish ``query1_24h`` and ``query1_7d``."""
-    parsed = _parsed_once(spark, folder, "friendship")
-    try:
-        _quarantine(parsed, "friendship", out, overwrite)
-        _write_channels(histogram_channel_lines(histograms_by_channel(_accepted_of(parsed, "friendship"))), out, overwrite)
-    finally:
-        parsed.unpersist()
-
-
-def run_all_time_histogram_job(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> None:
-    """Write ``(hour,count)`` snapshot lines and publish ``hour , count`` on ``query1_4ever``."""
-    parsed = _parsed_once(spark, folder, "friendship")
-    try:
-        _quarantine(parsed, "friendship", out, overwrite)
-        snaps = marker_snapshots(_accepted_of(parsed, "friendship", ("received_at",))).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            write_text(snaps.select(snapshot_text().alias("line")), output_path(out, "text"), overwrite=overwrite)
-            publish_results(
-                snaps.select(F.lit(ALL_TIME_CHANNEL).alias("channel"), snapshot_message().alias("line")),
-                output_path(out, "channels"),
-                overwrite=overwrite,
-            )
-        finally:
-            snaps.unpersist()
-    finally:
-        parsed.unpersist()
-
-
-def run_top_posts_job(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> None:
-    """Quarantine bad comment lines, then write and publish the three post-ranking channels."""
-    parsed = _parsed_once(spark, folder, "comment")
-    try:
-        _quarantine(parsed, "comment", out, overwrite)
-        ranked = post_rankings_by_channel(_accepted_of(parsed, "comment"))
-        _write_channels(ranking_channel_lines(ranked, "post_id", "comments"), out, overwrite)
-    finally:
-        parsed.unpersist()
-
-
-def run_top_users_job(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> None:
-    """Quarantine bad lines of all three queues, then write and publish the user-ranking channels."""
-    parsed = {feed: _parsed_once(spark, folder, feed) for feed in ing.PARSERS}
-    try:
-        for feed, frame in parsed.items():
-            _quarantine(frame, feed, out, overwrite)
-        ranked = user_rankings_by_channel(*[_accepted_of(parsed[f], f) for f in ("friendship", "post", "comment")])
-        _write_channels(ranking_channel_lines(ranked, "user_id", "score"), out, overwrite)
-    finally:
-        for frame in parsed.values():
-            frame.unpersist()
-
-
-def run_all_channels_report(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> None:
-    """Write all nine channels' lines: one text folder and one published output per channel."""
-    _write_channels(all_channels_report(spark, folder), out, overwrite)
-
-
-def run_result_store_job(spark: SparkSession, folder: str, out: str, overwrite: bool = False) -> None:
-    """Store documents per subscribed channel and quarantine malformed messages."""
-    use_utc(spark)
-    messages = read_results(spark, folder)
-    write_documents(to_documents(messages), output_path(out, "documents"), overwrite)
-    write_table(malformed_messages(messages), output_path(out, "malformed"), overwrite)

@@ -9,6 +9,7 @@ point pins the session to UTC.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,11 @@ def require_checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def new_run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder on shared storage for the outputs of one run of job ``name``."""
+    return f"{require_checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a frame reading it.
 

@@ -9,8 +9,9 @@ refuses to replace existing output unless ``overwrite`` is set.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,25 +36,56 @@ def write_text_per_channel(
     ).text(path)
 
 
-def publish_results(messages: DataFrame, path: str, column: str = "line", overwrite: bool = False) -> None:
-    """Publish each channel's messages to its own channel output.
+def as_messages(lines: DataFrame, column: str = "line", keys: Iterable[str] = ("channel", "line")) -> DataFrame:
+    """Lines as result messages: ``channel, delivery_id, received_at, body``.
 
-    The output is a JSON-lines folder per channel, holding ``body``; readers
-    subscribe by reading ``path/channel=<name>`` as a table or a stream.
+    ``delivery_id`` is a 64-bit hash of the columns that identify a message,
+    so publishing the same message again gives it the same number.
     """
-    messages.select("channel", F.col(column).alias("body")).write.mode(_mode(overwrite)).partitionBy(
-        "channel"
-    ).json(path)
+    return lines.select(
+        "channel", F.xxhash64(*keys).alias("delivery_id"), F.current_timestamp().alias("received_at"), F.col(column).alias("body")
+    )
+
+
+def publish_results(
+    messages: DataFrame,
+    path: str,
+    overwrite: bool = False,
+    fmt: str = "json",
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Publish messages (see :func:`as_messages`), each channel to its own output.
+
+    By default the output is a JSON-lines folder per channel; readers
+    subscribe by reading ``path`` or ``path/channel=<name>`` as a table or a
+    stream.  ``fmt`` and ``options`` name any other installed Spark sink.
+    """
+    messages.write.mode(_mode(overwrite)).format(fmt).options(**(options or {})).partitionBy("channel").save(path)
+
+
+DOCUMENT_SCHEMA = "delivery_id bigint, Start string, `Values` string, channel string"
+
+
+def write_documents(
+    documents: DataFrame,
+    path: str,
+    overwrite: bool = False,
+    fmt: str = "json",
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Store documents ``(channel, Start, Values, ...)`` as one collection per channel."""
+    documents.write.mode(_mode(overwrite)).format(fmt).options(**(options or {})).partitionBy("channel").save(path)
 
 
-def write_documents(documents: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Store documents ``(channel, Start, Values, ...)`` as one JSON collection per channel."""
-    documents.write.mode(_mode(overwrite)).partitionBy("channel").json(path)
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Stored documents: ``delivery_id, channel, Start, Values``."""
+    return spark.read.schema(DOCUMENT_SCHEMA).json(path).select("delivery_id", "channel", "Start", "Values")
 
 
-def write_table(df: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Write a typed table as Parquet."""
-    df.write.mode(_mode(overwrite)).parquet(path)
+def store_table(df: DataFrame, path: str, overwrite: bool = False, partition_by: Iterable[str] = ()) -> DataFrame:
+    """Write a typed table as Parquet and return a frame that reads it back."""
+    df.write.mode(_mode(overwrite)).partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def output_path(root: str, name: str) -> str:

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from socialstream.catalog import BATCH_QUERIES
+from socialstream.operators.documents import to_documents
 from socialstream.plans import feed_queries, jobs
+from socialstream.session import require_checkpoint_root
 from tests.golden_data import COMMENTS, FRIENDSHIPS, POSTS
 from tests.helpers import T0, deliveries, rows_of, write_tables
 
@@ -37,7 +40,7 @@ def test_top_posts_runner_round_trip(spark, folder, scratch):
     want = jobs.ranking_channel_lines(jobs.top_posts_job(spark, folder), "post_id", "comments")
     assert rows_of(text.select("channel", F.col("value").alias("line"))) == rows_of(want)
     assert rows_of(published.select("channel", F.col("body").alias("line"))) == rows_of(want)
-    assert [r.line for r in spark.read.parquet(os.path.join(out, "rejects", "comment")).collect()] == ["junk"]
+    assert [r.line for r in spark.read.parquet(os.path.join(out, "comment", "outcome=rejected")).collect()] == ["junk"]
     with pytest.raises(AnalysisException):
         jobs.run_top_posts_job(spark, folder, out)
     jobs.run_top_posts_job(spark, folder, out, overwrite=True)
@@ -57,8 +60,8 @@ def test_histogram_and_all_time_runners(spark, folder, scratch):
 def test_ingest_and_result_store_runners(spark, folder, scratch):
     out = os.path.join(scratch, "ingest")
     jobs.run_feed_ingest_job(spark, folder, out)
-    assert spark.read.parquet(os.path.join(out, "comment")).count() == len(COMMENTS)
-    rejects = spark.read.parquet(os.path.join(out, "rejects", "friendship")).collect()
+    assert spark.read.parquet(os.path.join(out, "comment", "outcome=accepted")).count() == len(COMMENTS)
+    rejects = spark.read.parquet(os.path.join(out, "friendship", "outcome=rejected")).collect()
     assert [r.line for r in rejects] == ["-1|-1"]
     totals = {r.feed: r for r in feed_queries.feed_ingest_totals(spark, folder).collect()}
     assert totals["friendship"].markers == 1 and totals["comment"].rejected == 1
@@ -75,3 +78,33 @@ def test_all_channels_runner(spark, folder, scratch):
     text = spark.read.text(os.path.join(out, "text")).select("channel", F.col("value").alias("line"))
     assert rows_of(text) == rows_of(jobs.all_channels_report(spark, folder))
     assert {r.channel for r in spark.read.json(os.path.join(out, "channels")).collect()} >= {"query1_4ever", "query2_1h"}
+
+
+RUNS = {
+    "top_posts_job": ["comment", "rankings", "text", "channels"],
+    "top_users_job": ["friendship", "post", "comment", "rankings", "text", "channels"],
+    "friendship_histogram_job": ["friendship", "histograms", "text", "channels"],
+    "all_time_histogram_job": ["friendship", "snapshots", "text", "channels"],
+    "all_channels_report": ["friendship", "post", "comment", "lines", "text", "channels"],
+    "result_store_job": ["documents", "malformed"],
+    "feed_ingest_job": ["friendship", "post", "comment"],
+    "ingest_comments": ["comment"],
+}
+
+
+@pytest.mark.parametrize("name", RUNS)
+def test_named_jobs_write_every_output(spark, folder, name):
+    runs = os.path.join(require_checkpoint_root(spark).removeprefix("file:"), "runs")
+    before = set(os.listdir(runs)) if os.path.exists(runs) else set()
+    assert BATCH_QUERIES[name](spark, folder).count() > 0
+    (run,) = set(os.listdir(runs)) - before
+    assert sorted(os.listdir(os.path.join(runs, run))) == sorted(RUNS[name])
+
+
+def test_store_reads_what_the_jobs_publish(spark, folder, scratch):
+    out = os.path.join(scratch, "all")
+    lines = jobs.run_all_channels_report(spark, folder, out)
+    published = spark.read.json(os.path.join(out, "channels"))
+    documents = to_documents(published)
+    windowed = lines.where("channel != 'query1_4ever'").count()
+    assert documents.count() == documents.select("delivery_id").distinct().count() == windowed > 0
