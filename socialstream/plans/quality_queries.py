@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialstream.operators.activity import direct_comments, replies, union_activity
-from socialstream.operators.profiles import activity_profile, latest_versions, name_variants
+from socialstream.operators.activity import direct_comments, replies
+from socialstream.operators.profiles import activity_profile, name_variants
 from socialstream.plans import inputs
-from socialstream.session import cut_lineage
+from socialstream.session import cut_lineage, new_run_folder
+from socialstream.sinks.merged_tables import CURRENT_POSTS, USER_DIRECTORY, merge_batch, read_merged
 
 
 def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,27 +67,18 @@ def user_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return name_variants(inputs.posts(spark, folder), inputs.comments(spark, folder))
 
 
-POST_VALUES = ["user_id", "post", "user_name"]
-
-
-def current_post_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest accepted line per post id, with the ordering columns kept for merging."""
-    posts = inputs.posts(spark, folder, extra=("received_at",))
-    return latest_versions(posts, "post_id", POST_VALUES)
-
-
 def current_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of every post: its latest line, and how many versions were sent."""
-    return current_post_versions(spark, folder).select("post_id", "ts", *POST_VALUES, "versions")
+    """The current version of every post, merged into a stored table: its latest line and the number of versions."""
+    table = new_run_folder(spark, "current_posts")
+    posts = inputs.posts(spark, folder, extra=("received_at",))
+    merge_batch(posts.withColumn("versions", F.lit(1)), CURRENT_POSTS, table, 0)
+    return read_merged(spark, CURRENT_POSTS, table).select("post_id", "ts", "user_id", "post", "user_name", "versions")
 
 
 def user_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """Each author's latest display name, its time, and their post and comment lines."""
-    extra = ("received_at",)
-    authored = union_activity(
-        inputs.posts(spark, folder, extra).select("user_id", "user_name", "ts", "received_at", "delivery_id"),
-        inputs.comments(spark, folder, extra).select("user_id", "user_name", "ts", "received_at", "delivery_id"),
-    )
-    return latest_versions(authored, "user_id", ["user_name"], count_name="lines").select(
-        "user_id", "user_name", F.col("ts").alias("name_ts"), "lines"
-    )
+    """Each author's latest display name, its time and their lines, merged into a stored table."""
+    table = new_run_folder(spark, "user_directory")
+    columns = ["user_id", "user_name", "ts", "received_at", "delivery_id", F.lit(1).alias("lines")]
+    for batch_id, feed in enumerate((inputs.posts, inputs.comments)):
+        merge_batch(feed(spark, folder, ("received_at",)).select(*columns), USER_DIRECTORY, table, batch_id)
+    return read_merged(spark, USER_DIRECTORY, table).select("user_id", "user_name", F.col("ts").alias("name_ts"), "lines")

@@ -36,11 +36,14 @@ def read_text_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
     return spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def read_published(spark: SparkSession, path: str, files_per_trigger: int = 100) -> DataFrame:
+    """Stream the messages that jobs publish below ``path``, one folder per channel."""
+    return (
+        spark.readStream.schema(f"{RESULT_SCHEMA}, batch_id bigint")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .json(path)
+        .drop("batch_id")
+    )
 
 
 def write_batch(
@@ -88,28 +91,3 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait for every query to finish (for runs with an ``availableNow`` trigger)."""
     for q in queries:
         q.awaitTermination()
-
-
-def upsert(rows: DataFrame, table: str, keys: list[str], partition: str) -> None:
-    """Upsert ``rows`` into the Parquet table ``table`` by ``keys``.
-
-    The table is partitioned by ``partition`` (a day, a hash bucket of the
-    key): only the partitions the rows touch are read, merged (new rows
-    replace stored rows with the same keys) and rewritten.  Rows carry
-    absolute values, so applying the same rows twice leaves the same table.
-    Both the rows and the merged partitions are checkpointed before the
-    write, so the overwrite never reads the files it replaces.
-    """
-    from socialstream.session import cut_lineage
-
-    spark = rows.sparkSession
-    rows = cut_lineage(rows)
-    if rows.isEmpty():
-        return
-    merged = rows
-    if path_exists(spark, table):
-        stored = spark.read.schema(rows.schema).parquet(table)
-        touched = rows.select(partition).distinct()
-        kept = stored.join(touched, partition, "left_semi").join(rows.select(*keys), keys, "left_anti")
-        merged = cut_lineage(kept.select(*rows.columns).unionByName(rows))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table)

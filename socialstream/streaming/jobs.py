@@ -28,15 +28,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from socialstream.functions.fields import hour_slot
+from socialstream.functions.fields import hour_slot, window_start
 from socialstream.operators import ingest as ing
 from socialstream.operators.activity import direct_comments, union_activity
 from socialstream.operators.documents import malformed_messages, to_documents
 from socialstream.operators.friendships import PAIRS_CANONICAL, count_by_slot, friendship_pairs, friendships_only
-from socialstream.operators.ranking import top_k_per_window
+from socialstream.operators.ranking import TIES_KEEP, top_k_per_window
 from socialstream.operators.render import histogram_lines, ranking_lines, snapshot_message
+from socialstream.operators.windows import DAY
 from socialstream.plans.jobs import ALL_TIME_CHANNEL, HISTOGRAM_CHANNELS, POST_CHANNELS, USER_CHANNELS
-from socialstream.streaming.io import start, upsert, write_batch
+from socialstream.sinks.files import as_messages
+from socialstream.sinks.merged_tables import (
+    CURRENT_POSTS,
+    DAILY_COUNTS,
+    USER_DIRECTORY,
+    MergedTable,
+    merge_batch,
+    read_merged,
+)
+from socialstream.streaming.io import start, write_batch
 
 DEFAULT_DELAY = "48 hours"
 
@@ -69,15 +79,7 @@ def ingest_stream(lines: DataFrame, feed: str, out: str, checkpoint: str, trigge
     sink writes both, exactly once across restarts, so every landing file is
     read once; later jobs consume :func:`read_ingested` as a stream.
     """
-    parsed = ing.PARSERS[feed](lines)
-    ok = F.col("reason").isNull()
-    rows = parsed.select(
-        *ing.COLUMNS[feed],
-        "received_at",
-        F.when(~ok, F.col("line")).alias("line"),
-        "reason",
-        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-    )
+    rows = ing.outcomes(lines, feed)
     return start(rows, checkpoint, f"ingest_{feed}", trigger=trigger, path=os.path.join(out, feed), partition_by=["outcome"])
 
 
@@ -110,15 +112,21 @@ def windowed_counts(
     return union_activity(*parts)
 
 
-def _ranking_writer(out: str, id_col: str, score_col: str, k: int):
+def _write_channels(lines: DataFrame, out: str, batch_id: int) -> None:
+    """Write a batch's ``channel, line`` rows as text and publish them to the channel outputs."""
+    text = lines.select("channel", F.col("line").alias("value"))
+    write_batch(text, os.path.join(out, "text"), batch_id, ["channel"], "text")
+    write_batch(as_messages(lines), os.path.join(out, "channels"), batch_id, ["channel"], "json")
+
+
+def _ranking_writer(out: str, id_col: str, score_col: str, k: int, ties: str):
     def write(closed: DataFrame, batch_id: int) -> None:
-        ranked = top_k_per_window(closed, id_col, score_col, k=k, partition=("channel", "window_start")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        ranked = top_k_per_window(
+            closed, id_col, score_col, k=k, ties=ties, partition=("channel", "window_start")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(ranked, os.path.join(out, "rankings"), batch_id)
-            lines = ranking_lines(ranked, id_col, score_col, keys=("channel",)).select("channel", "line")
-            write_batch(lines.select("channel", F.col("line").alias("value")), os.path.join(out, "text"), batch_id, ["channel"], "text")
+            _write_channels(ranking_lines(ranked, id_col, score_col, keys=("channel",)), out, batch_id)
         finally:
             ranked.unpersist()
 
@@ -132,13 +140,14 @@ def top_posts_stream(
     delay: str = DEFAULT_DELAY,
     k: int = 10,
     trigger: dict | None = None,
+    ties: str = TIES_KEEP,
 ) -> list[StreamingQuery]:
     """Hourly, daily and weekly top-k posts by direct comments, emitted as windows close."""
     direct = direct_comments(_accepted(comment_lines, "comment")).select("ts", "post_id").withWatermark("ts", delay)
     counts = windowed_counts(direct, ["post_id"], POST_CHANNELS, "comments")
     return [
         *_quarantine(comment_lines, "comment", out, checkpoint, trigger),
-        start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "post_id", "comments", k)),
+        start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "post_id", "comments", k, ties)),
     ]
 
 
@@ -151,6 +160,7 @@ def top_users_stream(
     delay: str = DEFAULT_DELAY,
     k: int = 10,
     trigger: dict | None = None,
+    ties: str = TIES_KEEP,
 ) -> list[StreamingQuery]:
     """Hourly, daily and weekly top-k users over three input streams, emitted as windows close."""
     actions = union_activity(
@@ -165,7 +175,7 @@ def top_users_stream(
         *_quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
         *_quarantine(post_lines, "post", out, checkpoint, trigger),
         *_quarantine(comment_lines, "comment", out, checkpoint, trigger),
-        start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "user_id", "score", k)),
+        start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "user_id", "score", k, ties)),
     ]
 
 
@@ -175,21 +185,21 @@ def friendship_histogram_stream(
     checkpoint: str,
     delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
+    pairs: str = PAIRS_CANONICAL,
 ) -> list[StreamingQuery]:
     """Daily and weekly hour-of-day histograms of distinct pairs, emitted as windows close.
 
     The stateful step deduplicates (window, slot, pair); the per-slot count
     of a closed window happens in ``foreachBatch``.
     """
-    pairs = friendship_pairs(_accepted(friendship_lines, "friendship"), PAIRS_CANONICAL).withWatermark("ts", delay)
-    distinct = windowed_counts(pairs, ["hour_slot", "user_lo", "user_hi"], HISTOGRAM_CHANNELS, "lines")
+    formed = friendship_pairs(_accepted(friendship_lines, "friendship"), pairs).withWatermark("ts", delay)
+    distinct = windowed_counts(formed, ["hour_slot", "user_lo", "user_hi"], HISTOGRAM_CHANNELS, "lines")
 
     def write(closed: DataFrame, batch_id: int) -> None:
         hist = count_by_slot(closed, keys=("channel", "window_start")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(hist, os.path.join(out, "histograms"), batch_id)
-            lines = histogram_lines(hist, keys=("channel",)).select("channel", F.col("line").alias("value"))
-            write_batch(lines, os.path.join(out, "text"), batch_id, ["channel"], "text")
+            _write_channels(histogram_lines(hist, keys=("channel",)), out, batch_id)
         finally:
             hist.unpersist()
 
@@ -248,8 +258,8 @@ def all_time_histogram_stream(
     its slot, each reports the lines it has seen, and the batch writer adds
     the parts up.  All parts of a marker are released in the same batch:
     a part waits until the arrival-time watermark passes the marker, and the
-    watermark is shared.  The watermark has zero delay, since the queue is
-    consumed in arrival order and no row is ever dropped as late.
+    watermark is shared.  The queue is consumed in arrival order; the watermark
+    stays a second behind, so rows sharing an arrival time are never dropped.
     """
     def step(key, frames: Iterator[pd.DataFrame], state):
         # Per hour slot: count lines in arrival order and snapshot on markers.
@@ -326,8 +336,11 @@ def all_time_histogram_stream(
         )
         try:
             write_batch(batch, os.path.join(out, "snapshots"), batch_id)
-            published = batch.select(F.lit(ALL_TIME_CHANNEL).alias("channel"), snapshot_message().alias("value"))
-            write_batch(published, os.path.join(out, "channels"), batch_id, ["channel"], "text")
+            lines = batch.select(
+                F.lit(ALL_TIME_CHANNEL).alias("channel"), snapshot_message().alias("line"), "marker_delivery_id"
+            )
+            messages = as_messages(lines, keys=("channel", "marker_delivery_id"))
+            write_batch(messages, os.path.join(out, "channels"), batch_id, ["channel"], "json")
         finally:
             batch.unpersist()
 
@@ -367,74 +380,46 @@ def stream_feed_lines(feeds: Mapping[str, DataFrame], out: str, checkpoint: str,
     return start(tagged, checkpoint, "lines", trigger=trigger, path=os.path.join(out, "lines"))
 
 
+def _merge_stream(
+    rows: DataFrame, kind: MergedTable, table: str, checkpoint: str, name: str, trigger: dict | None
+) -> list[StreamingQuery]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, kind, table, batch_id)
+
+    return [start(rows, checkpoint, name, trigger=trigger, foreach_batch=write)]
+
+
 def daily_counts_incremental(
     comment_lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
     """Keep a stored table of daily direct-comment counts per post up to date.
 
-    A streaming aggregation without watermark (no day is ever closed, so
-    late lines still update their day) emits the new totals of the keys a
-    batch touched; ``foreachBatch`` upserts them into the table, which is
-    partitioned by day so only the touched days are rewritten.  The totals
-    are absolute, so a replayed batch writes the same values again.
+    Each batch adds its own counts and no day is ever closed, so late lines
+    still update their day.  The stream keeps no state.
     """
-    direct = direct_comments(_accepted(comment_lines, "comment")).select("ts", "post_id")
-    totals = direct.groupBy(F.window("ts", "1 day").alias("w"), "post_id").agg(F.count(F.lit(1)).alias("comments"))
-    spark = comment_lines.sparkSession
-
-    def write(updated: DataFrame, batch_id: int) -> None:
-        rows = updated.select(
-            F.col("w.start").alias("window_start"), "post_id", "comments", F.date_format("w.start", "yyyy-MM-dd").alias("day")
-        )
-        upsert(rows, table, ["window_start", "post_id"], "day")
-
-    return [start(totals, checkpoint, "daily_counts", output_mode="update", trigger=trigger, foreach_batch=write)]
+    direct = direct_comments(_accepted(comment_lines, "comment"))
+    rows = direct.select(window_start("ts", DAY).alias("window_start"), "post_id", F.lit(1).alias("comments"))
+    return _merge_stream(rows, DAILY_COUNTS, table, checkpoint, "daily_counts", trigger)
 
 
 def read_daily_counts(spark, table: str) -> DataFrame:
     """The stored table of :func:`daily_counts_incremental`: ``window_start, post_id, comments``."""
-    return spark.read.parquet(table).select("window_start", "post_id", "comments")
-
-
-# Hash buckets of a key table: upserts rewrite only the buckets a batch touches.
-KEY_BUCKETS = 64
-
-
-def _latest_upsert(rows: DataFrame, key: str, values: list[str], count_name: str, table: str,
-                   checkpoint: str, name: str, trigger: dict | None) -> list[StreamingQuery]:
-    latest = rows.groupBy(key).agg(
-        F.max(F.struct("ts", "received_at", "delivery_id", *values)).alias("_latest"),
-        F.count(F.lit(1)).alias(count_name),
-    )
-
-    def write(updated: DataFrame, batch_id: int) -> None:
-        out = updated.select(
-            key,
-            *[F.col(f"_latest.{c}").alias(c) for c in ("ts", "received_at", "delivery_id", *values)],
-            count_name,
-            F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int").alias("bucket"),
-        )
-        upsert(out, table, [key], "bucket")
-
-    return [start(latest, checkpoint, name, output_mode="update", trigger=trigger, foreach_batch=write)]
+    return read_merged(spark, DAILY_COUNTS, table)
 
 
 def current_posts_stream(post_lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Keep a stored table with the current version of every post, keyed by post id.
 
-    The state store keeps, per post, the latest accepted line by (ts,
-    received_at, delivery_id) and the number of versions; each batch upserts
-    the posts it changed.  Latest-wins and counting do not depend on how the
-    lines were split into batches.
+    The latest accepted line by (ts, received_at, delivery_id) wins and
+    versions add up, so the table does not depend on how lines were batched.
     """
-    posts = _accepted(post_lines, "post", ("received_at",))
-    return _latest_upsert(posts, "post_id", ["user_id", "post", "user_name"], "versions", table, checkpoint,
-                          "current_posts", trigger)
+    rows = _accepted(post_lines, "post", ("received_at",)).withColumn("versions", F.lit(1))
+    return _merge_stream(rows, CURRENT_POSTS, table, checkpoint, "current_posts", trigger)
 
 
 def read_current_posts(spark, table: str) -> DataFrame:
     """``post_id, ts, user_id, post, user_name, versions`` from :func:`current_posts_stream`'s table."""
-    return spark.read.parquet(table).select("post_id", "ts", "user_id", "post", "user_name", "versions")
+    return read_merged(spark, CURRENT_POSTS, table).select("post_id", "ts", "user_id", "post", "user_name", "versions")
 
 
 def user_directory_stream(post_lines: DataFrame, comment_lines: DataFrame, table: str, checkpoint: str,
@@ -445,9 +430,9 @@ def user_directory_stream(post_lines: DataFrame, comment_lines: DataFrame, table
         _accepted(post_lines, "post", ("received_at",)).select(*cols),
         _accepted(comment_lines, "comment", ("received_at",)).select(*cols),
     )
-    return _latest_upsert(authored, "user_id", ["user_name"], "lines", table, checkpoint, "user_directory", trigger)
+    return _merge_stream(authored.withColumn("lines", F.lit(1)), USER_DIRECTORY, table, checkpoint, "user_directory", trigger)
 
 
 def read_user_directory(spark, table: str) -> DataFrame:
     """``user_id, user_name, name_ts, lines`` from :func:`user_directory_stream`'s table."""
-    return spark.read.parquet(table).select("user_id", "user_name", F.col("ts").alias("name_ts"), "lines")
+    return read_merged(spark, USER_DIRECTORY, table).select("user_id", "user_name", F.col("ts").alias("name_ts"), "lines")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from socialstream.operators import ingest as ing
 from socialstream.plans import jobs as batch_jobs
 from socialstream.streaming import jobs
-from socialstream.streaming.io import FEED_SCHEMA, RESULT_SCHEMA, await_all, read_stream
+from socialstream.sinks.files import read_documents
+from socialstream.sinks.merged_tables import DAILY_COUNTS, compact, merge_batch
+from socialstream.streaming.io import FEED_SCHEMA, RESULT_SCHEMA, await_all, read_published, read_stream
 from tests.golden_data import COMMENTS, FRIENDSHIPS, POSTS
 from tests.helpers import T0, deliveries, land, rows_of
 
@@ -80,8 +82,8 @@ def test_marker_snapshots_across_batches(spark, scratch):
     await_all(jobs.all_time_histogram_stream(read_stream(spark, landing), out, os.path.join(scratch, "ck")))
     got = {r.marker_delivery_id: r.friendships for r in spark.read.parquet(os.path.join(out, "snapshots")).collect()}
     assert got == {3: 3, 6: 4, 7: 0}
-    channel = spark.read.text(os.path.join(out, "channels")).collect()
-    assert sorted(r.value for r in channel) == ["3 , 3", "3 , 4", "5 , 0"]
+    channel = spark.read.json(os.path.join(out, "channels")).collect()
+    assert sorted(r.body for r in channel) == ["3 , 3", "3 , 4", "5 , 0"]
 
 
 def test_marker_counts_ties_that_arrive_file_by_file(spark, scratch):
@@ -134,6 +136,45 @@ def test_daily_counts_incremental_any_split(spark, scratch):
     assert got == {(dt.datetime(2010, 2, 4), 100): 6, (dt.datetime(2010, 2, 4), 101): 9, (dt.datetime(2010, 2, 4), 102): 3}
 
 
+def test_merged_table_survives_a_stop_and_compaction(spark, scratch):
+    table = os.path.join(scratch, "table")
+    day = dt.datetime(2026, 1, 5)
+
+    def batch(*posts):
+        return spark.createDataFrame([(day, p, 1) for p in posts], "window_start timestamp, post_id bigint, comments int")
+
+    def counts():
+        return {r.post_id: r.comments for r in jobs.read_daily_counts(spark, table).collect()}
+
+    merge_batch(batch(1, 1, 2), DAILY_COUNTS, table, 0)
+    merge_batch(batch(1), DAILY_COUNTS, table, 1)
+    merge_batch(batch(1, 3), DAILY_COUNTS, table, 1)  # the batch is replayed after a stop
+    assert counts() == {1: 3, 2: 1, 3: 1}
+    compact(spark, DAILY_COUNTS, table)
+    os.makedirs(os.path.join(table, "snapshots", "7-unfinished"))  # a compaction that was stopped
+    assert counts() == {1: 3, 2: 1, 3: 1}
+    merge_batch(batch(2), DAILY_COUNTS, table, 2)
+    assert counts() == {1: 3, 2: 2, 3: 1}
+    compact(spark, DAILY_COUNTS, table)
+    assert counts() == {1: 3, 2: 2, 3: 1}
+
+
+def test_store_stream_reads_what_the_ranking_stream_publishes(spark, scratch):
+    raw = deliveries(spark, COMMENTS + [CLOSE_COMMENT], 3000)
+    landing, out, store = (os.path.join(scratch, x) for x in ("landing", "out", "store"))
+    for i, part in enumerate(slices(raw, 2)):
+        land(spark, spark.createDataFrame(part, raw.schema), landing, i)
+    await_all(jobs.top_posts_stream(read_stream(spark, landing), out, os.path.join(scratch, "ck")))
+    published = read_published(spark, os.path.join(out, "channels"))
+    await_all(jobs.result_store_stream(published, store, os.path.join(scratch, "ck2")))
+    documents = read_documents(spark, os.path.join(store, "documents")).collect()
+    windows = spark.read.parquet(os.path.join(out, "rankings")).select("channel", "window_start").distinct().count()
+    assert len({r.delivery_id for r in documents}) == len(documents) == windows
+    assert [(r.Start, r.Values) for r in documents if r.channel == "query2_1d"] == [
+        ("2010-02-04T00:00:00 ", "101 , 3 , 100 , 2 , 102 , 1")
+    ]
+
+
 def test_feed_lines_stream(spark, scratch):
     sources = {}
     for feed, lines, start in [("friendship", FRIENDSHIPS, 1000), ("comment", COMMENTS + [None], 3000)]:
