@@ -76,6 +76,8 @@ BATCH_QUERIES: dict[str, Query] = {
     "top_users_daily_collapsed": user_queries.top_users_daily_collapsed,
     "top_users_weekly_collapsed": user_queries.top_users_weekly_collapsed,
     "ranking_lines_users_daily": user_queries.ranking_lines_users_daily,
+    "user_sessions": user_queries.user_sessions,
+    "user_retention_weekly": user_queries.user_retention_weekly,
     # Whole jobs and result channels.
     "friendship_histogram_job": jobs.friendship_histogram_job,
     "all_time_histogram_job": jobs.all_time_histogram_job,

@@ -6,26 +6,18 @@
   sketches of finer windows can be unioned into coarser ones.
 - Quantiles use ``percentile_approx``, whose result is an actual input value
   whose rank is within ``rows / accuracy`` of the requested one.
-- Heavy hitters use Misra-Gries summaries: every map task keeps at most
-  ``k`` counters per group, after subtracting the ``(k+1)``-th largest
-  count.  Summaries of different tasks add up, so an estimate undercounts by
-  at most ``N / (k + 1)`` where ``N`` is the group's row count, and only
-  ``k`` rows per task and group cross the shuffle however many distinct
-  items there are.
+- Heavy hitters use frequent-items sketches (``approx_top_k``): a sketch
+  tracks a bounded number of items per group, aggregates partially on the map
+  side, and its counts are off by at most ``epsilon`` of the group's rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from socialstream.operators.ranking import top_k_per_window
 
 
 def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:
@@ -38,53 +30,16 @@ def approx_quantiles(col: Column | str, quantiles: Sequence[float], accuracy: in
     return F.percentile_approx(col, list(quantiles), accuracy)
 
 
-def heavy_hitter_counts(df: DataFrame, group: str, item: str, epsilon: float) -> DataFrame:
-    """Estimated counts ``group, item, estimate`` with ``exact - epsilon*N <= estimate <= exact``.
+def approx_top_k(df: DataFrame, group: str, item: str, k: int = 10, epsilon: float = 0.001) -> DataFrame:
+    """Up to ``k`` heavy hitters per group: ``group, item, estimate``.
 
-    Each map task condenses its rows into a Misra-Gries summary of
-    ``ceil(1/epsilon)`` counters per group (a pandas step over Arrow
-    batches); the summaries are then added up per (group, item) in Spark.
+    A sketch with room for ``m`` items errs by at most ``3.5 / m`` of the rows.
     """
-    k = math.ceil(1.0 / epsilon)
-
-    # Defined inside so that it travels with the task by value: executors
-    # need no copy of this package.
-    def misra_gries(counts: pd.DataFrame) -> pd.DataFrame:
-        """Reduce exact ``(group, item, n)`` counts to at most ``k`` counters per group."""
-        out = []
-        for _, part in counts.groupby(group, sort=False):
-            if len(part) > k:
-                n = part["n"].to_numpy()
-                cut = np.partition(n, len(n) - k - 1)[len(n) - k - 1]
-                part = part.assign(n=n - cut)
-                part = part[part["n"] > 0]
-            out.append(part)
-        return pd.concat(out, ignore_index=True) if out else counts.iloc[0:0]
-
-    schema = T.StructType(
-        [
-            T.StructField(group, df.schema[group].dataType),
-            T.StructField(item, df.schema[item].dataType),
-            T.StructField("n", T.LongType()),
-        ]
+    tracked = max(k, math.ceil(3.5 / epsilon))
+    top = F.call_function("approx_top_k", F.col(item), F.lit(k), F.lit(tracked))
+    return (
+        df.where(F.col(item).isNotNull())
+        .groupBy(group)
+        .agg(top.alias("top"))
+        .select(group, F.inline("top").alias(item, "estimate"))
     )
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for batch in batches:
-            part = batch.groupby([group, item], sort=False).size().rename("n").reset_index()
-            counts = part if counts is None else pd.concat([counts, part]).groupby([group, item], sort=False)["n"].sum().reset_index()
-            # Reducing early bounds memory; it only adds error within the same bound.
-            if len(counts) > 8 * k:
-                counts = misra_gries(counts)
-        if counts is not None and len(counts):
-            yield misra_gries(counts).astype({"n": "int64"})
-
-    summaries = df.select(group, item).mapInPandas(summarise, schema)
-    return summaries.groupBy(group, item).agg(F.sum("n").cast("long").alias("estimate"))
-
-
-def approx_top_k(df: DataFrame, group: str, item: str, k: int = 10, epsilon: float = 0.001) -> DataFrame:
-    """Up to ``k`` heavy hitters per group by Misra-Gries estimate: ``group, item, estimate``."""
-    est = heavy_hitter_counts(df, group, item, epsilon)
-    return top_k_per_window(est, item, "estimate", k=k, partition=(group,)).select(group, item, "estimate")

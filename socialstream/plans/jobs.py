@@ -256,14 +256,26 @@ def channel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     published very often is one row.
     """
     use_utc(spark)
-    friendships, comments = (cut_lineage(accepted_feed(spark, folder, feed).drop("comment", "user_name")) for feed in ("friendship", "comment"))
-    computed = windowed_channel_lines(friendships, accepted_feed(spark, folder, "post"), comments).select(
-        "channel", _label("line").alias("window_label"), F.col("line").alias("body"), F.lit(0).alias("messages"), F.lit(1).alias("computed")
+    friendships = cut_lineage(accepted_feed(spark, folder, "friendship"))
+    comments = cut_lineage(accepted_feed(spark, folder, "comment").drop("comment", "user_name"))
+    lines = windowed_channel_lines(friendships, accepted_feed(spark, folder, "post"), comments)
+    computed = lines.select(
+        "channel",
+        _label("line").alias("window_label"),
+        F.col("line").alias("body"),
+        F.lit(0).alias("messages"),
+        F.lit(1).alias("computed"),
     )
     published = (
         read_results(spark, folder)
         .where(is_subscribed("channel") & F.col("body").isNotNull())
-        .select("channel", _label("body").alias("window_label"), _normalized("body").alias("body"), F.lit(1).alias("messages"), F.lit(0).alias("computed"))
+        .select(
+            "channel",
+            _label("body").alias("window_label"),
+            _normalized("body").alias("body"),
+            F.lit(1).alias("messages"),
+            F.lit(0).alias("computed"),
+        )
     )
     bodies = published.unionByName(computed).groupBy("channel", "window_label", "body").agg(
         F.sum("messages").alias("messages"), F.sum("computed").alias("computed")

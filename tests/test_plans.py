@@ -5,10 +5,20 @@ import os
 import pytest
 
 from socialstream.catalog import BATCH_QUERIES
+from socialstream.operators.ingest import outcomes
+from socialstream.plans import inputs, jobs
+from socialstream.sources.feeds import read_feed
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
-# Queries whose plan may run Python on executors, and why.
-PYTHON_ALLOWED = {"approx_top_posts_daily"}  # Misra-Gries summary per map task
+# Jobs return what they stored; their plans are those of the results they store.
+JOB_RESULTS = {
+    "top_posts_job": lambda s, f: jobs.post_rankings_by_channel(inputs.comments(s, f)),
+    "top_users_job": lambda s, f: jobs.user_rankings_by_channel(
+        inputs.friendships(s, f), inputs.posts(s, f), inputs.comments(s, f)
+    ),
+    "friendship_histogram_job": lambda s, f: jobs.histograms_by_channel(inputs.friendships(s, f)),
+}
+QUERIES = BATCH_QUERIES | JOB_RESULTS
 
 
 def plan_of(df):
@@ -22,16 +32,13 @@ def folder(data_root):
 
 @pytest.mark.parametrize("name", sorted(set(BATCH_QUERIES) - {"thread_roots", "top_posts_daily_threaded", "post_engagement_summary", "friendship_components"}))
 def test_no_python_in_batch_plans(spark, folder, name):
-    plan = plan_of(BATCH_QUERIES[name](spark, folder))
-    if name in PYTHON_ALLOWED:
-        assert "MapInPandas" in plan
-    else:
-        assert not any(node in plan for node in PYTHON_NODES), plan
+    plan = plan_of(QUERIES[name](spark, folder))
+    assert not any(node in plan for node in PYTHON_NODES), plan
 
 
 @pytest.mark.parametrize("name", ["top_posts_daily", "top_users_hourly", "top_posts_job", "top_users_job"])
 def test_top_k_limits_before_the_exchange(spark, folder, name):
-    df = BATCH_QUERIES[name](spark, folder)
+    df = QUERIES[name](spark, folder)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
@@ -40,19 +47,29 @@ def test_top_k_limits_before_the_exchange(spark, folder, name):
 
 
 def test_scan_reads_only_what_is_used(spark, folder):
-    plan = plan_of(BATCH_QUERIES["top_posts_daily"](spark, folder))
+    plan = plan_of(QUERIES["top_posts_daily"](spark, folder))
     assert "ReadSchema: struct<delivery_id:bigint,line:string>" in plan
 
 
 def test_line_is_split_once(spark, folder):
     # Filters on parsed columns must not be pushed under the parse, which
     # would copy the split into the filter condition.
-    plan = plan_of(BATCH_QUERIES["top_posts_daily"](spark, folder))
+    plan = plan_of(QUERIES["top_posts_daily"](spark, folder))
     assert plan.count("split(") == 1, plan
 
 
 def test_jobs_scan_each_queue_once(spark, folder):
-    plan = plan_of(BATCH_QUERIES["top_posts_job"](spark, folder))
+    plan = plan_of(QUERIES["top_posts_job"](spark, folder))
     assert plan.count("comment_log.parquet") == 1
-    plan = plan_of(BATCH_QUERIES["friendship_histogram_job"](spark, folder))
+    plan = plan_of(QUERIES["friendship_histogram_job"](spark, folder))
     assert plan.count("friendship_log.parquet") == 1
+
+
+def test_landing_splits_each_line_once(spark, folder):
+    plan = plan_of(outcomes(read_feed(spark, folder, "comment"), "comment"))
+    assert plan.count("split(") == 1, plan
+
+
+def test_first_deliveries_use_hash_aggregates(spark, folder):
+    plan = plan_of(QUERIES["distinct_deliveries"](spark, folder))
+    assert "SortAggregate" not in plan

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from socialstream.operators.sketches import heavy_hitter_counts
+from socialstream.operators.sketches import approx_top_k
 from socialstream.plans import inputs, sketch_queries
 from socialstream.operators.activity import direct_comments, user_actions
 from socialstream.operators.windows import DAY, HOUR, with_window
@@ -83,13 +83,13 @@ def test_approx_top_posts_bounds(spark, folder):
     check_heavy_hitters(listed, exact)
 
 
-def test_misra_gries_error_bound_with_few_counters(spark):
-    # Skewed made-up stream over many partitions with only 20 counters (epsilon 0.05).
+def test_heavy_hitter_error_bound_with_few_counters(spark):
+    # Skewed made-up stream over many partitions with room for 70 items (epsilon 0.05).
     rows = [(1, i % 7 if i % 3 else 1000 + i % 500) for i in range(20000)]
     df = spark.createDataFrame(rows, "g bigint, item bigint").repartition(16)
-    est = {r.item: r.estimate for r in heavy_hitter_counts(df, "g", "item", 0.05).collect()}
+    est = {r.item: r.estimate for r in approx_top_k(df, "g", "item", 50, 0.05).collect()}
     exact = {}
     for _, item in rows:
         exact[item] = exact.get(item, 0) + 1
     for item, c in exact.items():
-        assert 0 <= c - est.get(item, 0) <= 0.05 * len(rows)
+        assert abs(c - est.get(item, 0)) <= 0.05 * len(rows)
