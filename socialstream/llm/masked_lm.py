@@ -6,11 +6,13 @@ words add up to the document's pseudo-log-likelihood (Salazar, Liang, Nguyen and
 
 Three passes over all documents:
 
-1. Count words; the most frequent ones are the vocabulary, all others one unknown word.
+1. Count words; the most frequent ones are the vocabulary, all others are rare and share one
+   class, the unknown word.
 2. Train.  Each task takes its documents in turn and learns to predict a random share of the
    words, as masked language models do.  The tasks start from the same weights, and their
    average, weighted by words, is the model.
-3. Score every word of every document.
+3. Score every word of every document.  A rare word has the probability of the unknown word
+   times its own share of all rare words, from a join with the word counts.
 
 The network adds up the vectors of the words around the gap, each scaled by its distance,
 and predicts the word in two steps: its class, then the word within the class (Goodman,
@@ -168,8 +170,8 @@ class _Reader:
         order = np.argsort(vocabulary)
         self.hashes, self.numbers, self.shape = vocabulary[order], order + 1, shape
 
-    def read(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Context and number of every word, and per row the index of its first word."""
+    def read(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Context and number of every word, per row the index of its first word, and the word hashes."""
         hashes, first = word_hashes(block)
         at = np.searchsorted(self.hashes, hashes)
         at[at == len(self.hashes)] = 0
@@ -179,7 +181,7 @@ class _Reader:
         padded = np.full(len(number) + window * (block.rows + 1), self.shape.words + 1, np.int64)
         padded[place] = number
         around = [o for o in range(-window, window + 1) if o]
-        return np.stack([padded[place + o] for o in around], axis=1), number, first
+        return np.stack([padded[place + o] for o in around], axis=1), number, first, hashes
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -200,14 +202,23 @@ def _average(table: pa.Table) -> pa.Table:
     return pa.table({"piece": table["piece"][:1], "words": pa.array([words], pa.float64()), "weights": pa.array([(total / words).astype(np.float32).tobytes()], pa.binary())})
 
 
-def train_network(texts: DataFrame, shape: Shape = Shape(), masked: float = 0.15, rate: float = 0.1, batch_words: int = 8192) -> tuple[np.ndarray, np.ndarray]:
-    """Vocabulary (word hashes by frequency) and weights learned from ``key, text`` rows."""
+def train_network(
+    texts: DataFrame, shape: Shape = Shape(), masked: float = 0.15, rate: float = 0.1, batch_words: int = 8192
+) -> tuple[np.ndarray, np.ndarray, DataFrame, int]:
+    """What :func:`score_texts` needs, learned from ``key, text`` rows.
+
+    The vocabulary (word hashes by frequency), the weights, the counts ``word, n`` of all rare
+    words, and their sum.
+    """
     counts = cut_lineage(count_words(texts))
     top = counts.orderBy(F.desc("n"), "word").limit(shape.words).collect()
     vocabulary = np.array([r["word"] for r in top], np.int64).view(np.uint64)
     known = np.array([r["n"] for r in top], np.float64)
     everything = counts.agg(F.sum("n")).first()[0] or 0
-    start = first_weights(everything - known.sum(), known, shape)
+    unknown = everything - int(known.sum())
+    start = first_weights(unknown, known, shape)
+    last = top[-1] if top else {"n": 0, "word": 0}
+    rare = counts.where((F.col("n") < last["n"]) | ((F.col("n") == last["n"]) & (F.col("word") > last["word"])))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, network, words, task = _Reader(vocabulary, shape), WindowNetwork(start.copy(), shape), 0, 0
@@ -215,7 +226,7 @@ def train_network(texts: DataFrame, shape: Shape = Shape(), masked: float = 0.15
         for batch in batches:
             keys = batch.column(0).to_numpy().view(np.uint64)
             for block in text_blocks(batch.column(1)):
-                context, number, first = reader.read(block)
+                context, number, first, _ = reader.read(block)
                 row = np.repeat(np.arange(block.rows), np.diff(first))
                 place = (np.arange(len(number)) - first[row]).astype(np.uint64)
                 draw = mix(keys[block.first_row + row] + place * np.uint64(0xA0761D6478BD642F)) >> np.uint64(11)
@@ -241,36 +252,50 @@ def train_network(texts: DataFrame, shape: Shape = Shape(), masked: float = 0.15
     some = learned.withColumn("share", F.pmod("task", F.lit(1024))).groupBy("piece", "share").applyInArrow(_average, "piece int, words double, weights binary")
     pieces = some.groupBy("piece").applyInArrow(_average, "piece int, words double, weights binary").collect()
     weights = b"".join(r["weights"] for r in sorted(pieces, key=lambda r: r["piece"]))
-    return vocabulary, np.frombuffer(weights, np.float32) if pieces else start
+    return vocabulary, np.frombuffer(weights, np.float32) if pieces else start, rare, unknown
 
 
-def score_texts(docs: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, shape: Shape = Shape(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rare: DataFrame, unknown: int,
+    shape: Shape = Shape(), id_col: str = "doc_id", text_col: str = "text",
+) -> DataFrame:
     """Pseudo-log-likelihood of every whole text: ``id_col, words, log_likelihood, per_word``.
 
     ``per_word`` is the mean over the words.  A null text, or one without words, has 0 words,
-    likelihood 0 and a null mean.  Every row gets its own result; other columns are ignored;
-    an empty table gives an empty result.
+    likelihood 0 and a null mean.  A word that was not there in training counts as one seen
+    once.  Every row gets its own result; other columns are ignored; an empty table gives an
+    empty result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per text with what the network says, and one per rare word of it."""
         reader, network = _Reader(vocabulary, shape), WindowNetwork(weights, shape)
         for batch in batches:
-            words, total = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for block in text_blocks(batch.column(1)):
-                context, number, first = reader.read(block)
+            keys = batch.column(0).to_numpy()
+            for block in text_blocks(batch.column(2)):
+                context, number, first, hashes = reader.read(block)
                 logs = np.zeros(len(number) + 1)
                 for a in range(0, len(number), WORDS_AT_ONCE):
                     part = slice(a, a + WORDS_AT_ONCE)
                     logs[1:][part] = network.log_probs(context[part], number[part])
-                rows = slice(block.first_row, block.first_row + block.rows)
-                added = np.cumsum(logs)
-                words[rows], total[rows] = np.diff(first), np.diff(added[first])
-            mean = pa.array(total / np.maximum(words, 1), mask=words == 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words), pa.array(total), mean], [id_col, "words", "log_likelihood", "per_word"])
-
-    rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(score, f"`{id_col}` {kind}, words bigint, log_likelihood double, per_word double")
+                key, others = keys[block.first_row : block.first_row + block.rows], np.flatnonzero(number == 0)
+                none = len(others)
+                # The texts' own rows get scattered join keys, so that they do not meet in one task.
+                words = np.concatenate([mix(key.astype(np.uint64)), hashes[others]]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([key, np.repeat(key, np.diff(first))[others]])), pa.array(words),
+                     pa.concat_arrays([batch.column(1).slice(block.first_row, block.rows), pa.nulls(none, batch.column(1).type)]),
+                     pa.concat_arrays([pa.array(np.diff(first).astype(np.int64)), pa.nulls(none, pa.int64())]),
+                     pa.concat_arrays([pa.array(np.diff(np.cumsum(logs)[first])), pa.nulls(none, pa.float64())])], ["row", "word", "id", "words", "logs"]
+                )
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    parts = rows.mapInArrow(score, f"row bigint, word bigint, id {kind}, words bigint, logs double").join(rare, "word", "left")
+    share = F.log(F.coalesce("n", F.lit(1)) / F.lit(float(max(unknown, 1))))
+    whole = parts.groupBy("row").agg(F.first("id", True).alias("id"), F.max("words").alias("words"), F.sum(F.coalesce("logs", share)).alias("log_likelihood"))
+    mean = F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words"))
+    return whole.select(F.col("id").alias(id_col), "words", "log_likelihood", mean.alias("per_word"))
 
 
 def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shape: Shape = Shape(), **training) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from socialstream.llm import queries
 from socialstream.llm.bm25_search import top_documents
 from socialstream.llm.language_id import learn_languages, predict_languages
-from socialstream.llm.masked_lm import Shape, score_texts, train_network
+from socialstream.llm.masked_lm import Shape, pseudo_likelihood, score_texts, train_network
 from socialstream.llm.minhash_dedup import near_duplicates
 from socialstream.llm.mixing import mix_documents, mixing_plan
 from socialstream.llm.subword_sampling import decode_segmentations, sample_segmentations
@@ -151,6 +151,16 @@ def test_fluent_text_scores_above_shuffled_text(spark):
     assert [(r.words, r.log_likelihood, r.per_word) for r in scored if r.doc_id < 0] == [(0, 0.0, None)] * 2
 
 
+def test_rare_words_have_their_own_probability(spark):
+    """Both texts differ in a word outside the vocabulary that is nine times as frequent in one."""
+    shape = Shape(classes=1, class_size=2, width=4)
+    texts = ["a b a b"] * 50 + ["a seldom b"] + ["a often b"] * 9
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scored = {r.doc_id: r for r in pseudo_likelihood(docs, shape=shape).collect()}
+    assert len(scored) == 60 and scored[50].words == scored[51].words == 3
+    assert scored[51].log_likelihood - scored[50].log_likelihood == pytest.approx(math.log(9))
+
+
 def test_search_matches_full_scoring(docs):
     texts = [(r.doc_id, Counter(words_of(r.text))) for r in docs.collect()]
     asked = docs.where("doc_id % 3 = 0")
