@@ -8,9 +8,9 @@ Three passes over all documents:
 
 1. Count words; the most frequent ones are the vocabulary, all others are rare and share one
    class, the unknown word.
-2. Train.  Each task takes its documents in turn and learns to predict a random share of the
-   words, as masked language models do.  The tasks start from the same weights, and their
-   average, weighted by words, is the model.
+2. Train.  Each task takes its documents in turn and learns to predict every word; the network
+   never sees the word in the gap, so none has to be masked.  The tasks start from the same
+   weights, and their average, weighted by words, is the model.
 3. Score every word of every document.  A rare word has the probability of the unknown word
    times its own share of all rare words, from a join with the word counts.
 
@@ -203,7 +203,7 @@ def _average(table: pa.Table) -> pa.Table:
 
 
 def train_network(
-    texts: DataFrame, shape: Shape = Shape(), masked: float = 0.15, rate: float = 0.1, batch_words: int = 8192
+    texts: DataFrame, shape: Shape = Shape(), rate: float = 0.1, batch_words: int = 8192
 ) -> tuple[np.ndarray, np.ndarray, DataFrame, int]:
     """What :func:`score_texts` needs, learned from ``key, text`` rows.
 
@@ -229,10 +229,9 @@ def train_network(
                 context, number, first, _ = reader.read(block)
                 row = np.repeat(np.arange(block.rows), np.diff(first))
                 place = (np.arange(len(number)) - first[row]).astype(np.uint64)
-                draw = mix(keys[block.first_row + row] + place * np.uint64(0xA0761D6478BD642F)) >> np.uint64(11)
-                chosen = np.flatnonzero(draw < np.uint64(int(masked * 2**53)))
-                chosen = chosen[np.argsort(draw[chosen])]
-                held = np.concatenate([held[0], context[chosen]]), np.concatenate([held[1], number[chosen]])
+                draw = mix(keys[block.first_row + row] + place * np.uint64(0xA0761D6478BD642F))
+                shuffled = np.argsort(draw)
+                held = np.concatenate([held[0], context[shuffled]]), np.concatenate([held[1], number[shuffled]])
                 task ^= int(keys[block.first_row]) & 0xFFFF
                 while len(held[1]) >= batch_words:
                     network.train(held[0][:batch_words], held[1][:batch_words], rate)

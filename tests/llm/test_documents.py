@@ -5,13 +5,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from socialstream.llm import queries
 from socialstream.llm.bm25_search import top_documents
 from socialstream.llm.language_id import learn_languages, predict_languages
-from socialstream.llm.masked_lm import Shape, pseudo_likelihood, score_texts, train_network
+from socialstream.llm.masked_lm import Shape, WindowNetwork, first_weights, pseudo_likelihood, score_texts, train_network
 from socialstream.llm.minhash_dedup import near_duplicates
 from socialstream.llm.mixing import mix_documents, mixing_plan
 from socialstream.llm.subword_sampling import decode_segmentations, sample_segmentations
@@ -151,6 +152,15 @@ def test_fluent_text_scores_above_shuffled_text(spark):
     assert [(r.words, r.log_likelihood, r.per_word) for r in scored if r.doc_id < 0] == [(0, 0.0, None)] * 2
 
 
+def test_training_predicts_every_word(spark):
+    """The vector of a word changes only if a word next to it was predicted."""
+    shape = Shape(classes=1, class_size=64, width=4, window=1)
+    texts = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(64)))], "key bigint, text string")
+    _, weights, _, _ = train_network(texts, shape)
+    before, after = (WindowNetwork(w, shape).part["vectors"] for w in (first_weights(0, np.ones(64), shape), weights))
+    assert (before != after).any(axis=1)[1:].all()
+
+
 def test_rare_words_have_their_own_probability(spark):
     """Both texts differ in a word outside the vocabulary that is nine times as frequent in one."""
     shape = Shape(classes=1, class_size=2, width=4)
