@@ -21,8 +21,13 @@ from socialstream.session import require_checkpoint_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: without text or without a letter."""
+    """Drop documents whose language cannot be told: without text or without a letter.
+
+    Without any labelled text no language can be learned; then every text with a letter stays.
+    """
     model = learn_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rejected = predict_languages(docs, model).where(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 

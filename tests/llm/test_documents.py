@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from socialstream.llm import queries
 from socialstream.llm.bm25_search import top_documents
 from socialstream.llm.language_id import learn_languages, predict_languages
@@ -131,6 +132,13 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in predict_languages(held, learn_languages(learned.limit(0))).collect()} == {"und"}
 
 
+def test_unlabelled_corpus_keeps_every_text_with_a_letter(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert Counter(kept.collect()) == Counter(r for r in unlabelled.collect() if r.text and r.text.strip())
+
+
 def test_fluent_text_scores_above_shuffled_text(spark):
     rng = random.Random(1)
     follows = {f"w{i}": [f"w{rng.randrange(60)}" for _ in range(2)] for i in range(60)}
