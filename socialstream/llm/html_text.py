@@ -5,8 +5,9 @@ adjusted for the share of link text; an element's density sum adds up the densit
 children (Sun, Song and Liao, "DOM Based Content Extraction via Text Density", 2011).  The
 element with the largest sum is the article.  The smallest density on its way up to the body
 is the threshold; other branches at least as dense give the element with their own largest
-sum.  Elements that are never article text (menus, forms, scripts, adverts, comments and the
-like) are taken out first.
+sum.  Elements that are never article text (menus, scripts, hidden parts and the like) are taken
+out first.  So are forms and elements whose class or id names an advert, comments or other
+surroundings, unless the densest text of the page is inside them: then they only wrap the article.
 """
 
 from __future__ import annotations
@@ -31,14 +32,18 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-NO_ARTICLE = {"head", "nav", "footer", "aside", "form", "button", "select", "template", "svg", "math", "canvas", "object", "audio", "video", "dialog", "menu"}
-NO_ARTICLE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar", "form"}
-# Words in a class or id that mark what stands around an article.
-NO_ARTICLE_NAMES = {
-    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
-    "cookies", "copyright", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-    "pagination", "popup", "promo", "related", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+NO_ARTICLE = {"head", "nav", "footer", "aside", "button", "select", "template", "svg", "math", "canvas", "object", "audio", "video", "dialog", "menu"}
+NO_ARTICLE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar"}
+# Whole names in a class or id that mark what stands around an article; "_" counts as "-".
+AROUND_NAMES = {
+    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookie-banner", "cookie-consent",
+    "cookie-notice", "cookies", "copyright", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "newsletter-signup",
+    "notice", "pagination", "popup", "post-navigation", "promo", "related", "related-articles", "related-posts", "share", "share-buttons", "sharing", "sidebar",
+    "signup", "site-footer", "site-header", "site-navigation", "social", "social-links", "social-share", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "widget-area",
 }
+COMMENT_NAMES = {"comment", "comment-list", "comment-respond", "comments", "comments-area", "comments-section", "disqus", "disqus-thread"}
+# What an element can be besides a part of the article.
+NEVER, COMMENTS, AROUND = 3, 2, 1
 # An opening tag ends these open elements; the search stops at the second set.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
@@ -47,10 +52,10 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
 class Element:
     """An element with its parts (texts and elements) and what density needs."""
 
-    __slots__ = ("name", "parts", "removed", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parts", "removed", "kind", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, name: str, removed: bool = False):
-        self.name, self.parts, self.removed = name, [], removed
+    def __init__(self, name: str, kind: int = 0):
+        self.name, self.parts, self.removed, self.kind = name, [], kind == NEVER, kind
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -58,20 +63,24 @@ class Element:
         return [p for p in self.parts if isinstance(p, Element) and not p.removed]
 
 
-def _never_article(name: str, attributes: str, inside_article: bool) -> bool:
+def _kind(name: str, attributes: str, inside_article: bool) -> int:
     if name in NO_ARTICLE or name in RAW or (name == "header" and not inside_article):
-        return True
+        return NEVER
+    kind = AROUND if name == "form" else 0
     if not attributes or name in ("html", "body", "article", "main"):
-        return False
+        return kind
     for key, *values in ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values).lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "role" and value in NO_ARTICLE_ROLES):
-            return True
+            return NEVER
         if key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
-        if key in ("class", "id") and not NO_ARTICLE_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            return NEVER
+        if key in ("class", "id"):
+            names = value.replace("_", "-").split()
+            kind = max(kind, 0 if COMMENT_NAMES.isdisjoint(names) else COMMENTS, 0 if AROUND_NAMES.isdisjoint(names) else AROUND)
+        elif key == "role" and value == "form":
+            kind = max(kind, AROUND)
+    return kind
 
 
 def parse(page: str) -> Element:
@@ -109,7 +118,7 @@ def parse(page: str) -> Element:
                 break
             if stack[i].name in stops:
                 break
-        element = Element(name, _never_article(name, attributes, any(e.name in ("article", "main") for e in stack)))
+        element = Element(name, _kind(name, attributes, any(e.name in ("article", "main") for e in stack)))
         stack[-1].parts.append(element)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
@@ -154,10 +163,8 @@ def measure(root: Element) -> None:
                 element.total = element.total or density
 
 
-def article_elements(root: Element) -> set[int]:
-    """Identities of the elements that hold the article, by density sums and the body-path threshold."""
-    measure(root)
-    elements = _in_order(root)
+def _densest(elements: list[Element]) -> tuple[dict[int, Element], dict[int, Element]]:
+    """The element with the largest density sum in every subtree, and every element's parent."""
     best_below: dict[int, Element] = {}
     parent: dict[int, Element] = {}
     for element in reversed(elements):
@@ -168,6 +175,43 @@ def article_elements(root: Element) -> set[int]:
             if inner.name not in INLINE and (best.name in INLINE or inner.total > best.total):
                 best = inner
         best_below[id(element)] = best
+    return best_below, parent
+
+
+def remove_surroundings(root: Element) -> None:
+    """Take out marked elements, but not those that hold the densest text.
+
+    Comments can be longer than the article, so they count only on a page without other text.
+    """
+    marked = [e for e in _in_order(root) if e.kind]
+    if not marked:
+        return
+    for kept in (AROUND, COMMENTS):
+        for element in marked:
+            element.removed = element.kind > kept
+        measure(root)
+        if root.chars:
+            break
+    elements = _in_order(root)
+    best_below, parent = _densest(elements)
+    top = element = best_below[id(root)]
+    inside, around = {id(e) for e in _in_order(top)}, {id(top)}
+    while element is not root:
+        element = parent[id(element)]
+        around.add(id(element))
+    for element in marked:
+        element.removed = id(element) not in around
+    measure(root)
+    if not top.chars:
+        for element in marked:
+            element.removed = id(element) not in around | inside
+
+
+def article_elements(root: Element) -> set[int]:
+    """Identities of the elements that hold the article, by density sums and the body-path threshold."""
+    measure(root)
+    elements = _in_order(root)
+    best_below, parent = _densest(elements)
     top = best_below[id(root)]
     threshold, element = top.density, top
     while element is not root:
@@ -181,6 +225,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = parse(page)
+    remove_surroundings(root)
     chosen = article_elements(root)
     pieces: list[str] = []
     todo: list[tuple] = [(root, False)]

@@ -31,6 +31,18 @@ def test_main_text_of_pages(spark):
     assert [tuple(r) for r in extract_main_text(rows).sort("page_id").collect()] == [(1, None, ""), (2, "<p>x</p>", "x")]
 
 
+def test_marked_elements_around_the_article_stay():
+    menu, body = "<div class=menu><a href=a>Home</a> <a href=b>News</a></div>", f"<h1>Title</h1><p>{ARTICLE}</p><p>{ARTICLE}</p>"
+    text = f"Title {ARTICLE} {ARTICLE}"
+    for wrapper in ("div class='elementor-widget-container'", "div class='content has-sidebar'", "div class='post no-comments'", "div class=widget", "form id=page"):
+        assert main_text(f"{menu}<{wrapper}>{body}</{wrapper.split()[0]}>") == text
+        assert main_text(f"{menu}<article><{wrapper}>{body}</{wrapper.split()[0]}></article>") == text
+        assert main_text(f"<{wrapper}>{menu}<div>{body}</div><div class=ad>Buy this.</div></{wrapper.split()[0]}>") == text
+    parts = "".join(f"<div class=widget><p>{ARTICLE}</p></div>" for _ in range(3))
+    assert main_text(f"{menu}<article>{parts}</article>") == " ".join([ARTICLE] * 3)
+    assert main_text(f"<div>{body}</div><div class=comments>{f'<p>{ARTICLE} Yes!</p>' * 20}</div>") == text
+
+
 def test_very_deep_and_long_pages():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
     assert len(main_text("<p>" + "word " * 100_000)) == 499_999
