@@ -33,9 +33,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate component."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of every near-duplicate component.
+
+    Of rows that repeat an id and its text one stays; other texts under the same id count as
+    documents of their own.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        copies = near_duplicates(docs).where(~F.col("kept")).select(F.col("id").alias("doc_id")).distinct()
+        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # One text keeps the repeated id; the others get keys beyond all usual ids.
+    text = F.xxhash64("doc_id", "text")
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("_rows"), F.min(text).alias("_first")).where("_rows > 1")
+    beyond = text.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    rows = docs.join(repeated, "doc_id", "left").withColumn("_key", F.when(text != F.col("_first"), beyond).otherwise(F.col("doc_id")))
+    copies = near_duplicates(rows, id_col="_key").where(~F.col("kept")).select(F.col("id").alias("_key")).distinct()
+    kept = rows.join(copies, "_key", "left_anti")
+    once = kept.where("_rows is not null").dropDuplicates(["_key"])
+    return kept.where("_rows is null").unionByName(once).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -139,6 +139,15 @@ def test_unlabelled_corpus_keeps_every_text_with_a_letter(spark, docs):
     assert Counter(kept.collect()) == Counter(r for r in unlabelled.collect() if r.text and r.text.strip())
 
 
+def test_near_duplicates_with_repeated_ids_are_dropped_by_row(spark):
+    a, b, c = sentences(8, 3)
+    rows = [(1, a), (2, b), (2, b), (3, a), (3, c), (4, c), (5, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    found = [tuple(r) for r in kept.collect()]
+    assert sorted(text for _, text in found if text) == sorted([a, b, c])
+    assert (1, a) in found and (2, b) in found and (5, None) in found and len(found) == 4
+
+
 def test_fluent_text_scores_above_shuffled_text(spark):
     rng = random.Random(1)
     follows = {f"w{i}": [f"w{rng.randrange(60)}" for _ in range(2)] for i in range(60)}
