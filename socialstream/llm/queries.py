@@ -13,6 +13,7 @@ from socialstream.llm.language_id import learn_languages, predict_languages
 from socialstream.llm.masked_lm import pseudo_likelihood
 from socialstream.llm.minhash_dedup import near_duplicates
 from socialstream.llm.mixing import mixing_plan
+from socialstream.llm.quality_votes import learn_quality, score_quality
 from socialstream.llm.subword_sampling import Vocabulary, sample_segmentations
 from socialstream.llm.vector_dedup import near_duplicate_vectors
 
@@ -71,3 +72,14 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and component of every embedding."""
     return near_duplicate_vectors(_read(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a quarter of them is held out from learning."""
+    docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labelled = docs.where(~held_out).join(labels.select("doc_id", "quality"), "doc_id")
+    space = learn_quality(labelled.select(F.col("doc_id").alias("id"), "text", F.col("quality").alias("label")))
+    return score_quality(docs, space).select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted")
+    )
