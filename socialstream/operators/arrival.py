@@ -39,6 +39,25 @@ def range_parts(df: DataFrame, order: Sequence[str], partitions: int | None = No
     return cut_lineage(ranged), n
 
 
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: 1, 2, 3 and so on without gaps within ``keys``, in ascending ``order``, nulls first.
+
+    Rows with equal order columns are numbered in any order.
+    """
+    keys = list(keys)
+    ranged, _ = range_parts(df, [*keys, *order], partitions)
+    previous = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = counts.select(*keys, "_part", F.coalesce(F.sum("_n").over(previous), F.lit(0)).alias("_earlier"))
+    in_part = Window.partitionBy(*keys, "_part").orderBy(*order)
+    return (
+        ranged.withColumn("_local", F.row_number().over(in_part))
+        .join(earlier, [*keys, "_part"])
+        .withColumn(name, F.col("_earlier") + F.col("_local"))
+        .drop("_part", "_earlier", "_local")
+    )
+
+
 def max_before(
     df: DataFrame,
     value: str,
