@@ -17,6 +17,7 @@ from socialstream.plans import (
     jobs,
     post_queries,
     quality_queries,
+    replay_jobs,
     sketch_queries,
     user_queries,
 )
@@ -85,6 +86,8 @@ BATCH_QUERIES: dict[str, Query] = {
     "top_users_job": jobs.top_users_job,
     "all_channels_report": jobs.all_channels_report,
     "result_store_job": jobs.result_store_job,
+    "late_corrections_job": replay_jobs.late_corrections_job,
+    "replay_dataset_job": replay_jobs.replay_dataset_job,
     "channel_message_summary": jobs.channel_message_summary,
     "channel_reconciliation": jobs.channel_reconciliation,
     # Data quality and entities.
@@ -100,6 +103,7 @@ BATCH_QUERIES: dict[str, Query] = {
     "top_posts_daily_threaded": graph_queries.top_posts_daily_threaded,
     "post_engagement_summary": graph_queries.post_engagement_summary,
     "friendship_components": graph_queries.friendship_components,
+    "user_influence": graph_queries.user_influence,
     "thread_depth_profile": graph_queries.thread_depth_profile,
     "reply_latency_quantiles": graph_queries.reply_latency_quantiles,
     # Sketches and forecasts.

@@ -25,8 +25,8 @@ def friendships_only(friendships: DataFrame) -> DataFrame:
     return friendships.where(~F.col("is_marker"))
 
 
-def friendship_pairs(friendships: DataFrame, pairs: str = PAIRS_CANONICAL) -> DataFrame:
-    """Project non-marker friendships to ``delivery_id, ts, hour_slot, user_lo, user_hi``."""
+def friendship_pairs(friendships: DataFrame, pairs: str = PAIRS_CANONICAL, extra: Iterable[str] = ("delivery_id",)) -> DataFrame:
+    """Project non-marker friendships to ``ts, hour_slot, user_lo, user_hi`` and the ``extra`` columns."""
     a, b = F.col("user_id_1"), F.col("user_id_2")
     if pairs == PAIRS_CANONICAL:
         lo, hi = F.least(a, b), F.greatest(a, b)
@@ -35,7 +35,7 @@ def friendship_pairs(friendships: DataFrame, pairs: str = PAIRS_CANONICAL) -> Da
     else:
         raise ValueError(f"pairs must be {PAIRS_CANONICAL!r} or {PAIRS_LEGACY!r}, not {pairs!r}")
     return friendships_only(friendships).select(
-        "delivery_id",
+        *extra,
         "ts",
         hour_slot("ts").alias("hour_slot"),
         lo.alias("user_lo"),

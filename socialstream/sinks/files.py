@@ -19,9 +19,9 @@ def _mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "errorifexists"
 
 
-def write_text(lines: DataFrame, path: str, column: str = "line", overwrite: bool = False) -> None:
+def write_text(lines: DataFrame, path: str, column: str = "line", overwrite: bool = False, line_end: str | None = None) -> None:
     """Write one text line per row of ``column`` to the folder ``path``."""
-    lines.select(F.col(column).alias("value")).write.mode(_mode(overwrite)).text(path)
+    lines.select(F.col(column).alias("value")).write.mode(_mode(overwrite)).text(path, lineSep=line_end)
 
 
 def write_text_per_channel(

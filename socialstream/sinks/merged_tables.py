@@ -69,6 +69,12 @@ def merge_batch(rows: DataFrame, kind: MergedTable, table: str, batch_id: int) -
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def _newest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
     """Last batch and path of the newest complete snapshot, on any Hadoop file system."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/snapshots/*/_SUCCESS")

@@ -13,6 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialstream.operators.arrival import number_rows
+from socialstream.session import cut_lineage
+
 # Input queues and the table that captures each of them.
 FEED_TABLES = {
     "friendship": "friendship_log",
@@ -46,6 +49,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_in_order(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """Lines of a text dataset numbered from 1 by file name and place in the file: ``position, line``."""
+    lines = spark.read.text(path, lineSep=line_end).select(
+        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return number_rows(cut_lineage(lines), [], ["file", "block", "row"], "position").select("position", "line")
+
+
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All deliveries of the three input queues as plain lines tagged with their queue.
 
