@@ -10,7 +10,8 @@ output instead of adding to it.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,28 @@ FEED_SCHEMA = "delivery_id bigint, received_at timestamp, line string"
 RESULT_SCHEMA = "delivery_id bigint, received_at timestamp, channel string, body string"
 
 
-def read_stream(spark: SparkSession, path: str, schema: str = FEED_SCHEMA, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``path`` (oldest first, a few per micro-batch)."""
+@dataclass(frozen=True)
+class Format:
+    """A Spark data source or sink by name, with its options."""
+
+    name: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+PARQUET, JSON = Format("parquet"), Format("json")
+
+
+def read_stream(
+    spark: SparkSession, path: str, schema: str = FEED_SCHEMA, files_per_trigger: int = 1, fmt: Format = PARQUET
+) -> DataFrame:
+    """Stream the files landing in ``path`` (oldest first, a few per micro-batch)."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("recursiveFileLookup", "true")
-        .parquet(path)
+        .options(**fmt.options)
+        .format(fmt.name)
+        .load(path)
     )
 
 
@@ -36,12 +52,19 @@ def read_text_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
     return spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(path)
 
 
-def read_published(spark: SparkSession, path: str, files_per_trigger: int = 100) -> DataFrame:
-    """Stream the messages that jobs publish below ``path``, one folder per channel."""
+def read_published(spark: SparkSession, path: str, files_per_trigger: int = 100, fmt: Format = JSON) -> DataFrame:
+    """Stream the messages that jobs publish below ``path``, one folder per channel.
+
+    A batch that a job repeats after a stop replaces its files.  Its messages then come again
+    with the same delivery numbers, and files that are gone are passed over.
+    """
     return (
         spark.readStream.schema(f"{RESULT_SCHEMA}, batch_id bigint")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .json(path)
+        .option("ignoreMissingFiles", "true")
+        .options(**fmt.options)
+        .format(fmt.name)
+        .load(path)
         .drop("batch_id")
     )
 
@@ -52,6 +75,7 @@ def write_batch(
     batch_id: int,
     partition_by: Iterable[str] = (),
     fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>``, replacing only that batch's output."""
     (
@@ -60,6 +84,7 @@ def write_batch(
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, "batch_id")
         .format(fmt)
+        .options(**(options or {}))
         .save(path)
     )
 
@@ -74,6 +99,7 @@ def start(
     foreach_batch=None,
     path: str | None = None,
     fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
     partition_by: Iterable[str] = (),
 ) -> StreamingQuery:
     """Start a streaming query with its own checkpoint folder ``checkpoint/name``."""
@@ -84,7 +110,7 @@ def start(
     partition_by = list(partition_by)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.format(fmt).start(path)
+    return writer.format(fmt).options(**(options or {})).start(path)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

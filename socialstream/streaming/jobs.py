@@ -46,7 +46,7 @@ from socialstream.sinks.merged_tables import (
     merge_batch,
     read_merged,
 )
-from socialstream.streaming.io import start, write_batch
+from socialstream.streaming.io import JSON, Format, start, write_batch
 
 DEFAULT_DELAY = "48 hours"
 
@@ -84,7 +84,11 @@ def ingest_stream(lines: DataFrame, feed: str, out: str, checkpoint: str, trigge
 
 
 def read_ingested(spark, out: str, feed: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of typed accepted rows written by :func:`ingest_stream` (``received_at`` included)."""
+    """Stream of typed accepted rows written by :func:`ingest_stream` (``received_at`` included).
+
+    Reads the whole table, because its log of committed files lies at the top: a file that a batch
+    left behind when it was stopped is not in the log and never counts.
+    """
     types = {
         "delivery_id": "bigint", "ts": "timestamp", "user_id_1": "bigint", "user_id_2": "bigint",
         "is_marker": "boolean", "post_id": "bigint", "user_id": "bigint", "post": "string", "user_name": "string",
@@ -93,9 +97,11 @@ def read_ingested(spark, out: str, feed: str, files_per_trigger: int = 1) -> Dat
     cols = [*ing.COLUMNS[feed], "received_at"]
     schema = ", ".join(f"`{c}` {types.get(c, 'timestamp')}" for c in cols)
     return (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(f"{schema}, outcome string")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(os.path.join(out, feed, "outcome=accepted"))
+        .parquet(os.path.join(out, feed))
+        .where("outcome = 'accepted'")
+        .drop("outcome")
     )
 
 
@@ -112,21 +118,21 @@ def windowed_counts(
     return union_activity(*parts)
 
 
-def _write_channels(lines: DataFrame, out: str, batch_id: int) -> None:
+def _write_channels(lines: DataFrame, out: str, batch_id: int, messages: Format) -> None:
     """Write a batch's ``channel, line`` rows as text and publish them to the channel outputs."""
     text = lines.select("channel", F.col("line").alias("value"))
     write_batch(text, os.path.join(out, "text"), batch_id, ["channel"], "text")
-    write_batch(as_messages(lines), os.path.join(out, "channels"), batch_id, ["channel"], "json")
+    write_batch(as_messages(lines), os.path.join(out, "channels"), batch_id, ["channel"], messages.name, messages.options)
 
 
-def _ranking_writer(out: str, id_col: str, score_col: str, k: int, ties: str):
+def _ranking_writer(out: str, id_col: str, score_col: str, k: int, ties: str, messages: Format):
     def write(closed: DataFrame, batch_id: int) -> None:
         ranked = top_k_per_window(
             closed, id_col, score_col, k=k, ties=ties, partition=("channel", "window_start")
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(ranked, os.path.join(out, "rankings"), batch_id)
-            _write_channels(ranking_lines(ranked, id_col, score_col, keys=("channel",)), out, batch_id)
+            _write_channels(ranking_lines(ranked, id_col, score_col, keys=("channel",)), out, batch_id, messages)
         finally:
             ranked.unpersist()
 
@@ -141,13 +147,14 @@ def top_posts_stream(
     k: int = 10,
     trigger: dict | None = None,
     ties: str = TIES_KEEP,
+    messages: Format = JSON,
 ) -> list[StreamingQuery]:
     """Hourly, daily and weekly top-k posts by direct comments, emitted as windows close."""
     direct = direct_comments(_accepted(comment_lines, "comment")).select("ts", "post_id").withWatermark("ts", delay)
     counts = windowed_counts(direct, ["post_id"], POST_CHANNELS, "comments")
     return [
         *_quarantine(comment_lines, "comment", out, checkpoint, trigger),
-        start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "post_id", "comments", k, ties)),
+        start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "post_id", "comments", k, ties, messages)),
     ]
 
 
@@ -161,6 +168,7 @@ def top_users_stream(
     k: int = 10,
     trigger: dict | None = None,
     ties: str = TIES_KEEP,
+    messages: Format = JSON,
 ) -> list[StreamingQuery]:
     """Hourly, daily and weekly top-k users over three input streams, emitted as windows close."""
     actions = union_activity(
@@ -175,7 +183,7 @@ def top_users_stream(
         *_quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
         *_quarantine(post_lines, "post", out, checkpoint, trigger),
         *_quarantine(comment_lines, "comment", out, checkpoint, trigger),
-        start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "user_id", "score", k, ties)),
+        start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "user_id", "score", k, ties, messages)),
     ]
 
 
@@ -186,6 +194,7 @@ def friendship_histogram_stream(
     delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
     pairs: str = PAIRS_CANONICAL,
+    messages: Format = JSON,
 ) -> list[StreamingQuery]:
     """Daily and weekly hour-of-day histograms of distinct pairs, emitted as windows close.
 
@@ -199,7 +208,7 @@ def friendship_histogram_stream(
         hist = count_by_slot(closed, keys=("channel", "window_start")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(hist, os.path.join(out, "histograms"), batch_id)
-            _write_channels(histogram_lines(hist, keys=("channel",)), out, batch_id)
+            _write_channels(histogram_lines(hist, keys=("channel",)), out, batch_id, messages)
         finally:
             hist.unpersist()
 
@@ -351,9 +360,9 @@ def all_time_histogram_stream(
 
 
 def result_store_stream(
-    result_messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+    result_messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, documents: Format = JSON
 ) -> list[StreamingQuery]:
-    """Store result messages as documents, one JSON collection per channel, as they arrive.
+    """Store result messages as documents, one collection per channel, as they arrive.
 
     The file sink records committed batches in its own log, so every
     delivery is stored exactly once across restarts.
@@ -365,7 +374,8 @@ def result_store_stream(
             "documents",
             trigger=trigger,
             path=os.path.join(out, "documents"),
-            fmt="json",
+            fmt=documents.name,
+            options=documents.options,
             partition_by=["channel"],
         ),
         start(malformed_messages(result_messages), checkpoint, "malformed", trigger=trigger, path=os.path.join(out, "malformed")),
