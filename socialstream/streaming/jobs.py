@@ -56,7 +56,7 @@ def _is_raw(frame: DataFrame) -> bool:
     return "line" in frame.columns
 
 
-def _quarantine(lines: DataFrame, feed: str, out: str, checkpoint: str, trigger: dict | None) -> list[StreamingQuery]:
+def quarantine(lines: DataFrame, feed: str, out: str, checkpoint: str, trigger: dict | None) -> list[StreamingQuery]:
     """A query writing rejected lines, for raw input only (typed input was quarantined upstream)."""
     if not _is_raw(lines):
         return []
@@ -64,7 +64,7 @@ def _quarantine(lines: DataFrame, feed: str, out: str, checkpoint: str, trigger:
     return [start(rejects, checkpoint, f"rejects_{feed}", trigger=trigger, path=os.path.join(out, "rejects", feed))]
 
 
-def _accepted(lines: DataFrame, feed: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def accepted_rows(lines: DataFrame, feed: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Accepted typed rows of raw deliveries, or typed rows passed through."""
     if _is_raw(lines):
         return ing.ingest(lines, feed, extra)
@@ -150,10 +150,10 @@ def top_posts_stream(
     messages: Format = JSON,
 ) -> list[StreamingQuery]:
     """Hourly, daily and weekly top-k posts by direct comments, emitted as windows close."""
-    direct = direct_comments(_accepted(comment_lines, "comment")).select("ts", "post_id").withWatermark("ts", delay)
+    direct = direct_comments(accepted_rows(comment_lines, "comment")).select("ts", "post_id").withWatermark("ts", delay)
     counts = windowed_counts(direct, ["post_id"], POST_CHANNELS, "comments")
     return [
-        *_quarantine(comment_lines, "comment", out, checkpoint, trigger),
+        *quarantine(comment_lines, "comment", out, checkpoint, trigger),
         start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "post_id", "comments", k, ties, messages)),
     ]
 
@@ -172,17 +172,17 @@ def top_users_stream(
 ) -> list[StreamingQuery]:
     """Hourly, daily and weekly top-k users over three input streams, emitted as windows close."""
     actions = union_activity(
-        friendships_only(_accepted(friendship_lines, "friendship"))
+        friendships_only(accepted_rows(friendship_lines, "friendship"))
         .select("ts", F.col("user_id_1").alias("user_id"))
         .withWatermark("ts", delay),
-        _accepted(post_lines, "post").select("ts", "user_id").withWatermark("ts", delay),
-        _accepted(comment_lines, "comment").select("ts", "user_id").withWatermark("ts", delay),
+        accepted_rows(post_lines, "post").select("ts", "user_id").withWatermark("ts", delay),
+        accepted_rows(comment_lines, "comment").select("ts", "user_id").withWatermark("ts", delay),
     )
     counts = windowed_counts(actions, ["user_id"], USER_CHANNELS, "score")
     return [
-        *_quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
-        *_quarantine(post_lines, "post", out, checkpoint, trigger),
-        *_quarantine(comment_lines, "comment", out, checkpoint, trigger),
+        *quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
+        *quarantine(post_lines, "post", out, checkpoint, trigger),
+        *quarantine(comment_lines, "comment", out, checkpoint, trigger),
         start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "user_id", "score", k, ties, messages)),
     ]
 
@@ -201,7 +201,7 @@ def friendship_histogram_stream(
     The stateful step deduplicates (window, slot, pair); the per-slot count
     of a closed window happens in ``foreachBatch``.
     """
-    formed = friendship_pairs(_accepted(friendship_lines, "friendship"), pairs).withWatermark("ts", delay)
+    formed = friendship_pairs(accepted_rows(friendship_lines, "friendship"), pairs).withWatermark("ts", delay)
     distinct = windowed_counts(formed, ["hour_slot", "user_lo", "user_hi"], HISTOGRAM_CHANNELS, "lines")
 
     def write(closed: DataFrame, batch_id: int) -> None:
@@ -213,7 +213,7 @@ def friendship_histogram_stream(
             hist.unpersist()
 
     return [
-        *_quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
+        *quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
         start(distinct, checkpoint, "histograms", trigger=trigger, foreach_batch=write),
     ]
 
@@ -228,7 +228,7 @@ def all_time_counts_stream(
     writes its per-slot count of new pairs, and the maintained table is the
     sum of those increments (:func:`read_all_time_counts`).
     """
-    pairs = friendship_pairs(_accepted(friendship_lines, "friendship"), PAIRS_CANONICAL).select(
+    pairs = friendship_pairs(accepted_rows(friendship_lines, "friendship"), PAIRS_CANONICAL).select(
         "hour_slot", "user_lo", "user_hi"
     )
     fresh = pairs.dropDuplicates(["hour_slot", "user_lo", "user_hi"])
@@ -238,7 +238,7 @@ def all_time_counts_stream(
         write_batch(increments, os.path.join(out, "increments"), batch_id)
 
     return [
-        *_quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
+        *quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
         start(fresh, checkpoint, "counts", trigger=trigger, foreach_batch=write),
     ]
 
@@ -316,7 +316,7 @@ def all_time_histogram_stream(
                 }
             )
 
-    rows = _accepted(friendship_lines, "friendship", ("received_at",)).select(
+    rows = accepted_rows(friendship_lines, "friendship", ("received_at",)).select(
         hour_slot("ts").alias("hour_slot"),
         "received_at",
         F.unix_micros("received_at").alias("received_us"),
@@ -354,7 +354,7 @@ def all_time_histogram_stream(
             batch.unpersist()
 
     return [
-        *_quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
+        *quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
         start(parts, checkpoint, "snapshots", trigger=trigger, foreach_batch=write),
     ]
 
@@ -407,7 +407,7 @@ def daily_counts_incremental(
     Each batch adds its own counts and no day is ever closed, so late lines
     still update their day.  The stream keeps no state.
     """
-    direct = direct_comments(_accepted(comment_lines, "comment"))
+    direct = direct_comments(accepted_rows(comment_lines, "comment"))
     rows = direct.select(window_start("ts", DAY).alias("window_start"), "post_id", F.lit(1).alias("comments"))
     return _merge_stream(rows, DAILY_COUNTS, table, checkpoint, "daily_counts", trigger)
 
@@ -423,7 +423,7 @@ def current_posts_stream(post_lines: DataFrame, table: str, checkpoint: str, tri
     The latest accepted line by (ts, received_at, delivery_id) wins and
     versions add up, so the table does not depend on how lines were batched.
     """
-    rows = _accepted(post_lines, "post", ("received_at",)).withColumn("versions", F.lit(1))
+    rows = accepted_rows(post_lines, "post", ("received_at",)).withColumn("versions", F.lit(1))
     return _merge_stream(rows, CURRENT_POSTS, table, checkpoint, "current_posts", trigger)
 
 
@@ -437,8 +437,8 @@ def user_directory_stream(post_lines: DataFrame, comment_lines: DataFrame, table
     """Keep a stored table of every author's latest display name, keyed by user id."""
     cols = ["user_id", "user_name", "ts", "received_at", "delivery_id"]
     authored = union_activity(
-        _accepted(post_lines, "post", ("received_at",)).select(*cols),
-        _accepted(comment_lines, "comment", ("received_at",)).select(*cols),
+        accepted_rows(post_lines, "post", ("received_at",)).select(*cols),
+        accepted_rows(comment_lines, "comment", ("received_at",)).select(*cols),
     )
     return _merge_stream(authored.withColumn("lines", F.lit(1)), USER_DIRECTORY, table, checkpoint, "user_directory", trigger)
 
