@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from socialstream.catalog import BATCH_QUERIES
-from socialstream.plans import jobs, replay_jobs
+from socialstream.plans import jobs, published_jobs, replay_jobs
 
 # Whole jobs: quarantine, one text folder and one published output per channel.
 JOBS = {
@@ -23,6 +23,8 @@ JOBS = {
     "top_users": jobs.run_top_users_job,
     "result_store": jobs.run_result_store_job,
     "all_channels": jobs.run_all_channels_report,
+    "results_history": published_jobs.run_results_history_job,
+    "legacy_comparison": published_jobs.run_legacy_comparison_job,
     "late_corrections": replay_jobs.run_late_corrections_job,
     "replay_dataset": replay_jobs.run_replay_dataset_job,
 }

@@ -16,6 +16,7 @@ from socialstream.plans import (
     graph_queries,
     jobs,
     post_queries,
+    published_jobs,
     quality_queries,
     replay_jobs,
     sketch_queries,
@@ -64,6 +65,7 @@ BATCH_QUERIES: dict[str, Query] = {
     "top_posts_weekly": post_queries.top_posts_weekly,
     "top_posts_hourly_collapsed": post_queries.top_posts_hourly_collapsed,
     "top_posts_daily_collapsed": post_queries.top_posts_daily_collapsed,
+    "trending_posts": post_queries.trending_posts,
     "ranking_lines_posts_hourly": post_queries.ranking_lines_posts_hourly,
     # Users.
     "user_actions": user_queries.user_actions,
@@ -86,6 +88,8 @@ BATCH_QUERIES: dict[str, Query] = {
     "top_users_job": jobs.top_users_job,
     "all_channels_report": jobs.all_channels_report,
     "result_store_job": jobs.result_store_job,
+    "results_history_job": published_jobs.results_history_job,
+    "legacy_comparison_job": published_jobs.legacy_comparison_job,
     "late_corrections_job": replay_jobs.late_corrections_job,
     "replay_dataset_job": replay_jobs.replay_dataset_job,
     "channel_message_summary": jobs.channel_message_summary,
@@ -103,6 +107,8 @@ BATCH_QUERIES: dict[str, Query] = {
     "top_posts_daily_threaded": graph_queries.top_posts_daily_threaded,
     "post_engagement_summary": graph_queries.post_engagement_summary,
     "friendship_components": graph_queries.friendship_components,
+    "friendship_clustering": graph_queries.friendship_clustering,
+    "friendship_cores": graph_queries.friendship_cores,
     "user_influence": graph_queries.user_influence,
     "thread_depth_profile": graph_queries.thread_depth_profile,
     "reply_latency_quantiles": graph_queries.reply_latency_quantiles,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from socialstream.operators.activity import direct_comments as direct_comments_of
 from socialstream.operators.ranking import TIES_COLLAPSE, TIES_KEEP, top_k_per_window
 from socialstream.operators.render import ranking_lines
+from socialstream.operators.trending import trending_posts as trending_of
 from socialstream.operators.windows import DAY, HOUR, WEEK, count_per_window
 from socialstream.plans import inputs
 
@@ -73,3 +74,8 @@ def top_posts_daily_collapsed(spark: SparkSession, folder: str) -> DataFrame:
 def ranking_lines_posts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly top-10 posts as one ranking text line per hour."""
     return ranking_lines(top_posts_hourly(spark, folder), "post_id", "comments")
+
+
+def trending_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 posts trending at the end of each hour: comments lose half their weight every 6 hours."""
+    return trending_of(direct_comments(spark, folder).select("ts", "post_id"))
