@@ -5,9 +5,13 @@ adjusted for the share of link text; an element's density sum adds up the densit
 children (Sun, Song and Liao, "DOM Based Content Extraction via Text Density", 2011).  The
 element with the largest sum is the article.  The smallest density on its way up to the body
 is the threshold; other branches at least as dense give the element with their own largest
-sum.  Elements that are never article text (menus, scripts, hidden parts and the like) are taken
+sum.  Where ``article`` or ``main`` elements hold most of the text, only branches inside them count.
+
+Elements that are never article text (menus, scripts, hidden parts and the like) are taken
 out first.  So are forms and elements whose class or id names an advert, comments or other
 surroundings, unless the densest text of the page is inside them: then they only wrap the article.
+A name counts by its words, so ``ad-slot`` is an advert.  Elements named so only by one word among
+others stay if they hold more text than all unmarked elements, as the blocks of page builders do.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[a-zA-Z/][^<]*\Z""", re.S
 )
+WORD_EDGE = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
 
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "xmp", "noembed", "noframes"}
@@ -34,14 +39,16 @@ INLINE = {
 }
 NO_ARTICLE = {"head", "nav", "footer", "aside", "button", "select", "template", "svg", "math", "canvas", "object", "audio", "video", "dialog", "menu"}
 NO_ARTICLE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar"}
-# Whole names in a class or id that mark what stands around an article; "_" counts as "-".
-AROUND_NAMES = {
-    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookie-banner", "cookie-consent",
-    "cookie-notice", "cookies", "copyright", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "newsletter-signup",
-    "notice", "pagination", "popup", "post-navigation", "promo", "related", "related-articles", "related-posts", "share", "share-buttons", "sharing", "sidebar",
-    "signup", "site-footer", "site-header", "site-navigation", "social", "social-links", "social-share", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "widget-area",
+# Words in a class or id that mark what stands around an article, in the singular.
+AROUND_WORDS = {
+    "ad", "advert", "advertisement", "alert", "banner", "breadcrumb", "consent", "cookie", "copyright", "footer", "gdpr", "masthead", "menu", "modal",
+    "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "share", "sharing", "sidebar", "signup", "social",
+    "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
-COMMENT_NAMES = {"comment", "comment-list", "comment-respond", "comments", "comments-area", "comments-section", "disqus", "disqus-thread"}
+AROUND_NAMES = {"site-header"}
+COMMENT_WORDS = {"comment", "disqus", "response"}
+# Words before such a word that say the element only has it, or has none.
+ABOUT_LAYOUT = {"has", "no", "with", "without"}
 # What an element can be besides a part of the article.
 NEVER, COMMENTS, AROUND = 3, 2, 1
 # An opening tag ends these open elements; the search stops at the second set.
@@ -52,10 +59,10 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
 class Element:
     """An element with its parts (texts and elements) and what density needs."""
 
-    __slots__ = ("name", "parts", "removed", "kind", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parts", "removed", "kind", "label", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, name: str, kind: int = 0):
-        self.name, self.parts, self.removed, self.kind = name, [], kind == NEVER, kind
+    def __init__(self, name: str, kind: int = 0, label: str = ""):
+        self.name, self.parts, self.removed, self.kind, self.label = name, [], kind == NEVER, kind, label
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -63,24 +70,42 @@ class Element:
         return [p for p in self.parts if isinstance(p, Element) and not p.removed]
 
 
-def _kind(name: str, attributes: str, inside_article: bool) -> int:
+def _named(value: str) -> tuple[int, bool]:
+    """What a class or id says about its element, and whether a whole name says so."""
+    kind, whole = 0, False
+    for name in value.split():
+        words = [w.lower().removesuffix("s") for w in WORD_EDGE.split(name) if w]
+        if name.lower().replace("_", "-") in AROUND_NAMES:
+            kind, whole = max(kind, AROUND), True
+        elif words and words[0] not in ABOUT_LAYOUT:
+            found = COMMENTS if not COMMENT_WORDS.isdisjoint(words) else 0 if AROUND_WORDS.isdisjoint(words) else AROUND
+            kind, whole = max(kind, found), whole or bool(found and len(words) == 1)
+    return kind, whole
+
+
+def _kind(name: str, attributes: str, inside_article: bool) -> tuple[int, str]:
+    """What an element is besides a part of the article, and its names if only one word of them says so."""
     if name in NO_ARTICLE or name in RAW or (name == "header" and not inside_article):
-        return NEVER
-    kind = AROUND if name == "form" else 0
+        return NEVER, ""
+    kind, label = (AROUND if name == "form" else 0), ""
     if not attributes or name in ("html", "body", "article", "main"):
-        return kind
+        return kind, label
     for key, *values in ATTRIBUTE.findall(attributes):
-        key, value = key.lower(), "".join(values).lower()
+        key, written = key.lower(), "".join(values)
+        value = written.lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "role" and value in NO_ARTICLE_ROLES):
-            return NEVER
+            return NEVER, ""
         if key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return NEVER
+            return NEVER, ""
         if key in ("class", "id"):
-            names = value.replace("_", "-").split()
-            kind = max(kind, 0 if COMMENT_NAMES.isdisjoint(names) else COMMENTS, 0 if AROUND_NAMES.isdisjoint(names) else AROUND)
+            named, whole = _named(written)
+            if named > kind:
+                kind, label = named, "" if whole or named == COMMENTS else value
+            elif named == AROUND and whole:
+                label = ""
         elif key == "role" and value == "form":
             kind = max(kind, AROUND)
-    return kind
+    return kind, label
 
 
 def parse(page: str) -> Element:
@@ -118,7 +143,7 @@ def parse(page: str) -> Element:
                 break
             if stack[i].name in stops:
                 break
-        element = Element(name, _kind(name, attributes, any(e.name in ("article", "main") for e in stack)))
+        element = Element(name, *_kind(name, attributes, any(e.name in ("article", "main") for e in stack)))
         stack[-1].parts.append(element)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
@@ -178,11 +203,29 @@ def _densest(elements: list[Element]) -> tuple[dict[int, Element], dict[int, Ele
     return best_below, parent
 
 
+def _unmark_layout(root: Element) -> None:
+    """Drop the mark of the label with the most text if it has more than all unmarked elements."""
+    chars: dict[str | None, int] = {}
+    todo: list[tuple[Element, str | None]] = [(root, None)]
+    while todo:
+        element, label = todo.pop()
+        if element.kind:
+            label = element.label
+        chars[label] = chars.get(label, 0) + sum(len(p.strip()) for p in element.parts if isinstance(p, str))
+        todo.extend((child, label) for child in element.children())
+    most = max((label for label in chars if label), key=lambda label: chars[label], default=None)
+    for element in _in_order(root) if most and chars[most] > chars[None] else ():
+        if element.label == most:
+            element.kind = 0
+
+
 def remove_surroundings(root: Element) -> None:
     """Take out marked elements, but not those that hold the densest text.
 
     Comments can be longer than the article, so they count only on a page without other text.
     """
+    if any(e.label for e in _in_order(root)):
+        _unmark_layout(root)
     marked = [e for e in _in_order(root) if e.kind]
     if not marked:
         return
@@ -207,12 +250,23 @@ def remove_surroundings(root: Element) -> None:
             element.removed = id(element) not in around | inside
 
 
+def _inside_articles(root: Element) -> list[Element]:
+    """Elements within ``article`` or ``main`` if these hold most of the text, else all."""
+    outermost, todo = [], [root]
+    while todo:
+        for child in todo.pop().children():
+            (outermost if child.name in ("article", "main") else todo).append(child)
+    if 2 * sum(e.chars for e in outermost) > root.chars:
+        return [e for top in outermost for e in _in_order(top)]
+    return _in_order(root)
+
+
 def article_elements(root: Element) -> set[int]:
     """Identities of the elements that hold the article, by density sums and the body-path threshold."""
     measure(root)
-    elements = _in_order(root)
-    best_below, parent = _densest(elements)
-    top = best_below[id(root)]
+    best_below, parent = _densest(_in_order(root))
+    elements = _inside_articles(root)
+    top = max((best_below[id(e)] for e in elements), key=lambda e: (e.name not in INLINE, e.total))
     threshold, element = top.density, top
     while element is not root:
         element = parent[id(element)]

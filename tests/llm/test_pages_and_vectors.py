@@ -1,12 +1,14 @@
 """Web pages, URL lists, archive replicas and embeddings, on small rows built here."""
 
 import datetime as dt
+import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from socialstream.llm.html_text import extract_main_text, main_text
+from socialstream.llm.html_text import extract_main_text, main_text, measure, parse
 from socialstream.llm.url_lists import check_urls
 from socialstream.llm.vector_dedup import near_duplicate_vectors
 from socialstream.llm.warc_fixity import compare_replicas, lay_out, warc_record
@@ -43,6 +45,70 @@ def test_marked_elements_around_the_article_stay():
     assert main_text(f"<div>{body}</div><div class=comments>{f'<p>{ARTICLE} Yes!</p>' * 20}</div>") == text
 
 
+SIDE_BLOCKS = (
+    "sidebar-right main-sidebar ad-slot ad-banner adSlot google-ads user-comments reader-comments comment-section comments-wrapper cookie-bar cookie-popup "
+    "site-notice alert newsletter-box promo-box related-content footer-widgets responses sidebar ad comments"
+).split()
+
+
+def test_side_blocks_by_name_and_place():
+    side = "<p>Two sentences of prose stand here, long enough to look like text. They are not a part of the article.</p>"
+    for tag in ("article", "div"):
+        inner = f"<h1>Title</h1><p>{ARTICLE}</p><p>{ARTICLE}</p>"
+        for name in SIDE_BLOCKS:
+            for block in (f"<div class='{name}'>{side}</div>", f"<div id={name}>{side}</div>"):
+                assert main_text(f"<{tag}>{inner}</{tag}>{block}") == f"Title {ARTICLE} {ARTICLE}", name
+                assert main_text(f"<{tag}>{inner}{block}<p>{ARTICLE}</p></{tag}>") == f"Title {ARTICLE} {ARTICLE} {ARTICLE}", name
+    assert main_text(f"<div class=box>{side}</div><main><p>{ARTICLE}</p><p>{ARTICLE}</p></main>") == f"{ARTICLE} {ARTICLE}"
+    blocks = "".join(f"<div class=builder-widget-text><p>{ARTICLE}</p></div>" for _ in range(3))
+    assert main_text(f"<article><h1>Title</h1>{blocks}<div class=ad-slot>{side}</div></article>") == f"Title {ARTICLE} {ARTICLE} {ARTICLE}"
+
+
+def plain_density_sum(root):
+    """The block with the largest sum of its children's densities, each computed from scratch."""
+
+    def texts(e):
+        return sum(len(p.strip()) if isinstance(p, str) else texts(p) for p in e.parts)
+
+    def tags(e, name=None):
+        return sum((name in (None, c.name)) + tags(c, name) for c in e.children())
+
+    def linked(e):
+        return texts(e) if e.name == "a" else sum(linked(c) for c in e.children())
+
+    def density(e):
+        chars, links = texts(e), linked(e)
+        if not chars:
+            return 0
+        base = math.log(chars / max(chars - links, 1) * links + linked(root) / max(texts(root), 1) * chars + math.e)
+        return chars / max(tags(e), 1) * math.log(max(chars / max(links, 1) * max(tags(e), 1) / max(tags(e, "a"), 1), 1)) / max(math.log(base), 1)
+
+    def every(e):
+        return [e, *(x for c in e.children() for x in every(c))]
+
+    return {id(e): (density(e), sum(density(c) for c in e.children()) or density(e)) for e in every(root)}
+
+
+def test_densities_equal_plain_version():
+    rng = random.Random(2)
+
+    def block(depth):
+        if depth == 0 or rng.random() < 0.3:
+            return "<p>" + "word " * rng.randrange(1, 40) + ("<a href=x>link text</a>" if rng.random() < 0.4 else "") + "</p>"
+        return "<div>" + "".join(block(depth - 1) for _ in range(rng.randrange(1, 5))) + "</div>"
+
+    for _ in range(30):
+        root = parse(block(4))
+        measure(root)
+        want = plain_density_sum(root)
+        todo = [root]
+        while todo:
+            element = todo.pop()
+            todo += element.children()
+            if element.name != "a" and all(c.name != "a" for c in element.children()):
+                assert (element.density, element.total) == pytest.approx(want[id(element)])
+
+
 def test_very_deep_and_long_pages():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
     assert len(main_text("<p>" + "word " * 100_000)) == 499_999
