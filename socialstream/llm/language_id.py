@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from socialstream.llm.word_hashes import LOWER, TextBlock, text_blocks
 
@@ -165,3 +166,26 @@ def predict_languages(docs: DataFrame, model: Discriminator, id_col: str = "doc_
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     return rows.mapInArrow(predict, f"`{id_col}` {kind}, lang_pred string, score double")
+
+
+def keep_known_languages(docs: DataFrame, model: Discriminator, text_col: str = "text", least_score: float = 0.5, sure_chars: int = 100) -> DataFrame:
+    """The rows whose text is in a learned language, with all their columns.
+
+    A text without a letter goes.  So does one of at least ``sure_chars`` characters whose score is
+    below ``least_score``, as for languages that were not learned; a shorter text says too little to
+    be turned away.  If nothing was learned, every text with a letter stays.  Each row is judged
+    by itself, whatever its id.
+    """
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("long", F.char_length("text") >= sure_chars)
+    if not model.names:
+        return rows.select("row.*")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [model.predict(text_features(block))[1] for block in text_blocks(batch.column(1))]
+            known = np.concatenate([np.empty(0), *scores]) >= least_score
+            stays = known | ~batch.column(2).to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(stays, pa.bool_()))], ["row"])
+
+    return rows.mapInArrow(judge, StructType([rows.schema["row"]])).select("row.*")

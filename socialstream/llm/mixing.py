@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialstream.session import cut_lineage
@@ -52,6 +52,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
     )
 
 
+def _sizes(id_col: str, text_col: str, source_col: str) -> list[Column]:
+    """Columns ``id, source, size`` of a document."""
+    return [
+        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
+        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+    ]
+
+
 def mixing_plan(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -73,10 +81,12 @@ def mixing_plan(
     count as documents of their own.  Other columns are ignored; an empty table gives an
     empty result.
     """
-    sizes = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-    )
+    plan = _plan(docs.select(*_sizes(id_col, text_col, source_col)), weights, total_share, most_copies, seed)
+    return plan.select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _plan(sizes: DataFrame, weights: Sequence[float], total_share: float, most_copies: float, seed: int) -> DataFrame:
+    """Add ``source_size, target, copies`` to ``id, source, size`` rows."""
     sizes = cut_lineage(sizes)
     targets = cut_lineage(source_targets(sizes, weights, total_share, most_copies))
 
@@ -98,16 +108,28 @@ def mixing_plan(
     at = F.col("start") + F.col("place")
     copies = F.floor(at * F.col("expected") + F.col("offset")) - F.floor((at - 1) * F.col("expected") + F.col("offset"))
     return placed.join(starts, (placed["part"] == starts["part"]) & placed["source"].eqNullSafe(starts["source"])).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        "id", placed["source"], "size", "source_size", "target", copies.alias("copies")
     )
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mix_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: Sequence[float] = (5, 2, 1),
+    total_share: float = 1.5,
+    most_copies: float = 2.0,
+    seed: int = 0,
+) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as :func:`mixing_plan` says, with its columns.
 
-    Rows that repeat an id are all copied as often as the most copied one of them.
+    Rows that repeat an id are copied each by their own plan; only those with the same id, source
+    and size are all copied as often as the most copied one of them.
     """
-    plan = mixing_plan(docs, id_col=id_col, **options).groupBy(id_col).agg(F.max("copies").cast("int").alias("_copies"))
-    plan = cut_lineage(plan.where("_copies > 0"))
-    rows = docs.select(F.col(id_col).alias("id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    return rows.join(plan, F.col("id") == F.col(id_col)).select(F.explode(F.array_repeat("row", F.col("_copies"))).alias("row")).select("row.*")
+    sizes = _sizes(id_col, text_col, source_col)
+    plan = _plan(docs.select(*sizes), weights, total_share, most_copies, seed)
+    plan = cut_lineage(plan.groupBy("id", "source", "size").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0"))
+    rows = docs.select(*sizes, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    own = (rows["id"] == plan["id"]) & (rows["size"] == plan["size"]) & rows["source"].eqNullSafe(plan["source"])
+    return rows.join(plan, own).select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")

@@ -134,11 +134,45 @@ def test_languages_on_held_out_texts(spark):
 
 def test_unlabelled_corpus_keeps_every_text_with_a_letter(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
-    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    kept = corpus_pipeline.keep_languages(spark, unlabelled, "")
     assert kept.columns == docs.columns
     assert Counter(kept.collect()) == Counter(r for r in unlabelled.collect() if r.text and r.text.strip())
 
 
+def test_languages_are_judged_by_row(spark):
+    letters = {"en": ("thndrs", "aeo"), "de": ("chgbtz", "eiü"), "fr": ("lquxvm", "éèa"), "es": ("rñjlcd", "aoí")}
+    rng = random.Random(9)
+    text = lambda lang, n=60: " ".join("".join(rng.choice(sounds) for _ in range(3) for sounds in letters[lang]) for _ in range(n))
+    rows = [(i % 50, text(lang), lang, "s") for i in range(100) for lang in letters]
+    odd = [(1, "Привет, это обычный русский текст. " * 8, None, "s"), (1, None, None, "s"), (1, "12 34", None, "s"), (1, "Короткий", None, "s"), (None, text("en"), None, None)]
+    kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string, source string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter(rows + odd[3:])
+
+
+def test_pipeline_keeps_clean_texts_that_share_ids(spark, scratch):
+    texts = sentences(12, 60)
+    rows = [(i % 30, t, None, f"s{i // 30}", len(t)) for i, t in enumerate(texts)] + [(3, None, None, "s0", None), (4, texts[0], None, "s1", 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, scratch)
+    assert sorted(r.text for r in docs.collect()) == sorted(texts)
+    vocabulary = queries.default_vocabulary()
+    decoded = {r.text for r in decode_segmentations(corpus_pipeline.run(spark, scratch), vocabulary).collect()}
+    assert decoded <= set(texts) and len(decoded) > 50
+
+
+def test_mix_copies_rows_that_share_ids_by_their_source(spark):
+    rows = [(i, "w " * (5 + i % 7), s) for i in range(400) for s in ("a", "b", "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    words = Counter()
+    for r in mix_documents(docs).collect():
+        words[r.source] += len(r.text.split())
+    targets = {(r.source_size, r.target) for r in mixing_plan(docs).collect()}
+    size = sum(5 + i % 7 for i in range(400))
+    assert len(targets) == 3 and sorted(words.values()) == pytest.approx(sorted(t for _, t in targets), abs=15) and all(s == size for s, _ in targets)
+
+
 def test_near_duplicates_with_repeated_ids_are_dropped_by_row(spark):
     a, b, c = sentences(8, 3)
     rows = [(1, a), (2, b), (2, b), (3, a), (3, c), (4, c), (5, None)]
