@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialstream.llm.language_id import UNDETERMINED, learn_languages, predict_languages
+from socialstream.llm.language_id import keep_known_languages, learn_languages
 from socialstream.llm.minhash_dedup import near_duplicates
 from socialstream.llm.mixing import mix_documents
 from socialstream.llm.queries import default_vocabulary
@@ -20,16 +20,9 @@ from socialstream.llm.subword_sampling import sample_segmentations
 from socialstream.session import require_checkpoint_root
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: without text or without a letter.
-
-    Without any labelled text no language can be learned; then every text with a letter stays.
-    """
-    model = learn_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
-    if not model.names:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    rejected = predict_languages(docs, model).where(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop texts without a letter and longer texts in none of the corpus's labelled languages."""
+    return keep_known_languages(docs, learn_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,7 +56,7 @@ def segment(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_languages),
     ("near_duplicates", drop_near_duplicates),
     ("mix", mix_sources),
     ("segment", segment),
