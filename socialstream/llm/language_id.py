@@ -31,6 +31,7 @@ FAMILIES = {
 }
 UNDETERMINED = "und"
 FEATURES = 4096
+ROWS_AT_ONCE = 1024
 
 
 def text_features(block: TextBlock) -> np.ndarray:
@@ -176,16 +177,18 @@ def keep_known_languages(docs: DataFrame, model: Discriminator, text_col: str =
     be turned away.  If nothing was learned, every text with a letter stays.  Each row is judged
     by itself, whatever its id.
     """
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("long", F.char_length("text") >= sure_chars)
+    lettered = docs.where(F.col(f"`{text_col}`").rlike(r"\p{L}"))
     if not model.names:
-        return rows.select("row.*")
+        return lettered
+    rows = lettered.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), (F.char_length(f"`{text_col}`") >= sure_chars).alias("long"))
+    place = docs.columns.index(text_col)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.predict(text_features(block))[1] for block in text_blocks(batch.column(1))]
+            texts = text_blocks(batch.column(0).field(place), most_rows=ROWS_AT_ONCE)
+            scores = [model.predict(text_features(block))[1] for block in texts]
             known = np.concatenate([np.empty(0), *scores]) >= least_score
-            stays = known | ~batch.column(2).to_numpy(zero_copy_only=False)
+            stays = known | ~batch.column(1).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(stays, pa.bool_()))], ["row"])
 
     return rows.mapInArrow(judge, StructType([rows.schema["row"]])).select("row.*")

@@ -35,8 +35,8 @@ class TextBlock:
         return len(self.offsets) - 1
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut a text column into blocks of about ``block_bytes``; null texts are empty."""
+def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, most_rows: int | None = None) -> Iterator[TextBlock]:
+    """Cut a text column into blocks of about ``block_bytes``, and ``most_rows`` at most; null texts are empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.fill_null("").cast(pa.large_binary())
@@ -46,7 +46,7 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Te
     start = 0
     while start < len(column):
         end = int(np.searchsorted(offsets, offsets[start] + block_bytes, "right")) - 1
-        end = min(max(end, start + 1), len(column))
+        end = min(max(end, start + 1), len(column), start + (most_rows or len(column)))
         yield TextBlock(start, data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start])
         start = end
 
