@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from socialstream.llm.word_hashes import LOWER, TextBlock, text_blocks
 
@@ -180,15 +179,11 @@ def keep_known_languages(docs: DataFrame, model: Discriminator, text_col: str =
     lettered = docs.where(F.col(f"`{text_col}`").rlike(r"\p{L}"))
     if not model.names:
         return lettered
-    rows = lettered.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), (F.char_length(f"`{text_col}`") >= sure_chars).alias("long"))
-    place = docs.columns.index(text_col)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def known(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = text_blocks(batch.column(0).field(place), most_rows=ROWS_AT_ONCE)
-            scores = [model.predict(text_features(block))[1] for block in texts]
-            known = np.concatenate([np.empty(0), *scores]) >= least_score
-            stays = known | ~batch.column(1).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(stays, pa.bool_()))], ["row"])
+            scores = [model.predict(text_features(block))[1] for block in text_blocks(batch, most_rows=ROWS_AT_ONCE)]
+            yield pa.array(np.concatenate([np.empty(0), *scores]) >= least_score)
 
-    return rows.mapInArrow(judge, StructType([rows.schema["row"]])).select("row.*")
+    short = F.char_length(f"`{text_col}`") < sure_chars
+    return lettered.where(short | F.arrow_udf(known, "boolean")(F.col(f"`{text_col}`")))
