@@ -5,7 +5,9 @@ word and block of documents, the largest share that the word adds to a score the
 query, the sums of these shares bound the scores of every block.  As in block-max WAND (Ding
 and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011) only blocks whose
 bound exceeds the score of the k-th best document so far are opened, the most promising
-first, so the result is exact.
+first, so the result is exact.  Words found in a large part of the documents would make these
+bounds loose; their scores are computed for all documents of the shard at once instead, and
+the bounds add only the other words to them.
 
 Word statistics are taken over all documents before the shards are searched.  Scores from
 different shards are therefore comparable, and the best of the shards' results are the best
@@ -28,8 +30,12 @@ from socialstream.session import cut_lineage
 K1 = 1.2
 B = 0.75
 SHARD_DOCUMENTS = 16384
-BLOCK = 64
+BLOCK = 256
 FIRST_BLOCKS = 4
+QUERIES_AT_ONCE = 64
+# Words in at least this part of a shard's documents, and so many of them at most, are scored by a matrix.
+FREQUENT = 1 / 24
+MOST_FREQUENT = 512
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,43 +64,90 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 class ShardIndex:
-    """The inverted index of one shard."""
-
-    def __init__(self, ids: np.ndarray, words: list[np.ndarray], counts: list[np.ndarray], mean_length: float):
-        lengths = np.array([c.sum() for c in counts], np.float64)
-        sizes = np.array([len(w) for w in words])
-        # Documents that share their most frequent words lie in the same blocks.
-        order = np.argsort([int(w[c.argmax()]) if len(w) else 0 for w, c in zip(words, counts)], kind="stable")
-        self.ids, place = ids[order], np.empty(len(ids), np.int64)
-        place[order] = np.arange(len(ids))
-        doc, word, count = np.repeat(place, sizes), np.concatenate(words), np.concatenate(counts).astype(np.float64)
-        share = count * (K1 + 1) / (count + K1 * (1 - B + B * np.repeat(lengths, sizes) / mean_length))
-        by_word = np.lexsort((doc, word))
-        self.doc, self.share, word = doc[by_word].astype(np.int32), share[by_word], word[by_word]
+    """The inverted index of one shard.
+
+    Words found in a large part of the documents have their shares in a matrix, so one product
+    scores many queries; all other words have postings, with the largest share per block.
+    """
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray, mean_length: float):
+        documents = len(ids)
+        # Documents that share their most frequent word lie in the same blocks.
+        most_frequent, filled = np.zeros(documents, np.uint64), sizes > 0
+        if len(words):
+            key = (np.minimum(counts, (1 << 20) - 1).astype(np.uint64) << np.uint64(44)) | (words.view(np.uint64) >> np.uint64(20))
+            most_frequent[filled] = np.maximum.reduceat(key, (np.cumsum(sizes) - sizes)[filled])
+            del key
+        order = np.argsort(most_frequent & np.uint64((1 << 44) - 1), kind="stable")
+        place = _ranges((np.cumsum(sizes) - sizes)[order], sizes[order])
+        self.ids, sizes, words, counts = ids[order], sizes[order], words[place], counts[place]
+        del place
+        doc = np.repeat(np.arange(documents, dtype=np.int32), sizes)
+        lengths = np.bincount(doc, counts, minlength=documents)
+        by_word = np.argsort(words, kind="stable")
+        words, doc, counts = words[by_word], doc[by_word], counts[by_word]
+        del by_word
+        share = (K1 * (1 - B + B * lengths / mean_length))[doc]
+        share += counts
+        np.divide(counts, share, out=share)
+        share *= K1 + 1
+        del counts
+
+        first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]])) if len(words) else np.empty(0, np.int64)
+        self.words, found_in = words[first], np.diff(np.append(first, len(words)))
+        self.blocks = (documents + BLOCK - 1) // BLOCK
+        frequent = np.flatnonzero(found_in >= max(documents * FREQUENT, 1))
+        frequent = frequent[np.argsort(-found_in[frequent], kind="stable")[:MOST_FREQUENT]]
+        self.row = np.full(len(first), -1, np.int32)
+        self.row[frequent] = np.arange(len(frequent))
+        self.shares = np.zeros((len(frequent), self.blocks * BLOCK))
+        for row, word in enumerate(frequent):
+            own = slice(first[word], first[word] + found_in[word])
+            self.shares[row, doc[own]] = share[own]
+
         # An entry is one word in one block of documents.
+        listed = np.repeat(self.row < 0, found_in)
+        number = np.repeat(np.arange(len(first), dtype=np.int32), found_in)[listed]
+        self.doc, self.share = doc[listed], share[listed]
         block = self.doc // BLOCK
-        starts = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (block[1:] != block[:-1])])) if len(word) else np.empty(0, np.int64)
-        self.entry_start, self.entry_block = np.append(starts, len(word)), block[starts]
+        starts = np.flatnonzero(np.concatenate([[True], (number[1:] != number[:-1]) | (block[1:] != block[:-1])])) if len(number) else np.empty(0, np.int64)
+        self.entry_start, self.entry_block = np.append(starts, len(number)).astype(np.int32), block[starts]
         self.entry_most = np.maximum.reduceat(self.share, starts) if len(starts) else np.empty(0)
-        words_at = word[starts]
-        first = np.flatnonzero(np.concatenate([[True], words_at[1:] != words_at[:-1]])) if len(starts) else starts
-        self.words, self.word_start = words_at[first], np.append(first, len(starts))
-        self.blocks = (len(ids) + BLOCK - 1) // BLOCK
+        self.word_start = np.searchsorted(number[starts], np.arange(len(first) + 1))
+
+    def search(self, sizes: np.ndarray, words: np.ndarray, weights: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query, ids and scores of the best ``k`` documents; equal scores prefer the smaller id.
 
-    def search(self, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents; equal scores prefer the smaller id."""
+        Query ``i`` has the next ``sizes[i]`` of the words and their weights.
+        """
         at = np.searchsorted(self.words, words)
         at[at == len(self.words)] = 0
         known = self.words[at] == words if len(self.words) else np.zeros(len(words), bool)
-        at, weights = at[known], weights[known]
+        query, at, weights = np.repeat(np.arange(len(sizes)), sizes)[known], at[known], weights[known]
+        row = self.row[at]
+        frequent = row >= 0
+        places = query[frequent] * len(self.shares) + row[frequent]
+        asked = np.bincount(places, weights[frequent], minlength=len(sizes) * len(self.shares)).reshape(len(sizes), -1)
+        known_part = asked @ self.shares
+        most = known_part.reshape(len(sizes), self.blocks, BLOCK).max(axis=2)
+        query, at, weights = query[~frequent], at[~frequent], weights[~frequent]
+        ends = np.searchsorted(query, np.arange(len(sizes) + 1))
+        for i in range(len(sizes)):
+            own = slice(ends[i], ends[i + 1])
+            yield self._best(known_part[i], most[i], at[own], weights[own], k)
+
+    def _best(self, known_part: np.ndarray, most: np.ndarray, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best documents, given every document's score by frequent words and its maximum per block."""
         sizes = self.word_start[at + 1] - self.word_start[at]
         entries = _ranges(self.word_start[at], sizes)
         weights = np.repeat(weights, sizes)
         blocks = self.entry_block[entries]
-        bound = np.bincount(blocks, weights * self.entry_most[entries], minlength=self.blocks) * (1 + 1e-9)
+        bound = (most + np.bincount(blocks, weights * self.entry_most[entries], minlength=self.blocks)) * (1 + 1e-9)
         order = np.argsort(-bound, kind="stable")
         order = order[bound[order] > 0]
-        ids, scores, least, opened, step = np.empty(0, np.int64), np.empty(0), 0.0, 0, FIRST_BLOCKS
+        # The other words only add to a score, so k documents reach this one.
+        least = float(np.partition(known_part, -k)[-k]) if len(known_part) >= k else 0.0
+        ids, scores, opened, step = np.empty(0, np.int64), np.empty(0), 0, FIRST_BLOCKS
         while opened < len(order) and bound[order[opened]] >= least:
             now = order[opened : opened + step]
             now = now[bound[now] >= least]
@@ -105,12 +158,13 @@ class ShardIndex:
             part = entries[of_now]
             lengths = self.entry_start[part + 1] - self.entry_start[part]
             postings = _ranges(self.entry_start[part], lengths)
-            total = np.bincount(self.doc[postings], np.repeat(weights[of_now], lengths) * self.share[postings], minlength=len(self.ids))
+            total = np.bincount(self.doc[postings], np.repeat(weights[of_now], lengths) * self.share[postings], minlength=len(known_part))
+            total = np.where(np.repeat(chosen, BLOCK), total + known_part, 0.0)
             hits = np.flatnonzero(total >= max(least, 1e-300))
             ids, scores = np.concatenate([ids, self.ids[hits]]), np.concatenate([scores, total[hits]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            least = scores[-1] if len(scores) == k else 0.0
+            least = max(least, scores[-1]) if len(scores) == k else least
         return ids, scores
 
 
@@ -119,29 +173,35 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
 
 
-def _search_shards(k: int, mean_length: float):
+def _search_shards(k: int, documents: int, mean_length: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, index, held = None, None, []
         for batch in batches:
-            numbers, queries, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            sizes = batch.column(3).value_lengths().to_numpy()
-            ends = np.cumsum(sizes)
-            words, values = (batch.column(i).flatten().to_numpy() for i in (3, 4))
+            numbers, asks, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            sizes = batch.column(3).value_lengths().to_numpy().astype(np.int64)
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            words, counts, known_in = (batch.column(i).flatten().to_numpy() for i in (3, 4, 5))
+            asked_before = np.concatenate([[0], np.cumsum(np.where(asks, sizes, 0))])
+            runs = np.flatnonzero((numbers[1:] != numbers[:-1]) | (asks[1:] != asks[:-1])) + 1
             found = []
-            for i in range(batch.num_rows):
-                if numbers[i] != shard:
-                    shard, index, held = numbers[i], None, []
-                own = slice(ends[i] - sizes[i], ends[i])
-                if not queries[i]:
-                    held.append((ids[i], words[own], values[own]))
+            for a, b in zip([0, *runs], [*runs, batch.num_rows]):
+                if numbers[a] != shard:
+                    shard, index, held = numbers[a], None, []
+                if not asks[a]:
+                    held.append((ids[a:b].copy(), sizes[a:b], words[ends[a] : ends[b]].copy(), counts[ends[a] : ends[b]].copy()))
                     continue
                 if index is None:
                     if not held:
                         continue
-                    index = ShardIndex(np.array([h[0] for h in held]), [h[1] for h in held], [h[2] for h in held], mean_length)
-                    held = []
-                best, scores = index.search(words[own], values[own], k)
-                found.append((np.full(len(best), ids[i]), best, scores))
+                    parts, held = [np.concatenate(x) for x in zip(*held)], []
+                    index = ShardIndex(*parts, mean_length)
+                    del parts
+                for first in range(a, b, QUERIES_AT_ONCE):
+                    last = min(first + QUERIES_AT_ONCE, b)
+                    own, n = slice(ends[first], ends[last]), known_in[asked_before[first] : asked_before[last]]
+                    weights = counts[own] * np.log1p((documents - n + 0.5) / (n + 0.5))
+                    for query, (best, scores) in zip(ids[first:last], index.search(sizes[first:last], words[own], weights, k)):
+                        found.append((np.full(len(best), query), best, scores))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["query_id", "id", "score"])
 
@@ -156,8 +216,8 @@ def top_documents(
     Both tables have ``id_col`` and ``text_col``; every word of a query counts, as often as it
     occurs.  Only documents that share a word with the query are found, so a query may have fewer
     than ``k`` results, and one that is null or without words has none.  Equal scores are ranked
-    by id.  Rows that repeat an id are documents, or queries, of their own; a query's results
-    are then merged.  Other columns are ignored; an empty table gives an empty result.
+    by id.  Documents that repeat an id are documents of their own; queries that repeat an id
+    are one query with the words of all.  Other columns are ignored; an empty table gives an empty result.
     """
     def columns(rows: DataFrame) -> DataFrame:
         return rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -170,13 +230,13 @@ def top_documents(
 
     asked = columns(queries).mapInArrow(_word_counts, "id bigint, words array<bigint>, counts array<int>")
     asked = asked.select("id", F.inline(F.arrays_zip("words", "counts"))).join(frequencies, F.col("words") == F.col("word"))
-    weight = F.col("counts") * F.log1p((documents - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    asked = cut_lineage(asked.groupBy("id").agg(F.collect_list("word").alias("words"), F.collect_list(weight).alias("weights")))
+    asked = asked.groupBy("id").agg(F.collect_list(F.struct("word", "counts", F.col("n").cast("int").alias("n"))).alias("asked"))
+    asked = cut_lineage(asked.select("id", *(F.col(f"asked.{name}").alias(name) for name in ("word", "counts", "n"))))
 
-    dealt = counted.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "words", F.col("counts").cast("array<double>").alias("values"))
-    copies = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "id", "words", F.col("weights").alias("values"))
-    found = dealt.unionByName(copies).repartition("shard").sortWithinPartitions("shard", "asks").mapInArrow(
-        _search_shards(k, mean_length), "query_id bigint, id bigint, score double"
+    dealt = counted.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "words", "counts", F.array().cast("array<int>").alias("known_in"))
+    copies = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "id", F.col("word").alias("words"), "counts", F.col("n").alias("known_in"))
+    found = dealt.unionByName(copies).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "asks").mapInArrow(
+        _search_shards(k, documents, mean_length), "query_id bigint, id bigint, score double"
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
