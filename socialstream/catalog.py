@@ -110,6 +110,8 @@ BATCH_QUERIES: dict[str, Query] = {
     "friendship_clustering": graph_queries.friendship_clustering,
     "friendship_cores": graph_queries.friendship_cores,
     "user_influence": graph_queries.user_influence,
+    "related_posts": graph_queries.related_posts,
+    "return_digest": graph_queries.return_digest,
     "thread_depth_profile": graph_queries.thread_depth_profile,
     "reply_latency_quantiles": graph_queries.reply_latency_quantiles,
     # Sketches and forecasts.

@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 from socialstream.session import cut_lineage
 
 
-def answer_edges(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """``source, target, answers`` between different users, from accepted rows.
-
-    The author of a text is the user of its first delivery; answers to unknown texts are left out.
-    """
+def text_authors(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """``kind, text_id, target``: the author of every post and comment, which is the user of its first delivery."""
     first = lambda rows, kind, key: rows.groupBy(F.lit(kind).alias("kind"), F.col(key).alias("text_id")).agg(F.min_by("user_id", "delivery_id").alias("target"))
-    authors = cut_lineage(first(posts, "post", "post_id").unionByName(first(comments, "comment", "comment_id")))
+    return cut_lineage(first(posts, "post", "post_id").unionByName(first(comments, "comment", "comment_id")))
+
+
+def with_answered_text(comments: DataFrame) -> DataFrame:
+    """Add ``kind, text_id``: the post or comment that each comment answers."""
     direct = F.col("comment_replied").isNull()
-    answers = comments.select(
-        F.when(direct, "post").otherwise("comment").alias("kind"), F.when(direct, F.col("post_commented")).otherwise(F.col("comment_replied")).alias("text_id"),
-        F.col("user_id").alias("source"),
-    ).groupBy("kind", "text_id", "source").agg(F.count(F.lit(1)).alias("answers"))
+    return comments.select(
+        "*", F.when(direct, "post").otherwise("comment").alias("kind"), F.when(direct, F.col("post_commented")).otherwise(F.col("comment_replied")).alias("text_id")
+    )
+
+
+def answer_edges(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """``source, target, answers`` between different users, from accepted rows; answers to unknown texts are left out."""
+    authors = text_authors(posts, comments)
+    answers = with_answered_text(comments).groupBy("kind", "text_id", F.col("user_id").alias("source")).agg(F.count(F.lit(1)).alias("answers"))
     known = answers.join(authors, ["kind", "text_id"]).where("source != target")
     return known.groupBy("source", "target").agg(F.sum("answers").alias("answers"))
 
