@@ -3,8 +3,8 @@
 A list changes over time: entries are added and removed.  Its dated changes become intervals
 in which an entry is valid, and every capture is matched with the interval that holds its
 fetch time.  An entry names a host, with all hosts below it, or a host and the start of a
-path; so a capture is looked up under its own host, every host above it and every start of
-its path, whatever their number.
+path; so a capture is looked up under its own host, every host above it and the starts of its
+path.  Only starts as long as some entry's path are built, so a very long URL stays small.
 
 The intervals are checkpointed before the join, so that adaptive execution may split a host
 that holds a large part of all captures.
@@ -26,13 +26,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.lower(F.rtrim(host, F.lit("."))), path
 
 
-def lookup_keys(url: Column) -> Column:
-    """Every host at or above the URL's host, and its host with every start of its path."""
+def lookup_keys(url: Column, depths: Column) -> Column:
+    """Every host at or above the URL's host, and its host with the starts of its path that have ``depths`` steps."""
     host, path = host_and_path(url)
     labels = F.split(host, r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     steps = F.filter(F.split(path, "/"), lambda s: s != "")
-    paths = F.transform(steps, lambda s, i: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, 1, i + 1), "/")))
+    paths = F.transform(F.filter(depths, lambda n: n <= F.size(steps)), lambda n: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, 1, n), "/")))
     return F.when(F.length(host) > 0, F.array_distinct(F.concat(hosts, paths)))
 
 
@@ -68,8 +68,10 @@ def check_urls(captures: DataFrame, changes: DataFrame, id_col: str = "page_id",
     gives no matches.
     """
     intervals = cut_lineage(validity_intervals(changes))
+    steps = intervals.select((F.size(F.split("entry", "/")) - 1).alias("steps")).where("steps > 0").distinct().sort("steps")
+    depths = F.array(*(F.lit(r["steps"]) for r in steps.collect())).cast("array<int>")
     rows = captures.select(F.col(id_col), F.col(url_col), F.col(time_col))
-    keyed = rows.where(F.col(time_col).isNotNull()).select("*", F.explode(lookup_keys(F.col(url_col))).alias("_key"))
+    keyed = rows.where(F.col(time_col).isNotNull()).select("*", F.explode(lookup_keys(F.col(url_col), depths)).alias("_key"))
     active = (F.col("_key") == F.col("entry")) & (F.col(time_col) >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col(time_col) < F.col("valid_to"))
     )

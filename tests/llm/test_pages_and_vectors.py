@@ -128,6 +128,8 @@ def test_urls_match_entries_active_at_fetch_time(spark):
     got = {r.page_id: [tuple(m) for m in r.matches] for r in check_urls(rows, changes).collect()}
     bad, path = [("h", "bad.example")], [("p", "ok.example/a/b")]
     assert got == {1: [], 2: bad, 3: bad, 4: [], 5: bad, 6: path, 7: [], 8: [], 9: [], 10: []}
+    long = spark.createDataFrame([(1, "http://ok.example/a/b" + "/x" * 20_000, day(5))], "page_id int, url string, fetched_at timestamp")
+    assert [tuple(m) for m in check_urls(long, changes).first().matches] == path
     assert not check_urls(rows, changes.limit(0)).where("blocked").count() and not check_urls(rows.limit(0), changes).count()
 
 
