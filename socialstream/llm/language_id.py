@@ -126,16 +126,20 @@ def learn_languages(labelled: DataFrame, per_language: int = 1000, families: Map
     """Learn from ``id, text, lang`` rows; null languages and texts are left out.
 
     Each language gives the ``per_language`` texts whose ids have the smallest hashes, so
-    the sample is bounded and does not depend on the order of the rows.
+    the sample is bounded, also where rows share an id or have none, and does not depend on their order.
     """
     family_of = {name: family for family, names in families.items() for name in names}
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", "id", F.xxhash64("id").alias("place"))
-    by_hash = Window.partitionBy("lang").orderBy("place")
-    last = labelled.select("lang", "place").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
-    last = {r["lang"]: r["last"] for r in last.groupBy("lang").agg(F.max("place").alias("last")).sort("lang").collect()}
+    place = F.xxhash64("id")
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", place.alias("place"), F.shiftright(place, 44).alias("part"))
+    # Rows are counted per part of the hash range first, so only the first parts' rows are put in order.
+    counts = labelled.groupBy("lang", "part").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("part")) - F.col("n")
+    last = counts.withColumn("before", before).where(F.col("before") < per_language).groupBy("lang").agg(F.max("part").alias("last"))
+    last = {r["lang"]: r["last"] for r in last.sort("lang").collect()}
     names = list(last)
     limit = F.element_at(F.create_map(*(F.lit(x) for pair in last.items() for x in pair)), F.col("lang")) if last else F.lit(None)
-    sample = labelled.where(F.col("place") <= limit)
+    by_hash = Window.partitionBy("lang").orderBy("place", F.xxhash64("text"))
+    sample = labelled.where(F.col("part") <= limit).withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
     machines = {}
     if len(names) > 1:
         rows = sample.select("lang", "text", F.lit(0).alias("task")).groupBy("task").applyInArrow(_train_task(family_of), "name string, weights binary").collect()
