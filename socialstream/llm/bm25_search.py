@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from socialstream.llm.word_hashes import text_blocks, word_hashes
+from socialstream.llm.word_hashes import ranges, text_blocks, word_hashes
 from socialstream.session import cut_lineage
 
 K1 = 1.2
@@ -79,7 +79,7 @@ class ShardIndex:
             most_frequent[filled] = np.maximum.reduceat(key, (np.cumsum(sizes) - sizes)[filled])
             del key
         order = np.argsort(most_frequent & np.uint64((1 << 44) - 1), kind="stable")
-        place = _ranges((np.cumsum(sizes) - sizes)[order], sizes[order])
+        place = ranges((np.cumsum(sizes) - sizes)[order], sizes[order])
         self.ids, sizes, words, counts = ids[order], sizes[order], words[place], counts[place]
         del place
         doc = np.repeat(np.arange(documents, dtype=np.int32), sizes)
@@ -139,7 +139,7 @@ class ShardIndex:
     def _best(self, known_part: np.ndarray, most: np.ndarray, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The best documents, given every document's score by frequent words and its maximum per block."""
         sizes = self.word_start[at + 1] - self.word_start[at]
-        entries = _ranges(self.word_start[at], sizes)
+        entries = ranges(self.word_start[at], sizes)
         weights = np.repeat(weights, sizes)
         blocks = self.entry_block[entries]
         bound = (most + np.bincount(blocks, weights * self.entry_most[entries], minlength=self.blocks)) * (1 + 1e-9)
@@ -157,7 +157,7 @@ class ShardIndex:
             of_now = chosen[blocks]
             part = entries[of_now]
             lengths = self.entry_start[part + 1] - self.entry_start[part]
-            postings = _ranges(self.entry_start[part], lengths)
+            postings = ranges(self.entry_start[part], lengths)
             total = np.bincount(self.doc[postings], np.repeat(weights[of_now], lengths) * self.share[postings], minlength=len(known_part))
             total = np.where(np.repeat(chosen, BLOCK), total + known_part, 0.0)
             hits = np.flatnonzero(total >= max(least, 1e-300))
@@ -168,11 +168,6 @@ class ShardIndex:
         return ids, scores
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All positions of the ranges that begin at ``starts``, one after another."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
-
-
 def _search_shards(k: int, documents: int, mean_length: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, index, held = None, None, []

@@ -27,10 +27,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialstream.llm.word_hashes import TextBlock, mix, power_table, text_blocks
+from socialstream.llm.word_hashes import TextBlock, mix, power_table, ranges, text_blocks
 
 SPACE = "▁"
 _BASE = 0xD6E8FEB86659FD93
@@ -398,16 +399,35 @@ def sample_segmentations(
     return keyed.mapInArrow(segment, f"`{id_col}` {kind}, sample int, ids array<int>, log_prob double, inclusion double")
 
 
-def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
-    """The text of a segmentation."""
-    return b"".join([vocabulary.pieces[i] for i in ids])[1:].decode()
+def decode(segmentations: pa.ListArray, vocabulary: Vocabulary, block_pieces: int = 1 << 18) -> pa.Array:
+    """The texts of segmentations given as lists of piece ids; a null list gives a null text."""
+    data = np.frombuffer(b"".join(vocabulary.pieces), np.uint8)
+    lengths = np.array([len(p) for p in vocabulary.pieces])
+    starts = np.cumsum(lengths) - lengths
+    sizes = segmentations.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    ids, ends = segmentations.flatten().to_numpy(), np.cumsum(sizes)
+    texts, first = [pa.array([], pa.string())], 0
+    while first < len(sizes):
+        done = ends[first] - sizes[first]
+        last = max(int(np.searchsorted(ends, done + block_pieces, "right")), first + 1)
+        own = ids[done : ends[last - 1]]
+        start, length = starts[own], lengths[own]
+        # The space that encoding puts before a text goes.
+        begin = (ends[first:last] - sizes[first:last] - done)[sizes[first:last] > 0]
+        start[begin] += 1
+        length[begin] -= 1
+        offsets = np.concatenate([[0], np.cumsum(length)])[np.concatenate([[0], ends[first:last] - done])].astype(np.int32)
+        texts.append(pa.StringArray.from_buffers(last - first, pa.py_buffer(offsets), pa.py_buffer(data[ranges(start, length)])))
+        first = last
+    texts = pa.concat_arrays(texts)
+    return pc.if_else(segmentations.is_valid(), texts, None) if segmentations.null_count else texts
 
 
 def decode_segmentations(segmentations: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """Add the text that each row's piece ids stand for; null ids give a null text."""
 
-    @F.udf("string", useArrow=True)
-    def text_of(ids):
-        return None if ids is None else decode(ids, vocabulary)
+    def texts_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield decode(batch, vocabulary)
 
-    return segmentations.withColumn(text_col, text_of(ids_col))
+    return segmentations.withColumn(text_col, F.arrow_udf(texts_of, "string")(F.col(ids_col)))

@@ -51,6 +51,11 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, most_rows: int
         start = end
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``starts``, one after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
     h = h ^ (h >> np.uint64(30))

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from socialstream.llm.language_id import learn_languages, predict_languages
 from socialstream.llm.masked_lm import Shape, WindowNetwork, first_weights, pseudo_likelihood, score_texts, train_network
 from socialstream.llm.minhash_dedup import near_duplicates
 from socialstream.llm.mixing import mix_documents, mixing_plan
-from socialstream.llm.subword_sampling import decode_segmentations, sample_segmentations
+from socialstream.llm.subword_sampling import Vocabulary, decode, decode_segmentations, sample_segmentations
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, _copies int"
 
@@ -111,6 +112,20 @@ def test_segmentations_are_distinct_and_decode_exactly(docs):
     assert sorted(map(str, samples.collect())) == sorted(map(str, sample_segmentations(docs.repartition(7), vocabulary, samples=3).collect()))
 
 
+def test_decoding_in_blocks():
+    vocabulary = Vocabulary([b"", b" a", b" ", "é".encode(), b"bc"], np.zeros(5), np.ones(5, bool), np.zeros(256, np.int32))
+    rows = pa.array([[1, 3], None, [], [2, 4, 1], [2]], pa.list_(pa.int32()))
+    for pieces in (1, 2, 100):
+        assert decode(rows, vocabulary, pieces).to_pylist() == ["aé", None, "", "bc a", ""]
+        assert decode(rows[3:], vocabulary, pieces).to_pylist() == ["bc a", ""]
+
+
+def test_sample_of_languages_is_bounded_where_rows_share_ids(spark):
+    rows = [(None if i % 2 else 7, f"{'the thing' if i % 3 else 'das ding'} {i}", "en" if i % 3 else "de") for i in range(300)]
+    labelled = spark.createDataFrame(rows, "id bigint, text string, lang string")
+    assert learn_languages(labelled, per_language=20).names == ["de", "en"]
+
+
 def test_first_segmentation_follows_its_probability(spark):
     vocabulary = queries.default_vocabulary()
     rows = sample_segmentations(spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("the thing").alias("text")), vocabulary, samples=2).collect()
