@@ -29,7 +29,7 @@ from socialstream.session import cut_lineage
 
 K1 = 1.2
 B = 0.75
-SHARD_DOCUMENTS = 16384
+SHARD_DOCUMENTS = 12288
 BLOCK = 256
 FIRST_BLOCKS = 4
 QUERIES_AT_ONCE = 64
@@ -70,7 +70,10 @@ class ShardIndex:
     scores many queries; all other words have postings, with the largest share per block.
     """
 
-    def __init__(self, ids: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray, mean_length: float):
+    def __init__(self, parts: list[tuple[np.ndarray, ...]], mean_length: float):
+        """Of documents given as ``ids, sizes, words, counts`` in parts, which are emptied to free their memory."""
+        ids, sizes, words, counts = (np.concatenate(x) for x in zip(*parts))
+        parts.clear()
         documents = len(ids)
         # Documents that share their most frequent word lie in the same blocks.
         most_frequent, filled = np.zeros(documents, np.uint64), sizes > 0
@@ -96,10 +99,12 @@ class ShardIndex:
         first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]])) if len(words) else np.empty(0, np.int64)
         self.words, found_in = words[first], np.diff(np.append(first, len(words)))
         self.blocks = (documents + BLOCK - 1) // BLOCK
+        del words
         frequent = np.flatnonzero(found_in >= max(documents * FREQUENT, 1))
         frequent = frequent[np.argsort(-found_in[frequent], kind="stable")[:MOST_FREQUENT]]
         self.row = np.full(len(first), -1, np.int32)
         self.row[frequent] = np.arange(len(frequent))
+        distinct = len(first)
         self.shares = np.zeros((len(frequent), self.blocks * BLOCK))
         for row, word in enumerate(frequent):
             own = slice(first[word], first[word] + found_in[word])
@@ -107,13 +112,14 @@ class ShardIndex:
 
         # An entry is one word in one block of documents.
         listed = np.repeat(self.row < 0, found_in)
-        number = np.repeat(np.arange(len(first), dtype=np.int32), found_in)[listed]
+        number = np.repeat(np.arange(distinct, dtype=np.int32), found_in)[listed]
         self.doc, self.share = doc[listed], share[listed]
+        del doc, share, listed, first
         block = self.doc // BLOCK
         starts = np.flatnonzero(np.concatenate([[True], (number[1:] != number[:-1]) | (block[1:] != block[:-1])])) if len(number) else np.empty(0, np.int64)
         self.entry_start, self.entry_block = np.append(starts, len(number)).astype(np.int32), block[starts]
         self.entry_most = np.maximum.reduceat(self.share, starts) if len(starts) else np.empty(0)
-        self.word_start = np.searchsorted(number[starts], np.arange(len(first) + 1))
+        self.word_start = np.searchsorted(number[starts], np.arange(distinct + 1))
 
     def search(self, sizes: np.ndarray, words: np.ndarray, weights: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per query, ids and scores of the best ``k`` documents; equal scores prefer the smaller id.
@@ -188,9 +194,7 @@ def _search_shards(k: int, documents: int, mean_length: float):
                 if index is None:
                     if not held:
                         continue
-                    parts, held = [np.concatenate(x) for x in zip(*held)], []
-                    index = ShardIndex(*parts, mean_length)
-                    del parts
+                    index = ShardIndex(held, mean_length)
                 for first in range(a, b, QUERIES_AT_ONCE):
                     last = min(first + QUERIES_AT_ONCE, b)
                     own, n = slice(ends[first], ends[last]), known_in[asked_before[first] : asked_before[last]]
