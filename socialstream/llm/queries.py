@@ -14,7 +14,7 @@ from socialstream.llm.masked_lm import pseudo_likelihood
 from socialstream.llm.minhash_dedup import near_duplicates
 from socialstream.llm.mixing import mixing_plan
 from socialstream.llm.quality_votes import learn_quality, score_quality
-from socialstream.llm.subword_sampling import Vocabulary, decode_segmentations, sample_segmentations
+from socialstream.llm.subword_sampling import Vocabulary, sample_segmentations
 from socialstream.llm.vector_dedup import near_duplicate_vectors
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -36,8 +36,7 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled subword segmentations of every document, with inclusion scores and the text they decode to."""
-    vocabulary = default_vocabulary()
-    return decode_segmentations(sample_segmentations(_read(spark, folder, "documents"), vocabulary), vocabulary)
+    return sample_segmentations(_read(spark, folder, "documents"), default_vocabulary(), decoded=True)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

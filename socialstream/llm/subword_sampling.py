@@ -365,7 +365,7 @@ def segment_block(block: TextBlock, keys: np.ndarray, vocabulary: Vocabulary, ta
 
 
 def sample_segmentations(
-    docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, id_col: str = "doc_id", text_col: str = "text", seed: int = 0
+    docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, id_col: str = "doc_id", text_col: str = "text", seed: int = 0, decoded: bool = False
 ) -> DataFrame:
     """Distinct sampled segmentations of every whole text: ``id_col, sample, ids, log_prob, inclusion``.
 
@@ -374,6 +374,8 @@ def sample_segmentations(
     ``inclusion`` the chance that it is among the samples, given the value of the first
     one left out; dividing by it makes weighted sums unbiased.
 
+    With ``decoded`` a last column ``text`` holds the text that each segmentation's ids stand for.
+
     A text with fewer segmentations than ``samples`` returns them all.  A null or empty
     text has one, without pieces.  Rows that repeat a key and a text repeat its samples.
     Other columns are ignored; an empty table gives an empty result.
@@ -388,15 +390,15 @@ def sample_segmentations(
                 own = keys[block.first_row : block.first_row + block.rows]
                 rows, number, ids, log_probs, inclusion = zip(*segment_block(block, own, vocabulary, table, samples))
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.array(rows) + block.first_row)), pa.array(number, pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32))),
-                     pa.array(log_probs, pa.float64()), pa.array(inclusion, pa.float64())],
-                    [id_col, "sample", "ids", "log_prob", "inclusion"],
+                    [batch.column(0).take(pa.array(np.array(rows) + block.first_row)), pa.array(number, pa.int32()), ids,
+                     pa.array(log_probs, pa.float64()), pa.array(inclusion, pa.float64()), *([decode(ids, vocabulary)] if decoded else [])],
+                    [id_col, "sample", "ids", "log_prob", "inclusion", *(["text"] if decoded else [])],
                 )
 
     keyed = docs.select(F.col(id_col), F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"), F.col(text_col).cast("string").alias("text"))
-    return keyed.mapInArrow(segment, f"`{id_col}` {kind}, sample int, ids array<int>, log_prob double, inclusion double")
+    return keyed.mapInArrow(segment, f"`{id_col}` {kind}, sample int, ids array<int>, log_prob double, inclusion double" + (", text string" if decoded else ""))
 
 
 def decode(segmentations: pa.ListArray, vocabulary: Vocabulary, block_pieces: int = 1 << 18) -> pa.Array:

@@ -109,6 +109,7 @@ def test_segmentations_are_distinct_and_decode_exactly(docs):
     assert {r.doc_id for r in rows} == set(text)
     assert all(r.text == text[r.doc_id] and 0 <= r.inclusion <= 1 and r.log_prob <= 1e-9 for r in rows)
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows)
+    assert sorted(map(str, rows)) == sorted(map(str, sample_segmentations(docs, vocabulary, samples=3, decoded=True).collect()))
     assert sorted(map(str, samples.collect())) == sorted(map(str, sample_segmentations(docs.repartition(7), vocabulary, samples=3).collect()))
 
 
