@@ -34,14 +34,14 @@ PARQUET, JSON = Format("parquet"), Format("json")
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: str = FEED_SCHEMA, files_per_trigger: int = 1, fmt: Format = PARQUET
+    spark: SparkSession, path: str, schema: str = FEED_SCHEMA, files_per_trigger: int | None = 1, fmt: Format = PARQUET
 ) -> DataFrame:
-    """Stream the files landing in ``path`` (oldest first, a few per micro-batch)."""
+    """Stream the files landing in ``path`` (oldest first, a few per micro-batch, or with None all that have landed)."""
+    limit = {} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
         .option("recursiveFileLookup", "true")
-        .options(**fmt.options)
+        .options(**limit, **fmt.options)
         .format(fmt.name)
         .load(path)
     )

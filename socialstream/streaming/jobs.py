@@ -83,9 +83,12 @@ def ingest_stream(lines: DataFrame, feed: str, out: str, checkpoint: str, trigge
     return start(rows, checkpoint, f"ingest_{feed}", trigger=trigger, path=os.path.join(out, feed), partition_by=["outcome"])
 
 
-def read_ingested(spark, out: str, feed: str, files_per_trigger: int = 1) -> DataFrame:
+def read_ingested(spark, out: str, feed: str) -> DataFrame:
     """Stream of typed accepted rows written by :func:`ingest_stream` (``received_at`` included).
 
+    A micro-batch takes all that was ingested since the last one.  The files of one ingest batch are written
+    side by side, in no order; taken one by one, a later file's rows could make an earlier one's late.
+
     Reads the whole table, because its log of committed files lies at the top: a file that a batch
     left behind when it was stopped is not in the log and never counts.
     """
@@ -98,7 +101,6 @@ def read_ingested(spark, out: str, feed: str, files_per_trigger: int = 1) -> Dat
     schema = ", ".join(f"`{c}` {types.get(c, 'timestamp')}" for c in cols)
     return (
         spark.readStream.schema(f"{schema}, outcome string")
-        .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(os.path.join(out, feed))
         .where("outcome = 'accepted'")
         .drop("outcome")

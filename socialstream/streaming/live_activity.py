@@ -26,14 +26,14 @@ def author_notifications_stream(
     within: str = "24 hours",
     delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
-    splits: int = 16,
+    splits: int = 4,
 ) -> list[StreamingQuery]:
     """Tell authors when somebody else comments on their post soon after its posting.
 
     Writes ``author_id, post_id, comment_id, commenter_id, comment_ts`` to ``out/notifications``, each
     combination once.  Posts and comments wait for each other in the state until the time range rules
     a match out.  The comments of one post are spread over ``splits`` groups, and every post is
-    copied to all of them, so a hot post does not fill one task.
+    copied to all of them, so a hot post does not fill one task.  These copies are most of the state.
     """
     posts = accepted_rows(post_lines, "post").select(
         F.col("ts").alias("post_ts"), "post_id", F.col("user_id").alias("author_id"), F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split")
