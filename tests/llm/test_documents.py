@@ -256,6 +256,11 @@ def test_search_matches_full_scoring(docs):
             assert [s for _, s in sorted(got.get(doc_id, []))] == pytest.approx(sorted((s for s in scores if s > 0), reverse=True)[:5])
 
 
+def test_search_results_do_not_depend_on_parts_and_shards(docs):
+    found = [sorted(map(tuple, top_documents(docs, docs.where("doc_id % 9 = 0"), 3, parts=n, shard_documents=size).collect())) for n, size in ((1, 7), (3, 1000))]
+    assert [r[:3] for r in found[0]] == [r[:3] for r in found[1]] and len(found[0]) > 20
+
+
 def test_empty_tables_give_empty_results(docs):
     none, vocabulary = docs.limit(0), queries.default_vocabulary()
     for result in (near_duplicates(none), mixing_plan(none), mix_documents(none), sample_segmentations(none, vocabulary), top_documents(none, none)):
