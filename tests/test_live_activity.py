@@ -9,7 +9,8 @@ import random
 from socialstream.operators import ingest as ing
 from socialstream.operators.activity import user_actions
 from socialstream.operators.sessions import user_sessions
-from socialstream.streaming.io import await_all, read_stream
+from socialstream.streaming.io import await_all, read_stream, start
+from socialstream.streaming.jobs import ingest_stream, read_ingested
 from socialstream.streaming.live_activity import author_notifications_stream, online_users, user_sessions_stream
 from tests.helpers import T0, deliveries, land, rows_of
 
@@ -71,3 +72,13 @@ def test_sessions_merge_over_late_lines(spark, scratch):
         for m in range(int(first.timestamp()) // 60, int(last.timestamp()) // 60 + 1):
             minutes[m] = minutes.get(m, 0) + 1
     assert {int(r["minute_start"].timestamp()) // 60: r["online_users"] for r in online_users(spark, f"{scratch}/out").collect()} == minutes
+
+
+def test_one_batch_takes_all_ingested_files(spark, scratch):
+    """The files of one ingest batch have no order, so none may be left for a later batch."""
+    for i in range(3):
+        land(spark, deliveries(spark, [f"{stamp(60 * i)}|{i}|1|text|ann"], start_id=i + 1), f"{scratch}/post", i)
+    await_all([ingest_stream(read_stream(spark, f"{scratch}/post", files_per_trigger=None), "post", f"{scratch}/typed", f"{scratch}/ck")])
+    sizes = []
+    await_all([start(read_ingested(spark, f"{scratch}/typed", "post"), f"{scratch}/ck", "read", foreach_batch=lambda rows, _: sizes.append(rows.count()))])
+    assert sizes == [3]
