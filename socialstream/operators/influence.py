@@ -69,10 +69,12 @@ def influence(edges: DataFrame, passed_on: float = 0.85, tolerance: float = 0.00
         if bounds.agg(F.max((F.col("above") - F.col("below")) / (F.col("score") + F.col("below")))).first()[0] <= 2 * tolerance:
             state = bounds.withColumn("score", F.col("score") + (F.col("above") + F.col("below")) / 2)
             break
-        flow = edges.join(state.where("sent > 0").select(F.col("user_id").alias("source"), (F.col("step") / F.col("sent")).alias("share")), "source")
+        # Merge joins: a broadcast would send the scores through the driver in every round.
+        shares = state.where("sent > 0").select(F.col("user_id").alias("source"), (F.col("step") / F.col("sent")).alias("share"))
+        flow = edges.join(shares.hint("merge"), "source")
         flow = flow.groupBy(F.col("target").alias("user_id")).agg(F.sum(F.col("share") * F.col("answers")).alias("flow"))
         step = passed_on * (F.coalesce("flow", F.lit(0.0)) + (spread or 0.0) / total)
-        state = cut_lineage(state.join(flow, "user_id", "left").withColumn("next", step).select(
+        state = cut_lineage(state.join(flow.hint("merge"), "user_id", "left").withColumn("next", step).select(
             "user_id", "sent", "received", (F.col("score") + F.col("next")).alias("score"), F.col("next").alias("step"),
             F.when(F.col("step") > 0, F.col("next") / F.col("step")).when(F.col("next") > 0, float("inf")).alias("ratio"),
         ))

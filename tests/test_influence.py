@@ -47,6 +47,19 @@ def test_influence_equals_dense_solution(spark, edges):
     assert all(found[u]["answers"] == sum(n for _, b, n in edges if b == u) for u in exact)
 
 
+def test_scores_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def kept(rows):
+        saved = rows.checkpoint()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return saved
+
+    monkeypatch.setattr("socialstream.operators.influence.cut_lineage", kept)
+    influence(spark.createDataFrame(random_graph(60, 150, 1), EDGES)).collect()
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan.split("Initial Plan")[0] for plan in plans)
+
+
 def test_no_answers(spark):
     assert influence(spark.createDataFrame([], EDGES)).count() == 0
 
