@@ -42,20 +42,23 @@ def range_parts(df: DataFrame, order: Sequence[str], partitions: int | None = No
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, 3 and so on without gaps within ``keys``, in ascending ``order``, nulls first.
 
-    Rows with equal order columns are numbered in any order.
+    Rows with equal order columns are numbered in any order.  ``keys`` have few distinct values.  The rows,
+    which may be wide, are shuffled once: ids given in sorted partitions count on from the first of each key.  The result's
+    partitions follow each other in the order of ``keys`` and ``order``.
     """
     keys = list(keys)
-    ranged, _ = range_parts(df, [*keys, *order], partitions)
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    ranged = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    ranged = cut_lineage(ranged.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     previous = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = counts.select(*keys, "_part", F.coalesce(F.sum("_n").over(previous), F.lit(0)).alias("_earlier"))
-    in_part = Window.partitionBy(*keys, "_part").orderBy(*order)
-    return (
-        ranged.withColumn("_local", F.row_number().over(in_part))
-        .join(earlier, [*keys, "_part"])
-        .withColumn(name, F.col("_earlier") + F.col("_local"))
-        .drop("_part", "_earlier", "_local")
+    counts = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = counts.select(
+        *(F.col(key).alias(f"_of_{key}") for key in keys), F.col("_part").alias("_of_part"), (F.coalesce(F.sum("_n").over(previous), F.lit(0)) - F.col("_first") + 1).alias("_offset")
     )
+    same = F.col("_part") == F.col("_of_part")
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"_of_{key}"))
+    return ranged.join(F.broadcast(earlier), same).select(*df.columns, (F.col("_id") + F.col("_offset")).alias(name))
 
 
 def max_before(

@@ -65,9 +65,11 @@ def run_replay_dataset_job(spark: SparkSession, folder: str, out: str, overwrite
 
     :func:`socialstream.sources.feeds.read_in_order` reads a dataset back with its positions.
     """
-    replay = store_table(replay_dataset(spark, folder), output_path(out, "replay"), overwrite, partition_by=["feed"])
+    numbered = replay_dataset(spark, folder)
+    replay = store_table(numbered, output_path(out, "replay"), overwrite, partition_by=["feed"])
     for feed in FEED_TABLES:
-        ordered = replay.where(F.col("feed") == feed).repartitionByRange("position").sortWithinPartitions("position")
+        # Numbered rows lie in partitions that follow each other in position order.
+        ordered = numbered.where(F.col("feed") == feed).sortWithinPartitions("position")
         write_text(ordered, output_path(out, f"text/{feed}"), overwrite=overwrite, line_end="\n")
     return replay
 

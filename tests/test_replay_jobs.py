@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from socialstream.operators.arrival import number_rows
 from socialstream.operators.documents import to_documents
 from socialstream.plans import replay_jobs
 from socialstream.sinks.document_store import read_store
@@ -69,3 +70,11 @@ def test_corrections_replace_stored_documents_once(spark, scratch):
     assert rows_of(channels.select("channel", F.col("body").alias("final_line"))) == rows_of(found, ["channel", "final_line"])
     replay_jobs.run_late_corrections_job(spark, folder, os.path.join(scratch, "run2"), store=store)
     assert rows_of(read_store(spark, store)) == current
+
+
+def test_numbering_does_not_shuffle_rows_again(spark):
+    rows = spark.createDataFrame([(i % 2, 9 - i, "text") for i in range(10)], "feed int, ts int, line string")
+    numbered = number_rows(rows, ["feed"], ["ts"], "position", partitions=3)
+    assert sorted((r.feed, r.ts, r.position) for r in numbered.collect()) == [(f, t, n + 1) for f in (0, 1) for n, t in enumerate(range(1 - f, 10, 2))]
+    shuffles = [x for x in numbered._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window" in x]
+    assert shuffles and not any("ts" in x or "line" in x for x in shuffles)
