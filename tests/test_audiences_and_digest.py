@@ -22,6 +22,16 @@ def test_related_posts_equal_all_pairs(spark):
         assert all(r["similarity"] == r["shared_users"] / r["all_users"] for r in got)
 
 
+def test_pairs_of_posts_stay_in_their_task(spark):
+    """Each of 60 users comments on the same 60 posts: 1770 pairs per user, and not one of them is shuffled before it is counted."""
+    rows = spark.range(3600).selectExpr("id % 60 AS post_id", "id DIV 60 AS user_id")
+    plan = related_posts(rows)._jdf.queryExecution().executedPlan().toString()
+    made = plan.index("Generate explode(others")
+    counted = plan.rindex("HashAggregate(keys=[one", 0, made)
+    assert "Exchange" not in plan[counted:made]
+    assert related_posts(rows).count() == 1770
+
+
 def test_missed_answers_lie_between_sessions(spark):
     at = lambda text: f"2026-01-{text}:00"
     sessions = [(1, "05 10:00", "05 11:00"), (1, "05 15:00", "05 15:00"), (1, "08 09:00", "08 09:30"), (2, "05 10:00", "05 10:00")]
