@@ -5,6 +5,7 @@ All take the distinct pairs of different friends (:func:`friend_pairs`).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,14 +53,21 @@ def friendship_cores(pairs: DataFrame) -> DataFrame:
     network node", 2016).  Friends are counted per number first, so nobody's friends are
     sorted one by one.
     """
+    spark = pairs.sparkSession
     friends = cut_lineage(_both_ways(pairs))
     cores = cut_lineage(friends.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("core_number")))
-    changed = not cores.isEmpty()
+    # Kept where their friend's number will arrive, so that a round sends each friendship once, as a number.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    friends = friends.repartition(parts, "friend_id").persist(StorageLevel.MEMORY_AND_DISK)
+    changed = friends.count() > 0  # fills it, as only then its place is known to later joins
     while changed:
-        numbers = friends.join(cores.withColumnRenamed("user_id", "friend_id"), "friend_id").groupBy("user_id", "core_number").agg(F.count(F.lit(1)).alias("n"))
+        numbers = friends.join(cores.withColumnRenamed("user_id", "friend_id"), "friend_id").select("user_id", "core_number")
+        # Dealt by user alone, all steps below find a user's numbers in one place.
+        counts = numbers.repartition(parts, "user_id").groupBy("user_id", "core_number").agg(F.count(F.lit(1)).alias("n"))
         as_many = F.sum("n").over(Window.partitionBy("user_id").orderBy(F.desc("core_number")))
-        lowered = numbers.withColumn("h", F.least("core_number", as_many)).groupBy("user_id").agg(F.max("h").cast("int").alias("h"))
+        lowered = counts.withColumn("h", F.least("core_number", as_many)).groupBy("user_id").agg(F.max("h").cast("int").alias("h"))
         cores = cut_lineage(cores.join(lowered, "user_id").select("user_id", F.least("core_number", "h").alias("core_number"), (F.col("h") < F.col("core_number")).alias("lower")))
         changed = not cores.where("lower").isEmpty()
         cores = cores.drop("lower")
+    friends.unpersist()
     return cores

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from socialstream.operators import circles
 from socialstream.operators.circles import friend_pairs, friendship_clustering, friendship_cores
 from socialstream.operators.trending import trending_posts
 from socialstream.plans import published_jobs
@@ -76,6 +77,23 @@ def test_circles_equal_brute_force(spark, seed):
     assert not friends
 
 
+def test_core_rounds_do_not_shuffle_friendships_to_find_numbers(spark, monkeypatch):
+    plans, cut = [], circles.cut_lineage
+    monkeypatch.setattr(circles, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        friendship_cores(friend_pairs(friendships(spark, [(a, a + 1) for a in range(9)]))).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    rounds = [plan.splitlines() for plan in plans[2:]]
+    assert len(rounds) > 1
+    for lines in rounds:
+        kept = next(i for i, line in enumerate(lines) if "InMemoryTableScan" in line)
+        join = max(i for i in range(kept) if "Join" in lines[i])
+        assert not any("Exchange" in line for line in lines[join:kept])
+
+
 def test_nobody_has_friends(spark):
     nobody = friend_pairs(friendships(spark, []))
     assert friendship_cores(nobody).count() == friendship_clustering(nobody).count() == 0
