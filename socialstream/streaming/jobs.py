@@ -7,18 +7,19 @@ lines go to a quarantine query.  Event time comes with a watermark
 (48 hours by default) on each input before any union, so with several
 inputs the slowest one holds windows open.
 
-Windowed results are emitted once, when a window is final: each window
-length is one stateful aggregation in append mode, and ``foreachBatch``
-then ranks or totals the windows that closed in that batch.  All rows of a
-window are released in the same batch, because the watermark passes its end
-at once, so batch ranking per micro-batch is exact.
+Windowed results are emitted once, when a window is final.  The state store
+holds one row per open window and tells when the watermark has passed it;
+what the window counts lies in a table beside the checkpoint, which grows by
+one part per batch.  ``foreachBatch`` counts, ranks and writes the windows
+that closed in that batch, so a line costs no lookup in the state.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -107,17 +108,73 @@ def read_ingested(spark, out: str, feed: str) -> DataFrame:
     )
 
 
-def windowed_counts(
-    events: DataFrame, keys: list[str], channels: Mapping[str, int], name: str, ts: str = "ts"
-) -> DataFrame:
-    """Rows per channel window and key, one append-mode aggregation per window length."""
-    parts = [
-        events.groupBy(F.window(ts, f"{seconds} seconds").alias("w"), *keys)
-        .agg(F.count(F.lit(1)).alias(name))
-        .select(F.lit(channel).alias("channel"), F.col("w.start").alias("window_start"), *keys, name)
+def _lines_and_closed_windows(events: DataFrame, keys: list[str], channels: Mapping[str, int], ts: str) -> DataFrame:
+    """Every event as ``slot, *keys``, and a row ``channel, slot`` for each window the watermark has passed.
+
+    A slot is the longest time span that divides all window lengths.
+    """
+    lines = events.select(F.lit(None).cast("string").alias("channel"), window_start(ts, math.gcd(*channels.values())).alias("slot"), *keys)
+    no_keys = [F.lit(None).cast(lines.schema[key].dataType).alias(key) for key in keys]
+    closed = [
+        events.groupBy(F.window(ts, f"{seconds} seconds").alias("w"))
+        .agg(F.count(F.lit(1)))
+        .select(F.lit(channel).alias("channel"), F.col("w.start").alias("slot"), *no_keys)
         for channel, seconds in channels.items()
     ]
-    return union_activity(*parts)
+    return union_activity(lines, *closed)
+
+
+def _counts_of_closed(batch: DataFrame, batch_id: int, table: str, keys: list[str], channels: Mapping[str, int], name: str) -> DataFrame:
+    """Add the batch's lines to ``table`` and count those of the windows that closed: ``channel, window_start, *keys, name``.
+
+    The table has a folder per period of the longest window, so only the periods of closed windows are read.
+    """
+    period = F.floor(F.unix_seconds("slot") / max(channels.values())).alias("period")
+    write_batch(batch.where("channel IS NULL").select("slot", *keys, period), table, batch_id, ["period"])
+    closed = batch.where("channel IS NOT NULL")
+    periods = [row.period for row in closed.select(period).distinct().collect()]
+    if not periods:
+        return closed.select("channel", F.col("slot").alias("window_start"), *keys, F.lit(0).cast("long").alias(name))
+    lines = batch.sparkSession.read.option("basePath", table).parquet(*[f"{table}/period={number}" for number in periods])
+    windows = F.array(*[
+        F.struct(F.lit(channel).alias("channel"), window_start("slot", seconds).alias("window_start")) for channel, seconds in channels.items()
+    ])
+    return (
+        lines.where(F.col("batch_id") <= batch_id)
+        .select(*keys, F.inline(windows))
+        .join(F.broadcast(closed.select("channel", F.col("slot").alias("window_start"))), ["channel", "window_start"], "left_semi")
+        .groupBy("channel", "window_start", *keys)
+        .agg(F.count(F.lit(1)).alias(name))
+    )
+
+
+def start_windowed_counts(
+    events: DataFrame,
+    keys: list[str],
+    channels: Mapping[str, int],
+    name: str,
+    write: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    query: str,
+    trigger: dict | None = None,
+    ts: str = "ts",
+) -> StreamingQuery:
+    """Count events per channel window and key, and call ``write(counts, batch_id)`` with the windows that closed.
+
+    Each window comes once, whole, in the batch in which the watermark passes its end.  Lines that come
+    after that count only for longer windows that are still open.  A batch repeated after a stop replaces
+    its own part of the table of lines.
+    """
+    table = os.path.join(checkpoint, f"{query}_lines")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write(_counts_of_closed(batch, batch_id, table, keys, channels, name), batch_id)
+        finally:
+            batch.unpersist()
+
+    return start(_lines_and_closed_windows(events, keys, channels, ts), checkpoint, query, trigger=trigger, foreach_batch=count)
 
 
 def _write_channels(lines: DataFrame, out: str, batch_id: int, messages: Format) -> None:
@@ -153,10 +210,10 @@ def top_posts_stream(
 ) -> list[StreamingQuery]:
     """Hourly, daily and weekly top-k posts by direct comments, emitted as windows close."""
     direct = direct_comments(accepted_rows(comment_lines, "comment")).select("ts", "post_id").withWatermark("ts", delay)
-    counts = windowed_counts(direct, ["post_id"], POST_CHANNELS, "comments")
+    write = _ranking_writer(out, "post_id", "comments", k, ties, messages)
     return [
         *quarantine(comment_lines, "comment", out, checkpoint, trigger),
-        start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "post_id", "comments", k, ties, messages)),
+        start_windowed_counts(direct, ["post_id"], POST_CHANNELS, "comments", write, checkpoint, "rankings", trigger),
     ]
 
 
@@ -180,12 +237,12 @@ def top_users_stream(
         accepted_rows(post_lines, "post").select("ts", "user_id").withWatermark("ts", delay),
         accepted_rows(comment_lines, "comment").select("ts", "user_id").withWatermark("ts", delay),
     )
-    counts = windowed_counts(actions, ["user_id"], USER_CHANNELS, "score")
+    write = _ranking_writer(out, "user_id", "score", k, ties, messages)
     return [
         *quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
         *quarantine(post_lines, "post", out, checkpoint, trigger),
         *quarantine(comment_lines, "comment", out, checkpoint, trigger),
-        start(counts, checkpoint, "rankings", trigger=trigger, foreach_batch=_ranking_writer(out, "user_id", "score", k, ties, messages)),
+        start_windowed_counts(actions, ["user_id"], USER_CHANNELS, "score", write, checkpoint, "rankings", trigger),
     ]
 
 
@@ -200,11 +257,11 @@ def friendship_histogram_stream(
 ) -> list[StreamingQuery]:
     """Daily and weekly hour-of-day histograms of distinct pairs, emitted as windows close.
 
-    The stateful step deduplicates (window, slot, pair); the per-slot count
-    of a closed window happens in ``foreachBatch``.
+    The lines of a closed window are counted per (slot, pair) first, so a
+    pair counts once per slot.
     """
     formed = friendship_pairs(accepted_rows(friendship_lines, "friendship"), pairs).withWatermark("ts", delay)
-    distinct = windowed_counts(formed, ["hour_slot", "user_lo", "user_hi"], HISTOGRAM_CHANNELS, "lines")
+    keys = ["hour_slot", "user_lo", "user_hi"]
 
     def write(closed: DataFrame, batch_id: int) -> None:
         hist = count_by_slot(closed, keys=("channel", "window_start")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -216,7 +273,7 @@ def friendship_histogram_stream(
 
     return [
         *quarantine(friendship_lines, "friendship", out, checkpoint, trigger),
-        start(distinct, checkpoint, "histograms", trigger=trigger, foreach_batch=write),
+        start_windowed_counts(formed, keys, HISTOGRAM_CHANNELS, "lines", write, checkpoint, "histograms", trigger),
     ]
 
 
