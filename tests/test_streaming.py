@@ -285,19 +285,23 @@ def test_rows_more_than_48_hours_late_are_dropped(spark, scratch):
     assert sorted((r.window_start.day, r.post_id, r.comments) for r in hourly.collect()) == [(4, 1, 1), (9, 2, 2)]
 
 
-def changed_state_rows(spark, scratch, feed, run):
+def changed_state_rows(spark, scratch, feeds, run):
     """Run a job over one hour of 40 made-up lines with different users and posts; the state rows it changed in its first batch."""
     texts = {
         "friendship": lambda i: f"2026-01-05T10:{i:02d}:00.000+0000|{i}|{i + 100}",
         "post": lambda i: f"2026-01-05T10:{i:02d}:00.000+0000|{i}|{i}|text|ann",
         "comment": lambda i: f"2026-01-05T10:{i:02d}:00.000+0000|{i}|{i}|text|ann||{i}",
     }
-    landing = os.path.join(scratch, feed)
-    land(spark, deliveries(spark, [texts[feed](i) for i in range(40)]), landing, 0)
-    queries = run(read_stream(spark, landing), os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    for feed in feeds:
+        land(spark, deliveries(spark, [texts[feed](i) for i in range(40)]), os.path.join(scratch, feed), 0)
+    queries = run(*(read_stream(spark, os.path.join(scratch, feed)) for feed in feeds), os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
     await_all(queries)
     return sum(operator["numRowsUpdated"] for operator in queries[-1].recentProgress[0]["stateOperators"])
 
 
 def test_histogram_keeps_one_state_row_per_window(spark, scratch):
-    assert changed_state_rows(spark, scratch, "friendship", jobs.friendship_histogram_stream) == 2
+    assert changed_state_rows(spark, scratch, ["friendship"], jobs.friendship_histogram_stream) == 2
+
+
+def test_user_ranking_keeps_one_state_row_per_window(spark, scratch):
+    assert changed_state_rows(spark, scratch, ["friendship", "post", "comment"], jobs.top_users_stream) == 3
