@@ -305,3 +305,7 @@ def test_histogram_keeps_one_state_row_per_window(spark, scratch):
 
 def test_user_ranking_keeps_one_state_row_per_window(spark, scratch):
     assert changed_state_rows(spark, scratch, ["friendship", "post", "comment"], jobs.top_users_stream) == 3
+
+
+def test_post_ranking_keeps_one_state_row_per_window(spark, scratch):
+    assert changed_state_rows(spark, scratch, ["comment"], jobs.top_posts_stream) == 3
